@@ -268,9 +268,9 @@ SCHEDULED_REFRESH_RUN_SQL = ("WITH " + scoring_ctes(60, since="2025-06-02 08:07:
                              "OR \"TimeStamp\" < TIMESTAMP '2025-06-02 08:07:00'\nUNION ALL SELECT * FROM rep")
 
 STORED_VS_RECOMPUTED_SQL = ("WITH " + scoring_ctes(60) + ", rep AS (" + report_select() + "),\n"
-                            "s AS (UNPIVOT (SELECT * FROM gain_history WHERE \"TimeStamp\" IS NOT NULL) ON "
-                            + _ALL_CELLS + " INTO NAME cell VALUE stored_value INCLUDE NULLS),\n"
-                            "f AS (UNPIVOT rep ON " + _ALL_CELLS + " INTO NAME cell VALUE fresh_value INCLUDE NULLS)\n"
+                            "gh AS (SELECT * FROM gain_history WHERE \"TimeStamp\" IS NOT NULL),\n"
+                            "s AS (SELECT * FROM gh UNPIVOT INCLUDE NULLS (stored_value FOR cell IN (" + _ALL_CELLS + "))),\n"
+                            "f AS (SELECT * FROM rep UNPIVOT INCLUDE NULLS (fresh_value FOR cell IN (" + _ALL_CELLS + ")))\n"
                             "SELECT s.\"TimeStamp\", s.cell, s.stored_value, f.fresh_value FROM s JOIN f "
                             "ON s.\"TimeStamp\" = f.\"TimeStamp\" AND s.cell = f.cell\n"
                             "WHERE (s.stored_value IS NULL) <> (f.fresh_value IS NULL) OR "
@@ -303,7 +303,7 @@ NEAR_BOUNDARY_REGIMES_SQL = ("WITH " + scoring_ctes(60) + "\nSELECT shift_start,
 BLOCK_SIZE_SENSITIVITY_SQL = ("WITH " + scoring_ctes(60) + """,
 la_b AS (SELECT shift_start, unit_id, timestamp, value,
                 date_trunc('day', min(timestamp) OVER (PARTITION BY shift_start, unit_id)) AS o FROM la),
-blk AS (SELECT B, shift_start, unit_id, (epoch_us(timestamp) - epoch_us(o)) // (60000000 * B) AS k, avg(value) AS tph
+blk AS (SELECT B, shift_start, unit_id, (epoch_us(timestamp) - epoch_us(o)) // (CAST(60000000 AS BIGINT) * B) AS k, avg(value) AS tph
         FROM la_b, (SELECT unnest([15, 30, 60]) AS B) GROUP BY ALL),
 g AS (SELECT k.B, k.unit_id, sum((k.tph - r.baseline) * k.B / 60.0) AS gain
       FROM blk k JOIN regimes r USING (shift_start, unit_id) GROUP BY ALL)
