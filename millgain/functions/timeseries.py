@@ -12,11 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 MICROS_PER_MINUTE = 60_000_000
 MINUTES_PER_DAY = 1440
 
 
+def epoch() -> Column:
+    """1970-01-01 00:00 as a ``TIMESTAMP_NTZ`` literal."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -42,7 +46,7 @@ def minute_to_ts(minutes: Column | str) -> Column:
     m = _col(minutes)
     days = F.floor(m / F.lit(MINUTES_PER_DAY)).cast("int")
     rest = F.pmod(m, F.lit(MINUTES_PER_DAY)).cast("int")
-    return EPOCH + F.make_dt_interval(days, F.lit(0), rest, F.lit(0))
+    return epoch() + F.make_dt_interval(days, F.lit(0), rest, F.lit(0))
 
 
 def floor_minutes(ts: Column | str, width: int) -> Column:

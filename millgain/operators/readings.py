@@ -133,33 +133,37 @@ def complete_readings(readings: DataFrame, limits: DataFrame, settings: PlantSet
     return expand_weight(valid_readings(readings, limits, settings))
 
 
+ROLE_THROUGHPUT, ROLE_HIGH, ROLE_LOW = 0, 1, 2
+
+
 def config_roles(limits: DataFrame) -> DataFrame:
     """Which configuration row each tag serves, and in which role.
 
     Every configuration row gets its own ``cfg_id`` (identical rows get
     different ids, since each repeats readings on its own); the row's
-    throughput tag has role ``t``, its high-limit tag ``h`` and its low-limit
-    tag ``l``. The table has at most three rows per configuration row.
+    throughput tag has role 0, its high-limit tag role 1 and its low-limit
+    tag role 2. The table has at most three rows per configuration row. The
+    numbering is a window over the whole configuration, which is a small
+    table whose size :func:`millgain.sources.tables.load_plant` has checked.
     """
     from pyspark.sql import Window
 
-    numbered = limits.withColumn(
-        "cfg_id",
-        F.row_number().over(Window.orderBy(F.col("tag").asc_nulls_first(), F.col("tagll").asc_nulls_first(),
-                                           F.col("taghl").asc_nulls_first(),
-                                           F.col("related_equipment").asc_nulls_first())))
+    order = [F.col(c).asc_nulls_first() for c in ("tag", "tagll", "taghl", "related_equipment")]
+    numbered = limits.withColumn("cfg_id", F.row_number().over(Window.orderBy(*order)))
     roles = numbered.select(
         "cfg_id", F.col("tag").alias("cfg_tag"), "related_equipment",
         F.explode(F.array(
-            F.struct(F.col("tag").alias("tag"), F.lit("t").alias("role")),
-            F.struct(F.col("taghl").alias("tag"), F.lit("h").alias("role")),
-            F.struct(F.col("tagll").alias("tag"), F.lit("l").alias("role")),
+            F.struct(F.col("tag").alias("tag"), F.lit(ROLE_THROUGHPUT).alias("role")),
+            F.struct(F.col("taghl").alias("tag"), F.lit(ROLE_HIGH).alias("role")),
+            F.struct(F.col("tagll").alias("tag"), F.lit(ROLE_LOW).alias("role")),
         )).alias("r"))
-    return (roles.select("cfg_id", "cfg_tag", "related_equipment", F.col("r.tag").alias("tag"), F.col("r.role").alias("role"))
+    return (roles.select("cfg_id", "cfg_tag", "related_equipment", F.col("r.tag").alias("tag"),
+                         F.col("r.role").alias("role"))
             .where(F.col("tag").isNotNull()))
 
 
-def valid_instants(readings: DataFrame, limits: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS) -> DataFrame:
+def valid_instants(readings: DataFrame, limits: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS,
+                   keys: DataFrame | None = None) -> DataFrame:
     """Valid readings collapsed per configuration row and instant.
 
     Returns ``tag, timestamp, n, sum_value, sum_hl``: at an instant with ``a``
@@ -169,23 +173,33 @@ def valid_instants(readings: DataFrame, limits: DataFrame, settings: PlantSettin
     ``sum(h) * a * max(c, 1)``. Means over these sums equal means over the
     repeated rows, but the readings are shuffled only once, after a map-side
     combine, instead of once per limit join.
+
+    ``keys`` (``tag, bin`` of throughput tags, small and broadcast) keeps only
+    readings in those time bins; since every role is mapped to its throughput
+    tag first, one key set filters throughput and limit samples alike, before
+    anything is shuffled.
     """
-    roles = F.broadcast(config_roles(limits))
-    tagged = (readings.where(F.col("timestamp").isNotNull())
-              .join(roles, "tag")
-              .select("cfg_id", "cfg_tag", "timestamp", "role",
-                      F.when(F.col("role") == "t", gated(F.col("value"), F.col("related_equipment"), settings))
-                      .when(F.col("role") == "h", F.col("value")).alias("v")))
+    roles = config_roles(limits)
+    tagged = readings.where(F.col("timestamp").isNotNull()).join(F.broadcast(roles), "tag")
+    if keys is not None:
+        tagged = (tagged.withColumn("bin", range_bin("timestamp", settings.range_bin_minutes))
+                  .join(keys.select(F.col("tag").alias("cfg_tag"), "bin"), ["cfg_tag", "bin"], "left_semi"))
+    role = F.col("role")
+    v = (F.when(role == ROLE_THROUGHPUT, gated(F.col("value"), F.col("related_equipment"), settings))
+         .when(role == ROLE_HIGH, F.col("value")))
+    tagged = tagged.select("cfg_id", "timestamp", "role", v.alias("v"))
     usable = is_number(F.col("v"))
-    per_instant = (tagged.groupBy("cfg_id", "cfg_tag", "timestamp")
-                   .agg(F.count(F.when((F.col("role") == "t") & usable, 1)).alias("a"),
-                        F.sum(F.when((F.col("role") == "t") & usable, F.col("v"))).alias("st"),
-                        F.count(F.when((F.col("role") == "h") & usable, 1)).alias("b"),
-                        F.sum(F.when((F.col("role") == "h") & usable, F.col("v"))).alias("sh"),
-                        F.count(F.when(F.col("role") == "l", 1)).alias("c")))
+    is_t = (role == ROLE_THROUGHPUT) & usable
+    is_h = (role == ROLE_HIGH) & usable
+    per_instant = (tagged.groupBy("cfg_id", "timestamp")
+                   .agg(F.count(F.when(is_t, 1)).alias("a"), F.sum(F.when(is_t, F.col("v"))).alias("st"),
+                        F.count(F.when(is_h, 1)).alias("b"), F.sum(F.when(is_h, F.col("v"))).alias("sh"),
+                        F.count(F.when(role == ROLE_LOW, 1)).alias("c")))
     rep = F.greatest(F.col("c"), F.lit(1))
+    names = F.broadcast(roles.where(F.col("role") == ROLE_THROUGHPUT).select("cfg_id", F.col("cfg_tag").alias("tag")))
     return (per_instant.where((F.col("a") > 0) & (F.col("b") > 0))
-            .select(F.col("cfg_tag").alias("tag"), "timestamp",
+            .join(names, "cfg_id")
+            .select("tag", "timestamp",
                     (F.col("a") * F.col("b") * rep).alias("n"),
                     (F.col("st") * F.col("b") * rep).alias("sum_value"),
                     (F.col("sh") * F.col("a") * rep).alias("sum_hl")))

@@ -37,11 +37,11 @@ ANCHOR = ["shift_start", "unit_id"]
 
 
 def anchor_windows(anchors: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Both windows of every anchor: shift_start, unit_id, tag, side, lo, hi (closed ranges)."""
-    before = anchors.select(*ANCHOR, "tag", F.lit(LOOKBACK).alias("side"),
+    """Both windows of every anchor: shift_start, unit_id, tag, unit_label, side, lo, hi (closed ranges)."""
+    before = anchors.select(*ANCHOR, "tag", "unit_label", F.lit(LOOKBACK).alias("side"),
                             plus_minutes("batch_ts", -settings.lookback_minutes).alias("lo"),
                             F.col("batch_ts").alias("hi"))
-    after = anchors.select(*ANCHOR, "tag", F.lit(LOOKAHEAD).alias("side"),
+    after = anchors.select(*ANCHOR, "tag", "unit_label", F.lit(LOOKAHEAD).alias("side"),
                            F.col("action_ts").alias("lo"),
                            plus_minutes("action_ts", settings.lookahead_minutes).alias("hi"))
     return before.unionByName(after)
@@ -61,6 +61,12 @@ class WindowPlan:
     rows: int
     lo: object
     hi: object
+    broadcast: bool
+
+    def keys(self) -> DataFrame:
+        """Distinct (tag, bin) pairs of the windows, for pre-filtering readings before a shuffle."""
+        k = self.bins.select("tag", "bin").distinct()
+        return F.broadcast(k) if self.broadcast else k
 
     def restrict(self, readings: DataFrame) -> DataFrame:
         """Readings inside the covered time span; a literal bound the scan can push down."""
@@ -71,11 +77,15 @@ class WindowPlan:
 
 
 def plan_windows(windows: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS) -> WindowPlan:
-    """Measure the window table once: its bin count decides the broadcast, its span bounds the scan."""
-    bins = window_bins(windows, settings)
+    """Write the binned window table to the checkpoint folder and measure it.
+
+    Its row count decides the broadcast, and its time span becomes a literal
+    bound on the readings scan that the Parquet reader can push down.
+    """
+    bins = window_bins(windows, settings).checkpoint(eager=True)
     stats = bins.agg(F.count(F.lit(1)).alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-    marked = F.broadcast(bins) if stats["n"] <= settings.max_broadcast_rows else bins
-    return WindowPlan(marked, stats["n"], stats["lo"], stats["hi"])
+    small = stats["n"] <= settings.max_broadcast_rows
+    return WindowPlan(F.broadcast(bins) if small else bins, stats["n"], stats["lo"], stats["hi"], small)
 
 
 def range_join(plan: WindowPlan, series: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -97,54 +107,83 @@ def minute_sums(windowed_instants: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n"), F.sum("sum_value").alias("sum_value"), F.sum("sum_hl").alias("sum_hl")))
 
 
-def baseline_buckets(minutes: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Per anchor and clock quarter-hour of the lookback: value_mean, hl_mean, n_rows."""
-    w = settings.baseline_bucket_minutes
-    m = F.col("minute")
-    return (minutes.where(F.col("side") == LOOKBACK)
-            .groupBy(*ANCHOR, (m - F.pmod(m, F.lit(w))).alias("bucket"))
-            .agg((F.sum("sum_value") / F.sum("n")).alias("value_mean"),
-                 (F.sum("sum_hl") / F.sum("n")).alias("hl_mean"),
-                 F.sum("n").alias("n_rows"))
-            .select(*ANCHOR, minute_to_ts("bucket").alias("bucket_start"), "value_mean", "hl_mean", "n_rows"))
-
-
-def baseline_mean(buckets: DataFrame) -> DataFrame:
-    """Per anchor: unweighted mean of its bucket means, and the number of buckets."""
-    return (buckets.groupBy(*ANCHOR)
-            .agg(F.avg("value_mean").alias("baseline"), F.avg("hl_mean").alias("baseline_limit"),
-                 F.count(F.lit(1)).alias("n_buckets")))
-
-
-def regime_classification(baseline: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS) -> DataFrame:
+def regime_expr(settings: PlantSettings = DEFAULT_SETTINGS):
     """Regime 1 when baseline >= ratio * baseline_limit (ratio 0.9 by default), else 2."""
-    regime = F.when(F.col("baseline") >= F.lit(settings.regime_ratio) * F.col("baseline_limit"), 1).otherwise(2)
-    return baseline.select(*ANCHOR, "baseline", "baseline_limit", regime.cast("int").alias("regime"))
+    return F.when(F.col("baseline") >= F.lit(settings.regime_ratio) * F.col("baseline_limit"), 1).otherwise(2).cast("int")
 
 
-def response_blocks(minutes: DataFrame, block_minutes: int) -> DataFrame:
-    """Per anchor and non-empty B-minute block of the response: promedio_tph, promedio_hl.
+def window_groups(minutes: DataFrame, block_minutes: int, settings: PlantSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Lookback quarter-hours and response blocks of every anchor, each with the anchor's baseline.
 
-    Blocks count from midnight of the date of the anchor's earliest response
+    One row per anchor, side and non-empty group: ``group_start``,
+    ``mean_value``, ``mean_hl``, ``n_rows``, and the anchor's ``baseline``,
+    ``baseline_limit`` (unweighted means of its quarter-hour means, null when
+    the lookback is empty) and ``n_buckets``.
+
+    Lookback groups are clock quarter-hours. Response blocks are B minutes
+    wide and count from midnight of the date of the anchor's earliest response
     reading, so for B not dividing a day they differ from clock-aligned
-    windows, and a response crossing midnight keeps the earlier origin.
-    Block edges fall on whole minutes, so minute sums assign exactly.
+    windows, and a response crossing midnight keeps the earlier origin. Block
+    edges fall on whole minutes, so minute sums assign exactly.
+
+    Both windows of an anchor are handled in one pass partitioned by anchor:
+    after the per-minute sums are shuffled once by anchor, the origin, the
+    grouping, the baseline and the later per-anchor gain all reuse that
+    partitioning.
     """
     per_anchor = Window.partitionBy(*ANCHOR)
     m = F.col("minute")
-    origin = F.floor(F.min(m).over(per_anchor) / F.lit(1440)) * F.lit(1440)
-    rows = minutes.where(F.col("side") == LOOKAHEAD).withColumn("_origin", origin)
-    block = F.col("_origin") + F.floor((m - F.col("_origin")) / F.lit(block_minutes)) * F.lit(block_minutes)
-    return (rows.groupBy(*ANCHOR, block.alias("block"))
-            .agg((F.sum("sum_value") / F.sum("n")).alias("promedio_tph"),
-                 (F.sum("sum_hl") / F.sum("n")).alias("promedio_hl"))
-            .select(*ANCHOR, minute_to_ts("block").alias("bloque"), "promedio_tph", "promedio_hl"))
+    is_back = F.col("side") == LOOKBACK
+    first_response = F.min(F.when(~is_back, m)).over(per_anchor)
+    origin = F.floor(first_response / F.lit(1440)) * F.lit(1440)
+    bw = settings.baseline_bucket_minutes
+    b = int(block_minutes)
+    group = F.when(is_back, m - F.pmod(m, F.lit(bw))).otherwise(
+        F.col("_origin") + F.floor((m - F.col("_origin")) / F.lit(b)) * F.lit(b))
+    grouped = (minutes.withColumn("_origin", origin)
+               .groupBy(*ANCHOR, "side", group.alias("_group"))
+               .agg((F.sum("sum_value") / F.sum("n")).alias("mean_value"),
+                    (F.sum("sum_hl") / F.sum("n")).alias("mean_hl"),
+                    F.sum("n").alias("n_rows")))
+    return grouped.select(
+        *ANCHOR, "side", minute_to_ts("_group").alias("group_start"), "mean_value", "mean_hl", "n_rows",
+        F.avg(F.when(is_back, F.col("mean_value"))).over(per_anchor).alias("baseline"),
+        F.avg(F.when(is_back, F.col("mean_hl"))).over(per_anchor).alias("baseline_limit"),
+        F.count(F.when(is_back, 1)).over(per_anchor).alias("n_buckets"))
+
+
+def baseline_buckets(groups: DataFrame) -> DataFrame:
+    """Per anchor and clock quarter-hour of the lookback: bucket_start, value_mean, hl_mean, n_rows."""
+    return (groups.where(F.col("side") == LOOKBACK)
+            .select(*ANCHOR, F.col("group_start").alias("bucket_start"), F.col("mean_value").alias("value_mean"),
+                    F.col("mean_hl").alias("hl_mean"), "n_rows"))
+
+
+def baseline_mean(groups: DataFrame) -> DataFrame:
+    """Per anchor with lookback readings: baseline, baseline_limit and the number of quarter-hours."""
+    return (groups.where(F.col("side") == LOOKBACK)
+            .groupBy(*ANCHOR)
+            .agg(F.first("baseline").alias("baseline"), F.first("baseline_limit").alias("baseline_limit"),
+                 F.first("n_buckets").alias("n_buckets")))
+
+
+def regime_classification(baseline: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each baseline with its regime."""
+    return baseline.select(*ANCHOR, "baseline", "baseline_limit", regime_expr(settings).alias("regime"))
 
 
-def paired_windows(blocks: DataFrame, regimes: DataFrame) -> DataFrame:
+def response_blocks(groups: DataFrame) -> DataFrame:
+    """Per anchor and non-empty response block: bloque, promedio_tph, promedio_hl."""
+    return (groups.where(F.col("side") == LOOKAHEAD)
+            .select(*ANCHOR, F.col("group_start").alias("bloque"), F.col("mean_value").alias("promedio_tph"),
+                    F.col("mean_hl").alias("promedio_hl")))
+
+
+def paired_windows(groups: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Response blocks of anchors that also have a baseline, with that baseline and regime."""
-    return (blocks.join(regimes, ANCHOR)
-            .select(*ANCHOR, "bloque", "promedio_tph", "baseline", "baseline_limit", "regime"))
+    return (groups.where((F.col("side") == LOOKAHEAD) & F.col("baseline").isNotNull())
+            .select(*ANCHOR, F.col("group_start").alias("bloque"), F.col("mean_value").alias("promedio_tph"),
+                    "baseline", "baseline_limit", regime_expr(settings).alias("regime")))
 
 
 def block_gain(paired: DataFrame, block_minutes: int) -> DataFrame:
@@ -162,9 +201,10 @@ def unit_gain(gains: DataFrame) -> DataFrame:
 class Scoring:
     """The scoring steps for a set of anchors, built lazily and shared between jobs.
 
-    Only :attr:`windows` runs a (small) job when first used: it measures the
-    window table to decide the broadcast and the scan bounds. Everything else
-    is a lazy DataFrame.
+    Only :attr:`windows` runs work when first used: it writes the window
+    table (four rows per anchor) to the checkpoint folder, which cuts the
+    schedule's lineage, and measures it to decide the broadcast and the scan
+    bounds. Everything else is a lazy DataFrame.
     """
 
     def __init__(self, anchors: DataFrame, readings: DataFrame, limits: DataFrame,
@@ -182,7 +222,8 @@ class Scoring:
     def minutes(self) -> DataFrame:
         from millgain.operators.readings import valid_instants
 
-        instants = valid_instants(self.windows.restrict(self.readings), self.limits, self.settings)
+        instants = valid_instants(self.windows.restrict(self.readings), self.limits, self.settings,
+                                  keys=self.windows.keys())
         return minute_sums(range_join(self.windows, instants, self.settings))
 
     def window_rows(self) -> DataFrame:
@@ -192,29 +233,36 @@ class Scoring:
         rows = valid_readings(self.windows.restrict(self.readings), self.limits, self.settings)
         return range_join(self.windows, rows.select("tag", "timestamp", "value", "hl", "weight"), self.settings)
 
+    def groups(self, block_minutes: int | None = None) -> DataFrame:
+        return window_groups(self.minutes, block_minutes or self.settings.block_minutes, self.settings)
+
     @cached_property
     def buckets(self) -> DataFrame:
-        return baseline_buckets(self.minutes, self.settings)
+        return baseline_buckets(self.groups())
 
     @cached_property
     def baseline(self) -> DataFrame:
-        return baseline_mean(self.buckets)
+        return baseline_mean(self.groups())
 
     @cached_property
     def regimes(self) -> DataFrame:
         return regime_classification(self.baseline, self.settings)
 
     def blocks(self, block_minutes: int | None = None) -> DataFrame:
-        return response_blocks(self.minutes, block_minutes or self.settings.block_minutes)
+        return response_blocks(self.groups(block_minutes))
 
     def paired(self, block_minutes: int | None = None) -> DataFrame:
-        return paired_windows(self.blocks(block_minutes), self.regimes)
+        return paired_windows(self.groups(block_minutes), self.settings)
 
     def block_gains(self, block_minutes: int | None = None) -> DataFrame:
         b = block_minutes or self.settings.block_minutes
         return block_gain(self.paired(b), b)
 
+    def labels(self) -> DataFrame:
+        """unit_label per anchor, from the measured window table."""
+        bins = self.windows.bins.select(*ANCHOR, "unit_label").distinct()
+        return F.broadcast(bins) if self.windows.broadcast else bins
+
     def unit_gains(self, block_minutes: int | None = None) -> DataFrame:
         """shift_start, unit_id, unit_label, regime, gain, n_blocks for every scored anchor."""
-        labels = self.anchors.select(*ANCHOR, "unit_label")
-        return unit_gain(self.block_gains(block_minutes)).join(labels, ANCHOR)
+        return unit_gain(self.block_gains(block_minutes)).join(self.labels(), ANCHOR)

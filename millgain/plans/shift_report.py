@@ -51,7 +51,9 @@ class ShiftReport:
         shifts = sch.closed_shifts(self.schedule, self.settings)
         if self.only_shifts is not None:
             shifts = shifts.join(self.only_shifts.select("shift_start").distinct(), "shift_start", "left_semi")
-        return shifts
+        # One row per shift: written to the checkpoint folder, so that the
+        # scoring plan reads it instead of re-deriving the schedule in every branch.
+        return shifts.checkpoint(eager=True)
 
     @cached_property
     def recommendations(self) -> DataFrame:

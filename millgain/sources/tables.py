@@ -20,9 +20,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` (a Parquet file or folder ``{tables_dir}/{name}.parquet``).
 
-    Rows are returned as stored: nothing is trimmed, filtered or deduplicated.
+    The declared schema is given to the reader, so no footer has to be read to
+    infer it. Rows are returned as stored: nothing is trimmed, filtered or
+    deduplicated.
     """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(TABLES[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     return conform(df, TABLES[name])
 
 
@@ -50,6 +52,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def bounded_broadcasts(frames: list[DataFrame], max_rows: int) -> list[DataFrame]:
+    """:func:`bounded_broadcast` for several tables, counted together in one small job."""
+    parts = [df.limit(max_rows + 1).select(F.lit(i).alias("_t")) for i, df in enumerate(frames)]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    counts = {r["_t"]: r["n"] for r in stacked.groupBy("_t").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(frames)]
+
+
 @dataclass(frozen=True)
 class PlantTables:
     """The plant's input tables as DataFrames.
@@ -68,8 +80,9 @@ class PlantTables:
 def load_plant(spark: SparkSession, tables_dir: str, settings: PlantSettings = DEFAULT_SETTINGS,
                with_readings: bool = True) -> PlantTables:
     """Load the five plant tables from ``tables_dir``."""
-    limits = bounded_broadcast(read_table(spark, tables_dir, "limits_tags"), settings.max_broadcast_rows)
-    units = bounded_broadcast(read_table(spark, tables_dir, "units"), settings.max_broadcast_rows)
+    limits, units = bounded_broadcasts(
+        [read_table(spark, tables_dir, "limits_tags"), read_table(spark, tables_dir, "units")],
+        settings.max_broadcast_rows)
     return PlantTables(
         input_tags=read_table(spark, tables_dir, "input_tags") if with_readings else None,
         limits_tags=limits,
