@@ -1,0 +1,65 @@
+"""Every job against its DuckDB statement over the same Parquet tables."""
+
+import pytest
+
+from compare import diff_rows, duck_rows, spark_rows
+from millgain.plans import duckdb_sql, jobs, refresh
+from millgain.streaming import ingest, report_stream
+
+JOBS = {
+    **{name: getattr(jobs, name) for name in (
+        "table_source", "tag_config_join", "high_limit_alignment", "low_limit_alignment", "throughput_gate",
+        "complete_readings", "duplicate_readings", "missing_limit_readings", "reading_coverage",
+        "gated_out_share", "limit_config_audit", "issued_since", "distinct_batches", "issued_vs_implemented",
+        "ordered_schedule", "shift_last_batch", "shift_gap_fill", "closed_shifts", "shift_schedule",
+        "actionable_recommendations", "orphan_implementations", "batch_implementation_summary",
+        "action_latency", "shift_recommendations", "unit_lookup", "unknown_unit_actions", "first_action",
+        "cross_shift_responses", "lookback_range_join", "lookahead_range_join", "baseline_buckets",
+        "baseline_mean", "regime_classification", "response_blocks", "paired_windows", "block_gain",
+        "unit_gain", "scored_actions", "unscored_actions", "near_boundary_regimes", "block_size_sensitivity",
+        "daily_unit_gain", "unit_gain_totals", "gain_by_action_hour", "gain_pivot", "placeholder_union",
+        "shift_gain_report", "custom_block_report", "report_since_cutoff", "top_shifts_by_gain",
+        "report_unpivot", "duplicate_stored_shifts", "stored_vs_recomputed", "replace_from_cutoff")},
+    "sensor_readings_load": refresh.sensor_readings_load,
+    "append_sink": refresh.append_sink,
+    "incremental_refresh": refresh.incremental_refresh,
+    "scheduled_refresh_run": refresh.scheduled_refresh_run,
+}
+SQL_FOR = {name: getattr(duckdb_sql, name.upper() + "_SQL") for name in JOBS}
+
+# The scoring chain and the stored-report jobs are also run on the table copy
+# with nulls, repeated rows and repeated keys.
+ODD = ["complete_readings", "high_limit_alignment", "low_limit_alignment", "throughput_gate",
+       "duplicate_readings", "missing_limit_readings", "limit_config_audit", "shift_schedule",
+       "unknown_unit_actions", "orphan_implementations", "batch_implementation_summary", "action_latency",
+       "lookahead_range_join", "baseline_buckets", "response_blocks", "scored_actions", "unscored_actions",
+       "shift_gain_report", "custom_block_report", "report_since_cutoff", "duplicate_stored_shifts",
+       "stored_vs_recomputed", "incremental_refresh", "scheduled_refresh_run"]
+
+
+def _check(spark, name, fn, sql, tables):
+    cols, rows = spark_rows(fn(spark, tables))
+    dcols, drows = duck_rows(sql, tables)
+    assert cols == dcols
+    problems = diff_rows(rows, drows, ordered=(name == "ordered_schedule"))
+    assert not problems, problems
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql(spark, small_tables, name):
+    _check(spark, name, JOBS[name], SQL_FOR[name], small_tables)
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_job_matches_sql_on_odd_rows(spark, odd_tables, name):
+    _check(spark, name, JOBS[name], SQL_FOR[name], odd_tables)
+
+
+def test_streaming_ingest_matches_load(spark, small_tables):
+    _check(spark, "streaming_readings_ingest", ingest.streaming_readings_ingest,
+           duckdb_sql.SENSOR_READINGS_LOAD_SQL, small_tables)
+
+
+def test_streaming_report_matches_batch_report(spark, small_tables):
+    _check(spark, "streaming_shift_report", report_stream.streaming_shift_report,
+           duckdb_sql.SHIFT_GAIN_REPORT_SQL, small_tables)
