@@ -46,3 +46,8 @@ def report_round(c: Column, digits: int = 4) -> Column:
     way whatever the summation order, and adding 0.0 turns -0.0 into 0.0.
     """
     return F.round(c + F.lit(1e-9), digits) + F.lit(0.0)
+
+
+def report_round_sql(column: str, digits: int = 4) -> str:
+    """:func:`report_round` as a SQL expression string over a column name."""
+    return f"(round(`{column}` + 1e-9, {digits}) + 0.0)"

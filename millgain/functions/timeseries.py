@@ -37,8 +37,10 @@ def epoch_micros(ts: Column | str) -> Column:
 
 
 def epoch_minute(ts: Column | str) -> Column:
-    """Whole minutes from the epoch to ``ts``, rounded down."""
-    return F.floor(epoch_micros(ts) / F.lit(MICROS_PER_MINUTE)).cast("long")
+    """Whole minutes from the epoch to ``ts``, rounded down (integer arithmetic only)."""
+    ts = _col(ts)
+    return (F.unix_date(F.to_date(ts)).cast("long") * F.lit(MINUTES_PER_DAY)
+            + F.hour(ts).cast("long") * F.lit(60) + F.minute(ts).cast("long"))
 
 
 def minute_to_ts(minutes: Column | str) -> Column:
@@ -73,4 +75,4 @@ def plus_minutes(ts: Column | str, minutes: int) -> Column:
 
 def range_bin(ts: Column | str, bin_minutes: int) -> Column:
     """Index of the ``bin_minutes`` bin holding ``ts``; used to bucket range joins."""
-    return F.floor(epoch_micros(ts) / F.lit(bin_minutes * MICROS_PER_MINUTE)).cast("long")
+    return F.floor(epoch_minute(ts) / F.lit(bin_minutes)).cast("long")

@@ -163,7 +163,7 @@ def config_roles(limits: DataFrame) -> DataFrame:
 
 
 def valid_instants(readings: DataFrame, limits: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS,
-                   keys: DataFrame | None = None) -> DataFrame:
+                   keys: DataFrame | None = None, broadcast_keys: bool = True) -> DataFrame:
     """Valid readings collapsed per configuration row and instant.
 
     Returns ``tag, timestamp, n, sum_value, sum_hl``: at an instant with ``a``
@@ -174,16 +174,24 @@ def valid_instants(readings: DataFrame, limits: DataFrame, settings: PlantSettin
     repeated rows, but the readings are shuffled only once, after a map-side
     combine, instead of once per limit join.
 
-    ``keys`` (``tag, bin`` of throughput tags, small and broadcast) keeps only
-    readings in those time bins; since every role is mapped to its throughput
-    tag first, one key set filters throughput and limit samples alike, before
-    anything is shuffled.
+    ``keys`` (``tag, bin`` of throughput tags) keeps only readings in those
+    time bins; the keys are translated to the stored tags of every role, so
+    one key set filters throughput and limit samples alike before anything is
+    shuffled. The translated keys are broadcast when ``broadcast_keys`` says
+    the key table passed its size check; they are at most three rows per key
+    and configuration row.
     """
     roles = config_roles(limits)
-    tagged = readings.where(F.col("timestamp").isNotNull()).join(F.broadcast(roles), "tag")
+    readings = readings.where(F.col("timestamp").isNotNull())
     if keys is not None:
-        tagged = (tagged.withColumn("bin", range_bin("timestamp", settings.range_bin_minutes))
-                  .join(keys.select(F.col("tag").alias("cfg_tag"), "bin"), ["cfg_tag", "bin"], "left_semi"))
+        # The same keys in terms of the stored tags of every role, so that
+        # readings outside the windows are dropped before the role lookup.
+        raw_keys = (keys.join(F.broadcast(roles.select(F.col("cfg_tag").alias("tag"), F.col("tag").alias("_raw"))), "tag")
+                    .select(F.col("_raw").alias("tag"), "bin").distinct())
+        raw_keys = F.broadcast(raw_keys) if broadcast_keys else raw_keys
+        readings = (readings.withColumn("bin", range_bin("timestamp", settings.range_bin_minutes))
+                    .join(raw_keys, ["tag", "bin"], "left_semi").drop("bin"))
+    tagged = readings.join(F.broadcast(roles), "tag")
     role = F.col("role")
     v = (F.when(role == ROLE_THROUGHPUT, gated(F.col("value"), F.col("related_equipment"), settings))
          .when(role == ROLE_HIGH, F.col("value")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millgain.config import DEFAULT_SETTINGS, PlantSettings
-from millgain.functions.expressions import report_round
+from millgain.functions.expressions import report_round_sql
 
 
 def wide_report(shifts: DataFrame, gains: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -31,18 +31,18 @@ def wide_report(shifts: DataFrame, gains: DataFrame, settings: PlantSettings = D
     spread = gains.select("shift_start",
                           F.concat(F.lit("caso"), F.col("regime").cast("string"), F.col("unit_label")).alias("cell"),
                           F.col("gain"), F.lit(None).cast("boolean").alias("has_batch"))
-    has_batch = F.max("has_batch")
-    sums = [F.when(has_batch, F.coalesce(F.sum(F.when(F.col("cell") == c, F.col("gain"))), F.lit(0.0))).alias(c)
+    # One expression string per cell keeps plan construction to one call per cell.
+    sums = [F.expr(f"CASE WHEN max(has_batch) THEN coalesce(sum(CASE WHEN cell = '{c}' THEN gain END), 0.0) END AS {c}")
             for c in cells]
     return (marks.unionByName(spread).groupBy("shift_start")
-            .agg(has_batch.alias("has_batch"), *sums)
+            .agg(F.max("has_batch").alias("has_batch"), *sums)
             .where(F.col("has_batch").isNotNull())
             .select(F.col("shift_start").alias("TimeStamp"), "has_batch", *cells))
 
 
 def finish_report(wide: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Drop helper columns and round the cells for publication."""
-    return wide.select("TimeStamp", *[report_round(F.col(c)).alias(c) for c in settings.report_cells])
+    return wide.selectExpr("TimeStamp", *[f"{report_round_sql(c)} AS {c}" for c in settings.report_cells])
 
 
 def gain_pivot(wide: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS) -> DataFrame:

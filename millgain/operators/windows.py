@@ -223,7 +223,7 @@ class Scoring:
         from millgain.operators.readings import valid_instants
 
         instants = valid_instants(self.windows.restrict(self.readings), self.limits, self.settings,
-                                  keys=self.windows.keys())
+                                  keys=self.windows.keys(), broadcast_keys=self.windows.broadcast)
         return minute_sums(range_join(self.windows, instants, self.settings))
 
     def window_rows(self) -> DataFrame:

@@ -46,8 +46,8 @@ def _rounded(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _report(spark: SparkSession, tables_dir: str, settings: PlantSettings = DEFAULT_SETTINGS,
-            since: datetime | str | None = None) -> ShiftReport:
-    return ShiftReport(load_plant(spark, tables_dir, settings), settings, since)
+            since: datetime | str | None = None, **limits) -> ShiftReport:
+    return ShiftReport(load_plant(spark, tables_dir, settings), settings, since, **limits)
 
 
 def _schedule_report(spark: SparkSession, tables_dir: str, settings: PlantSettings = DEFAULT_SETTINGS) -> ShiftReport:
@@ -107,18 +107,26 @@ def _unit_readings(t) -> DataFrame:
 
 
 def missing_limit_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per unit and day, throughput samples with no high-limit sample at the same instant."""
+    """Per unit and day, throughput samples with no high-limit sample at the same instant.
+
+    Throughput samples and high-limit samples (relabelled with the throughput
+    tag they serve) are stacked and counted per tag and instant in one
+    map-side-combined aggregation, instead of joining the two sides.
+    """
     t = load_plant(spark, tables_dir)
-    cfg = t.limits_tags.where(F.col("taghl").isNotNull()).select("tag", "taghl")
-    hl_instants = (rd.limit_tag_samples(t.input_tags, t.limits_tags, "taghl")
-                   .where(F.col("timestamp").isNotNull())
-                   .select(F.col("tag").alias("taghl"), "timestamp").distinct())
-    matched = (hl_instants.join(cfg, "taghl").select("tag", "timestamp").distinct()
-               .withColumn("_matched", F.lit(True)))
-    rows = _unit_readings(t).join(matched, ["tag", "timestamp"], "left")
-    return (rows.groupBy("unit_id", F.to_date("timestamp").alias("day"))
-            .agg(F.count(F.lit(1)).alias("n_readings"),
-                 F.count(F.when(F.col("_matched").isNull(), 1)).alias("n_unmatched")))
+    serves = (t.limits_tags.where(F.col("taghl").isNotNull() & F.col("tag").isNotNull())
+              .select(F.col("taghl").alias("_hl"), "tag").distinct())
+    readings = t.input_tags.where(F.col("timestamp").isNotNull())
+    tput = (readings.join(t.units.select("tag", "unit_id"), "tag")
+            .select("tag", "timestamp", "unit_id", F.lit(False).alias("_is_hl")))
+    hl = (readings.join(F.broadcast(serves), readings["tag"] == serves["_hl"])
+          .select(serves["tag"], "timestamp", F.lit(None).cast("int").alias("unit_id"), F.lit(True).alias("_is_hl")))
+    per_instant = (tput.unionByName(hl).groupBy("tag", "timestamp")
+                   .agg(F.max("unit_id").alias("unit_id"), F.count(F.when(~F.col("_is_hl"), 1)).alias("n"),
+                        F.max("_is_hl").alias("matched"))
+                   .where(F.col("n") > 0))
+    return (per_instant.groupBy("unit_id", F.to_date("timestamp").alias("day"))
+            .agg(F.sum("n").alias("n_readings"), F.sum(F.when(~F.col("matched"), F.col("n")).otherwise(0)).alias("n_unmatched")))
 
 
 def reading_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -498,9 +506,14 @@ def duplicate_stored_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_vs_recomputed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cells where the stored report disagrees with a fresh computation of the same shift."""
-    fresh = shift_gain_report(spark, tables_dir)
-    return rpt.report_differences(read_table(spark, tables_dir, "gain_history"), fresh)
+    """Cells where the stored report disagrees with a fresh computation of the same shift.
+
+    Only the stored shifts are recomputed.
+    """
+    stored = read_table(spark, tables_dir, "gain_history")
+    keys = stored.where(F.col("TimeStamp").isNotNull()).select(F.col("TimeStamp").alias("shift_start"))
+    fresh = _report(spark, tables_dir, only_shifts=keys).report()
+    return rpt.report_differences(stored, fresh)
 
 
 def replace_from_cutoff(spark: SparkSession, tables_dir: str, cutoff: datetime | str = EXAMPLE_REMOVAL_CUTOFF) -> DataFrame:

@@ -31,16 +31,20 @@ class ShiftReport:
 
     ``since`` restricts the schedule to issue times at or after a cutoff, as a
     run from that cutoff sees it; readings and operator rows are not cut.
-    ``only_shifts`` (a DataFrame with ``shift_start``) limits the report to
-    those shifts, so that only their anchors' windows are read.
+    ``only_shifts`` (a DataFrame with ``shift_start``) and ``from_shift`` (a
+    shift start) limit the report to some of the shifts of the whole schedule,
+    so that only their anchors' windows, and only the readings those windows
+    span, are read. The rows returned are exactly those of the full report.
     """
 
     def __init__(self, tables: PlantTables, settings: PlantSettings = DEFAULT_SETTINGS,
-                 since: datetime | str | None = None, only_shifts: DataFrame | None = None):
+                 since: datetime | str | None = None, only_shifts: DataFrame | None = None,
+                 from_shift: datetime | None = None):
         self.tables = tables
         self.settings = settings
         self.since = since
         self.only_shifts = only_shifts
+        self.from_shift = from_shift
 
     @cached_property
     def schedule(self) -> DataFrame:
@@ -51,6 +55,8 @@ class ShiftReport:
         shifts = sch.closed_shifts(self.schedule, self.settings)
         if self.only_shifts is not None:
             shifts = shifts.join(self.only_shifts.select("shift_start").distinct(), "shift_start", "left_semi")
+        if self.from_shift is not None:
+            shifts = shifts.where(F.col("shift_start") >= sch.ts_literal(self.from_shift))
         # One row per shift: written to the checkpoint folder, so that the
         # scoring plan reads it instead of re-deriving the schedule in every branch.
         return shifts.checkpoint(eager=True)

@@ -45,3 +45,16 @@ def test_every_job_plans_without_python_udfs(spark, small_tables):
                  "duplicate_readings", "missing_limit_readings", "action_latency", "top_shifts_by_gain"):
         plan = _plan(getattr(jobs, name)(spark, small_tables))
         assert "PythonUDF" not in plan and "EvalPython" not in plan, name
+
+
+def test_refresh_scores_only_recent_shifts_and_bounds_the_scan(spark, small_tables):
+    from datetime import datetime
+
+    from millgain.plans.shift_report import ShiftReport
+    from millgain.sources.tables import load_plant
+
+    r = ShiftReport(load_plant(spark, small_tables), from_shift=datetime(2025, 6, 3, 8, 0))
+    plan = _plan(r.report())
+    scans = _scans(plan, "input_tags.parquet")
+    assert scans and all("GreaterThanOrEqual(timestamp" in s for s in scans)
+    assert r.anchors.where("shift_start < timestamp_ntz'2025-06-03 08:00:00'").count() == 0
