@@ -37,7 +37,8 @@ EXAMPLE_CUTOFF = "2025-06-02 08:07:00"
 EXAMPLE_REMOVAL_CUTOFF = "2025-06-02 08:00:00"
 
 
-def _ts(value: datetime | str) -> datetime:
+def as_datetime(value: datetime | str) -> datetime:
+    """A run parameter given as text (``YYYY-MM-DD HH:MM:SS``) or datetime, as a datetime."""
     return datetime.fromisoformat(value) if isinstance(value, str) else value
 
 
@@ -45,12 +46,14 @@ def _rounded(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[report_round(F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
-def _report(spark: SparkSession, tables_dir: str, settings: PlantSettings = DEFAULT_SETTINGS,
-            since: datetime | str | None = None, **limits) -> ShiftReport:
+def plant_report(spark: SparkSession, tables_dir: str, settings: PlantSettings = DEFAULT_SETTINGS,
+                 since: datetime | str | None = None, **limits) -> ShiftReport:
+    """The lazily built shift report over the plant tables in ``tables_dir``."""
     return ShiftReport(load_plant(spark, tables_dir, settings), settings, since, **limits)
 
 
-def _schedule_report(spark: SparkSession, tables_dir: str, settings: PlantSettings = DEFAULT_SETTINGS) -> ShiftReport:
+def schedule_report(spark: SparkSession, tables_dir: str, settings: PlantSettings = DEFAULT_SETTINGS) -> ShiftReport:
+    """The shift report's schedule steps only; the readings table is not read."""
     return ShiftReport(load_plant(spark, tables_dir, settings, with_readings=False), settings)
 
 
@@ -200,7 +203,7 @@ def limit_config_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def issued_since(spark: SparkSession, tables_dir: str, now: datetime | str = EXAMPLE_NOW,
                  hours: int = DEFAULT_SETTINGS.refresh_hours) -> DataFrame:
     """Issued rows from the default refresh cutoff on: ``hours`` before ``now``, cut to the minute."""
-    return sch.issued_since(read_table(spark, tables_dir, "issued"), sch.refresh_cutoff(_ts(now), hours))
+    return sch.issued_since(read_table(spark, tables_dir, "issued"), sch.refresh_cutoff(as_datetime(now), hours))
 
 
 def distinct_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,17 +304,17 @@ def action_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shift_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actionable rows of each reported shift's chosen batch."""
-    return _schedule_report(spark, tables_dir).recommendations
+    return schedule_report(spark, tables_dir).recommendations
 
 
 def unit_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shift recommendations with the unit's tag and label; unknown units dropped."""
-    return _schedule_report(spark, tables_dir).unit_rows
+    return schedule_report(spark, tables_dir).unit_rows
 
 
 def unknown_unit_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actionable rows of chosen batches naming no catalogued unit, which are never scored."""
-    r = _schedule_report(spark, tables_dir)
+    r = schedule_report(spark, tables_dir)
     known = r.tables.units.select(F.col("unit_id").alias("n_molino"))
     return (r.recommendations.join(known, "n_molino", "left_anti")
             .select("shift_start", "batch_ts", "id", "n_molino", "updated_at"))
@@ -319,13 +322,13 @@ def unknown_unit_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_action(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reported shift and unit, when operators first acted on the chosen batch (the anchors)."""
-    return _schedule_report(spark, tables_dir).anchors
+    return schedule_report(spark, tables_dir).anchors
 
 
 def cross_shift_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Anchors whose response hour reaches the next shift or whose action precedes the issue time."""
     s = DEFAULT_SETTINGS
-    a = _schedule_report(spark, tables_dir).anchors
+    a = schedule_report(spark, tables_dir).anchors
     past = minutes_between("shift_start", "action_ts") + F.lit(float(s.lookahead_minutes)) >= F.lit(float(s.shift_minutes))
     before = F.col("action_ts") < F.col("batch_ts")
     return (a.select(*ANCHOR, "batch_ts", "action_ts", past.alias("past_shift_end"), before.alias("before_issue"))
@@ -336,7 +339,7 @@ def cross_shift_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _window_rows(spark: SparkSession, tables_dir: str, side: str) -> DataFrame:
-    rows = _report(spark, tables_dir).scoring.window_rows()
+    rows = plant_report(spark, tables_dir).scoring.window_rows()
     return rd.expand_weight(rows.where(F.col("side") == side)).select(*ANCHOR, "timestamp", "value", "hl")
 
 
@@ -352,56 +355,56 @@ def lookahead_range_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def baseline_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each anchor's lookback readings averaged per clock quarter-hour."""
-    return _rounded(_report(spark, tables_dir).scoring.buckets, ["value_mean", "hl_mean"])
+    return _rounded(plant_report(spark, tables_dir).scoring.buckets, ["value_mean", "hl_mean"])
 
 
 def baseline_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each anchor's baseline throughput and high limit: unweighted means of its quarter-hour means."""
-    return _rounded(_report(spark, tables_dir).scoring.baseline, ["baseline", "baseline_limit"])
+    return _rounded(plant_report(spark, tables_dir).scoring.baseline, ["baseline", "baseline_limit"])
 
 
 def regime_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each baseline's regime: 1 near the high limit (at least 90%), else 2."""
-    return _rounded(_report(spark, tables_dir).scoring.regimes, ["baseline", "baseline_limit"])
+    return _rounded(plant_report(spark, tables_dir).scoring.regimes, ["baseline", "baseline_limit"])
 
 
 def response_blocks(spark: SparkSession, tables_dir: str, block_minutes: int = 60) -> DataFrame:
     """Each anchor's response readings averaged per B-minute block counted from midnight."""
-    return _rounded(_report(spark, tables_dir).scoring.blocks(block_minutes), ["promedio_tph", "promedio_hl"])
+    return _rounded(plant_report(spark, tables_dir).scoring.blocks(block_minutes), ["promedio_tph", "promedio_hl"])
 
 
 def paired_windows(spark: SparkSession, tables_dir: str, block_minutes: int = 60) -> DataFrame:
     """Response blocks of anchors that also have a baseline, with that baseline and regime."""
-    return _rounded(_report(spark, tables_dir).scoring.paired(block_minutes),
+    return _rounded(plant_report(spark, tables_dir).scoring.paired(block_minutes),
                     ["promedio_tph", "baseline", "baseline_limit"])
 
 
 def block_gain(spark: SparkSession, tables_dir: str, block_minutes: int = 60) -> DataFrame:
     """Tonnes gained or lost per response block."""
-    g = _report(spark, tables_dir).scoring.block_gains(block_minutes)
+    g = plant_report(spark, tables_dir).scoring.block_gains(block_minutes)
     return g.select(*ANCHOR, "bloque", report_round(F.col("block_gain")).alias("block_gain"))
 
 
 def unit_gain(spark: SparkSession, tables_dir: str, block_minutes: int = 60) -> DataFrame:
     """Every scored anchor's regime and signed gain in tonnes."""
-    g = _report(spark, tables_dir).unit_gains(block_minutes)
+    g = plant_report(spark, tables_dir).unit_gains(block_minutes)
     return g.select(*ANCHOR, "unit_label", "regime", report_round(F.col("gain")).alias("gain"))
 
 
 def scored_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every scored unit and shift: batch, action, baseline, limit, regime, block count and gain."""
-    return _rounded(_report(spark, tables_dir).scored_actions(), ["baseline", "baseline_limit", "gain"])
+    return _rounded(plant_report(spark, tables_dir).scored_actions(), ["baseline", "baseline_limit", "gain"])
 
 
 def unscored_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Anchors that got no score, and which window lacked valid readings."""
-    return _report(spark, tables_dir).unscored_actions()
+    return plant_report(spark, tables_dir).unscored_actions()
 
 
 def near_boundary_regimes(spark: SparkSession, tables_dir: str, band: float = 0.01) -> DataFrame:
     """Baselines within ``band`` of the 90% regime boundary, whose regime is fragile."""
     s = DEFAULT_SETTINGS
-    r = _report(spark, tables_dir).scoring.regimes
+    r = plant_report(spark, tables_dir).scoring.regimes
     near = F.abs(F.col("baseline") - F.lit(s.regime_ratio) * F.col("baseline_limit")) <= F.lit(band) * F.abs(F.col("baseline_limit"))
     return _rounded(r.where(near).select(*ANCHOR, "baseline", "baseline_limit",
                                          (F.col("baseline") / F.col("baseline_limit")).alias("ratio"), "regime"),
@@ -410,7 +413,7 @@ def near_boundary_regimes(spark: SparkSession, tables_dir: str, band: float = 0.
 
 def block_size_sensitivity(spark: SparkSession, tables_dir: str, sizes: tuple[int, ...] = (15, 30, 60)) -> DataFrame:
     """Per unit, total gain under several response block sizes, from one shared window scan."""
-    r = _report(spark, tables_dir)
+    r = plant_report(spark, tables_dir)
     parts = [r.unit_gains(b).groupBy("unit_id").agg(F.sum("gain").alias("_g")).withColumn("_b", F.lit(b))
              for b in sizes]
     stacked = parts[0]
@@ -422,7 +425,7 @@ def block_size_sensitivity(spark: SparkSession, tables_dir: str, sizes: tuple[in
 
 def daily_unit_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored gains totalled per calendar day of the shift and unit."""
-    g = _report(spark, tables_dir).unit_gains()
+    g = plant_report(spark, tables_dir).unit_gains()
     return (g.groupBy(F.to_date("shift_start").alias("day"), "unit_id", "unit_label")
             .agg(report_round(F.sum("gain")).alias("total_gain"), F.count(F.lit(1)).alias("scored_shifts"),
                  F.count(F.when(F.col("regime") == 1, 1)).alias("regime1_shifts")))
@@ -430,7 +433,7 @@ def daily_unit_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unit_gain_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gains over the whole period per unit and regime."""
-    g = _report(spark, tables_dir).unit_gains()
+    g = plant_report(spark, tables_dir).unit_gains()
     return (g.groupBy("unit_id", "regime", "unit_label")
             .agg(F.count(F.lit(1)).alias("scored_shifts"), F.sum("gain").alias("_t"))
             .select("unit_id", "regime", "unit_label", "scored_shifts", report_round(F.col("_t")).alias("total_gain"),
@@ -439,7 +442,7 @@ def unit_gain_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gain_by_action_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How scored gains vary with the hour of day at which operators acted."""
-    r = _report(spark, tables_dir)
+    r = plant_report(spark, tables_dir)
     g = r.unit_gains().join(r.anchors.select(*ANCHOR, "action_ts"), ANCHOR)
     return (g.groupBy("unit_id", F.hour("action_ts").alias("action_hour"))
             .agg(F.count(F.lit(1)).alias("n_scored"), report_round(F.avg("gain")).alias("mean_gain")))
@@ -450,28 +453,28 @@ def gain_by_action_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shift_gain_report(spark: SparkSession, tables_dir: str, block_minutes: int = 60) -> DataFrame:
     """The per-shift, per-unit throughput gain report: one 27-column row per closed shift."""
-    return _report(spark, tables_dir).report(block_minutes)
+    return plant_report(spark, tables_dir).report(block_minutes)
 
 
 def custom_block_report(spark: SparkSession, tables_dir: str, block_minutes: int = 50) -> DataFrame:
     """The shift report with B-minute response blocks counted from midnight (50 by default)."""
-    return _report(spark, tables_dir).report(block_minutes)
+    return plant_report(spark, tables_dir).report(block_minutes)
 
 
 def report_since_cutoff(spark: SparkSession, tables_dir: str, cutoff: datetime | str = EXAMPLE_CUTOFF) -> DataFrame:
     """The report as a run from ``cutoff`` produces it: earlier issue times are ignored."""
-    return _report(spark, tables_dir, since=_ts(cutoff)).report()
+    return plant_report(spark, tables_dir, since=as_datetime(cutoff)).report()
 
 
 def gain_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report rows of shifts with a batch: 26 regime-by-unit cells, zero by default."""
-    r = _report(spark, tables_dir)
+    r = plant_report(spark, tables_dir)
     return rpt.gain_pivot(r.wide())
 
 
 def placeholder_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report rows of shifts without a batch: the timestamp and 26 nulls."""
-    r = _schedule_report(spark, tables_dir)
+    r = schedule_report(spark, tables_dir)
     empty = r.shifts.where(F.col("batch_ts").isNull()).select(F.col("shift_start").alias("TimeStamp"))
     return empty.select("TimeStamp", *[F.lit(None).cast("double").alias(c) for c in r.settings.report_cells])
 
@@ -512,7 +515,7 @@ def stored_vs_recomputed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     stored = read_table(spark, tables_dir, "gain_history")
     keys = stored.where(F.col("TimeStamp").isNotNull()).select(F.col("TimeStamp").alias("shift_start"))
-    fresh = _report(spark, tables_dir, only_shifts=keys).report()
+    fresh = plant_report(spark, tables_dir, only_shifts=keys).report()
     return rpt.report_differences(stored, fresh)
 
 
@@ -520,4 +523,4 @@ def replace_from_cutoff(spark: SparkSession, tables_dir: str, cutoff: datetime |
     """The stored rows that survive removal from ``cutoff`` on: older and unstamped rows."""
     from millgain.sources.sinks import rows_before
 
-    return rows_before(read_table(spark, tables_dir, "gain_history"), _ts(cutoff))
+    return rows_before(read_table(spark, tables_dir, "gain_history"), as_datetime(cutoff))

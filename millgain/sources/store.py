@@ -120,8 +120,11 @@ class BatchLog:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.root}/b={batch_id:012d}-{uuid.uuid4().hex[:12]}")
+    def append(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write one batch and return its rows as written."""
+        path = f"{self.root}/b={batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def paths(self) -> list[str]:
         first: dict[int, str] = {}
