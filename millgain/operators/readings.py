@@ -6,9 +6,11 @@ high-limit sample exists at exactly the same instant. Duplicated configuration
 rows, high-limit rows and low-limit rows all repeat a reading, and those
 repeats reweight every later mean, so nothing here deduplicates.
 
-Inside the scoring jobs the low-limit repetition is carried as an integer
-``weight`` column instead of physical copies; :func:`expand_weight` turns it
-back into rows where a job must list them.
+Row-level results carry the low-limit repetition as an integer ``weight``
+column instead of physical copies; :func:`expand_weight` turns it back into
+rows where a job must list them. The scoring jobs use
+:func:`valid_instants`, which collapses the readings per configuration row
+and instant in a single shuffle.
 """
 
 from __future__ import annotations
@@ -54,17 +56,9 @@ def high_limit_alignment(readings: DataFrame, limits: DataFrame) -> DataFrame:
     return joined.select(base["tag"], base["timestamp"], base["value"], base["related_equipment"], hl["hl"])
 
 
-def low_limit_counts(readings: DataFrame, limits: DataFrame, keys: DataFrame | None = None,
-                     settings: PlantSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Number of low-limit samples per (low-limit tag, instant), as ``tagll, timestamp, n_ll``.
-
-    ``keys`` (``tag, bin``) optionally restricts the samples to the time bins
-    that a later join can use, so that only those rows are shuffled.
-    """
+def low_limit_counts(readings: DataFrame, limits: DataFrame) -> DataFrame:
+    """Number of low-limit samples per (low-limit tag, instant), as ``tagll, timestamp, n_ll``."""
     ll = limit_tag_samples(readings, limits, "tagll").where(F.col("timestamp").isNotNull())
-    if keys is not None:
-        ll = (ll.withColumn("bin", range_bin("timestamp", settings.range_bin_minutes))
-              .join(keys, ["tag", "bin"], "left_semi"))
     return ll.groupBy(F.col("tag").alias("tagll"), "timestamp").agg(F.count(F.lit(1)).alias("n_ll"))
 
 
@@ -85,9 +79,7 @@ def throughput_gate(readings: DataFrame, limits: DataFrame, settings: PlantSetti
                        gated(F.col("value"), F.col("related_equipment"), settings).alias("gated_value"))
 
 
-def attach_limits(throughput: DataFrame, readings: DataFrame, limits: DataFrame,
-                  hl_keys: DataFrame | None = None, ll_keys: DataFrame | None = None,
-                  settings: PlantSettings = DEFAULT_SETTINGS) -> DataFrame:
+def attach_limits(throughput: DataFrame, readings: DataFrame, limits: DataFrame) -> DataFrame:
     """Pair gated throughput rows with high-limit samples and weigh them by low-limit repeats.
 
     ``throughput`` must hold ``timestamp``, ``value``, ``taghl`` and ``tagll``
@@ -95,12 +87,9 @@ def attach_limits(throughput: DataFrame, readings: DataFrame, limits: DataFrame,
     numbers can make a valid reading, so the join is inner. The result has
     ``hl`` and ``weight`` = max(1, low-limit samples at the instant).
     """
-    hl = limit_tag_samples(readings, limits, "taghl").where(F.col("timestamp").isNotNull() & is_number(F.col("value")))
-    if hl_keys is not None:
-        hl = (hl.withColumn("bin", range_bin("timestamp", settings.range_bin_minutes))
-              .join(hl_keys, ["tag", "bin"], "left_semi"))
-    hl = hl.select(F.col("tag").alias("taghl"), "timestamp", F.col("value").alias("hl"))
-    ll = low_limit_counts(readings, limits, ll_keys, settings)
+    hl = (limit_tag_samples(readings, limits, "taghl").where(F.col("timestamp").isNotNull() & is_number(F.col("value")))
+          .select(F.col("tag").alias("taghl"), "timestamp", F.col("value").alias("hl")))
+    ll = low_limit_counts(readings, limits)
     return (throughput.join(hl, ["taghl", "timestamp"])
             .join(ll, ["tagll", "timestamp"], "left")
             .withColumn("weight", F.greatest(F.coalesce(F.col("n_ll"), F.lit(0)), F.lit(1)))
@@ -118,7 +107,7 @@ def gated_throughput(readings: DataFrame, limits: DataFrame, settings: PlantSett
 def valid_readings(readings: DataFrame, limits: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Valid readings with multiplicity as ``weight``: tag, timestamp, value, hl, related_equipment, weight."""
     tput = gated_throughput(readings, limits, settings)
-    return (attach_limits(tput, readings, limits, settings=settings)
+    return (attach_limits(tput, readings, limits)
             .select("tag", "timestamp", "value", "hl", "related_equipment", "weight"))
 
 
