@@ -372,3 +372,19 @@ WITH x AS (
 SELECT unit_id, count(*) AS n_rows, count(*) FILTER (WHERE updated_at IS NULL) AS n_no_action,
   """ + _r("min(latency)") + " AS min_minutes, " + _r("median(latency)") + " AS median_minutes, " + _r("max(latency)") + """ AS max_minutes
 FROM x GROUP BY unit_id"""
+
+REGIME_TRANSITIONS_SQL = ("WITH " + scoring_ctes(60) + """,
+seq AS (SELECT unit_id, unit_label, regime,
+               lag(regime) OVER (PARTITION BY unit_id ORDER BY shift_start) AS prev FROM gains)
+SELECT unit_id, unit_label, count(*) AS n_scored,
+  count(*) FILTER (WHERE prev IS NOT NULL AND prev <> regime) AS n_transitions,
+  """ + _r("CASE WHEN count(*) > 1 THEN (count(*) FILTER (WHERE prev IS NOT NULL AND prev <> regime)) / (count(*) - 1) END")
+                          + " AS transition_share\nFROM seq GROUP BY unit_id, unit_label")
+
+BATCH_RESPONSE_COVERAGE_SQL = ("WITH " + scoring_ctes(60) + """
+SELECT c.shift_start, c.batch_ts,
+  (SELECT count(DISTINCT i.n_molino) FROM issued i JOIN units u ON u.unit_id = i.n_molino
+    WHERE i.created_at = c.batch_ts) AS units_advised,
+  (SELECT count(*) FROM anchors a WHERE a.shift_start = c.shift_start) AS units_acted,
+  (SELECT count(*) FROM gains g WHERE g.shift_start = c.shift_start) AS units_scored
+FROM closed c WHERE c.batch_ts IS NOT NULL""")

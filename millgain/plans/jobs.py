@@ -524,3 +524,44 @@ def replace_from_cutoff(spark: SparkSession, tables_dir: str, cutoff: datetime |
     from millgain.sources.sinks import rows_before
 
     return rows_before(read_table(spark, tables_dir, "gain_history"), as_datetime(cutoff))
+
+
+# --------------------------------------------------------------------------- further views
+
+
+def regime_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unit, how often consecutive scored shifts switch between regime 1 and 2.
+
+    A unit that keeps switching is operating around 90% of its high limit, where
+    the regime, and with it the report cell, depends on small baseline changes.
+    The window runs per unit over its scored shifts only (one row per shift).
+    """
+    g = plant_report(spark, tables_dir).unit_gains()
+    prev = F.lag("regime").over(Window.partitionBy("unit_id").orderBy("shift_start"))
+    marked = g.select("unit_id", "unit_label", "regime", prev.alias("_prev"))
+    n = F.count(F.lit(1))
+    switches = F.count(F.when(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("regime")), 1))
+    return (marked.groupBy("unit_id", "unit_label")
+            .agg(n.alias("n_scored"), switches.alias("n_transitions"))
+            .withColumn("transition_share",
+                        report_round(F.when(F.col("n_scored") > 1, F.col("n_transitions") / (F.col("n_scored") - 1)))))
+
+
+def batch_response_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reported shift with a batch: units advised, units acted on, and units whose response was measurable.
+
+    Separates "the advice had no effect" from "the effect could not be
+    measured": a unit counts as scored only when both its windows held valid
+    readings.
+    """
+    r = plant_report(spark, tables_dir)
+    chosen = r.shifts.where(F.col("batch_ts").isNotNull()).select("shift_start", "batch_ts")
+    units = r.tables.units.select(F.col("unit_id").alias("n_molino"))
+    advised = (r.tables.issued.join(units, "n_molino", "left_semi")
+               .groupBy(F.col("created_at").alias("batch_ts")).agg(F.count_distinct("n_molino").alias("units_advised")))
+    acted = r.anchors.groupBy("shift_start").agg(F.count(F.lit(1)).alias("units_acted"))
+    scored = r.unit_gains().groupBy("shift_start").agg(F.count(F.lit(1)).alias("units_scored"))
+    return (chosen.join(advised, "batch_ts", "left").join(acted, "shift_start", "left").join(scored, "shift_start", "left")
+            .select("shift_start", "batch_ts",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                      for c in ("units_advised", "units_acted", "units_scored")]))

@@ -19,7 +19,8 @@ JOBS = {
         "unit_gain", "scored_actions", "unscored_actions", "near_boundary_regimes", "block_size_sensitivity",
         "daily_unit_gain", "unit_gain_totals", "gain_by_action_hour", "gain_pivot", "placeholder_union",
         "shift_gain_report", "custom_block_report", "report_since_cutoff", "top_shifts_by_gain",
-        "report_unpivot", "duplicate_stored_shifts", "stored_vs_recomputed", "replace_from_cutoff")},
+        "report_unpivot", "duplicate_stored_shifts", "stored_vs_recomputed", "replace_from_cutoff",
+        "regime_transitions", "batch_response_coverage")},
     "sensor_readings_load": refresh.sensor_readings_load,
     "append_sink": refresh.append_sink,
     "incremental_refresh": refresh.incremental_refresh,
