@@ -72,8 +72,12 @@ class WindowPlan:
         """Readings inside the covered time span; a literal bound the scan can push down."""
         if self.lo is None:
             return readings.where(F.lit(False))
-        return readings.where((F.col("timestamp") >= F.lit(self.lo).cast("timestamp_ntz"))
-                              & (F.col("timestamp") <= F.lit(self.hi).cast("timestamp_ntz")))
+        bounded = readings.where((F.col("timestamp") >= F.lit(self.lo).cast("timestamp_ntz"))
+                                 & (F.col("timestamp") <= F.lit(self.hi).cast("timestamp_ntz")))
+        if "reading_date" in readings.columns:
+            # A date-partitioned readings table: the same bounds prune whole folders.
+            bounded = bounded.where(F.col("reading_date").between(F.lit(self.lo.date()), F.lit(self.hi.date())))
+        return bounded
 
 
 def plan_windows(windows: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS) -> WindowPlan:

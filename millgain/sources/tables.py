@@ -28,6 +28,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return conform(df, TABLES[name])
 
 
+def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The historian readings for computations over time ranges.
+
+    When the readings table is partitioned by ``reading_date`` (as the
+    readings load writes it), that column is kept, so that time bounds on a
+    run can also prune whole date folders.
+    """
+    df = spark.read.schema(TABLES["input_tags"]).parquet(f"{tables_dir.rstrip('/')}/input_tags.parquet")
+    extra = [F.col("reading_date")] if "reading_date" in df.columns else []
+    declared = [F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES["input_tags"].fields]
+    return df.select(*declared, *extra)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, name: str, properties: dict | None = None,
               partition_column: str | None = None, lower: str | None = None, upper: str | None = None,
               num_partitions: int | None = None) -> DataFrame:
@@ -84,7 +97,7 @@ def load_plant(spark: SparkSession, tables_dir: str, settings: PlantSettings = D
         [read_table(spark, tables_dir, "limits_tags"), read_table(spark, tables_dir, "units")],
         settings.max_broadcast_rows)
     return PlantTables(
-        input_tags=read_table(spark, tables_dir, "input_tags") if with_readings else None,
+        input_tags=read_readings(spark, tables_dir) if with_readings else None,
         limits_tags=limits,
         units=units,
         issued=read_table(spark, tables_dir, "issued"),

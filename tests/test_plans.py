@@ -58,3 +58,25 @@ def test_refresh_scores_only_recent_shifts_and_bounds_the_scan(spark, small_tabl
     scans = _scans(plan, "input_tags.parquet")
     assert scans and all("GreaterThanOrEqual(timestamp" in s for s in scans)
     assert r.anchors.where("shift_start < timestamp_ntz'2025-06-03 08:00:00'").count() == 0
+
+
+def test_date_partitioned_readings_prune_folders(spark, small_tables):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from compare import diff_rows
+
+    folder = tempfile.mkdtemp(prefix="partitioned-")
+    for name in ("limits_tags", "units", "issued", "recom_implemented"):
+        jobs.read_table(spark, small_tables, name).write.parquet(f"{folder}/{name}.parquet")
+    (jobs.read_table(spark, small_tables, "input_tags").where(F.col("timestamp").isNotNull())
+     .withColumn("reading_date", F.to_date("timestamp"))
+     .write.partitionBy("reading_date").parquet(f"{folder}/input_tags.parquet"))
+    df = jobs.report_since_cutoff(spark, folder)
+    scans = _scans(_plan(df), "input_tags.parquet")
+    assert scans and all("PartitionFilters: [" in s and "reading_date" in s.split("PartitionFilters:")[1].split("\n")[0]
+                         for s in scans)
+    # Rows without a timestamp never take part in scoring, so the results agree.
+    assert not diff_rows([tuple(r) for r in df.collect()],
+                         [tuple(r) for r in jobs.report_since_cutoff(spark, small_tables).collect()])
