@@ -62,6 +62,10 @@ class PlantSettings:
     # Dimension tables and the per-anchor window table are checked against it
     # before a broadcast hint is placed; above it the planner shuffles.
     max_broadcast_rows: int = 2_000_000
+    # Largest accepted configuration table (tag configuration, unit catalogue).
+    # Both are validated against it on load, which bounds every broadcast
+    # derived from them (at most three rows per configuration row).
+    max_config_rows: int = 100_000
     # Width of the bins used to turn time-range joins into equi-joins.
     range_bin_minutes: int = 60
 

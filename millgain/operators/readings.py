@@ -104,8 +104,14 @@ def gated_throughput(readings: DataFrame, limits: DataFrame, settings: PlantSett
             .where(is_number(F.col("value"))))
 
 
-def valid_readings(readings: DataFrame, limits: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Valid readings with multiplicity as ``weight``: tag, timestamp, value, hl, related_equipment, weight."""
+def valid_readings(readings: DataFrame, limits: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS,
+                   keys: DataFrame | None = None, broadcast_keys: bool = True) -> DataFrame:
+    """Valid readings with multiplicity as ``weight``: tag, timestamp, value, hl, related_equipment, weight.
+
+    ``keys`` optionally keeps only readings in some time bins, as in :func:`valid_instants`.
+    """
+    if keys is not None:
+        readings = within_keys(readings, config_roles(limits), keys, broadcast_keys, settings)
     tput = gated_throughput(readings, limits, settings)
     return (attach_limits(tput, readings, limits)
             .select("tag", "timestamp", "value", "hl", "related_equipment", "weight"))
@@ -151,6 +157,25 @@ def config_roles(limits: DataFrame) -> DataFrame:
             .where(F.col("tag").isNotNull()))
 
 
+def within_keys(readings: DataFrame, roles: DataFrame, keys: DataFrame | None, broadcast_keys: bool,
+                settings: PlantSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Readings whose (tag, time bin) can serve a key (``tag, bin`` of throughput tags).
+
+    The keys are translated to the stored tags of every role through the
+    configuration, so one key set filters throughput and limit samples alike.
+    The translated keys are broadcast when ``broadcast_keys`` says the key
+    table passed its size check; they are at most three rows per key and
+    configuration row.
+    """
+    if keys is None:
+        return readings
+    raw_keys = (keys.join(F.broadcast(roles.select(F.col("cfg_tag").alias("tag"), F.col("tag").alias("_raw"))), "tag")
+                .select(F.col("_raw").alias("tag"), "bin").distinct())
+    raw_keys = F.broadcast(raw_keys) if broadcast_keys else raw_keys
+    return (readings.withColumn("bin", range_bin("timestamp", settings.range_bin_minutes))
+            .join(raw_keys, ["tag", "bin"], "left_semi").drop("bin"))
+
+
 def valid_instants(readings: DataFrame, limits: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS,
                    keys: DataFrame | None = None, broadcast_keys: bool = True) -> DataFrame:
     """Valid readings collapsed per configuration row and instant.
@@ -164,22 +189,10 @@ def valid_instants(readings: DataFrame, limits: DataFrame, settings: PlantSettin
     combine, instead of once per limit join.
 
     ``keys`` (``tag, bin`` of throughput tags) keeps only readings in those
-    time bins; the keys are translated to the stored tags of every role, so
-    one key set filters throughput and limit samples alike before anything is
-    shuffled. The translated keys are broadcast when ``broadcast_keys`` says
-    the key table passed its size check; they are at most three rows per key
-    and configuration row.
+    time bins (see :func:`within_keys`), before anything is shuffled.
     """
     roles = config_roles(limits)
-    readings = readings.where(F.col("timestamp").isNotNull())
-    if keys is not None:
-        # The same keys in terms of the stored tags of every role, so that
-        # readings outside the windows are dropped before the role lookup.
-        raw_keys = (keys.join(F.broadcast(roles.select(F.col("cfg_tag").alias("tag"), F.col("tag").alias("_raw"))), "tag")
-                    .select(F.col("_raw").alias("tag"), "bin").distinct())
-        raw_keys = F.broadcast(raw_keys) if broadcast_keys else raw_keys
-        readings = (readings.withColumn("bin", range_bin("timestamp", settings.range_bin_minutes))
-                    .join(raw_keys, ["tag", "bin"], "left_semi").drop("bin"))
+    readings = within_keys(readings.where(F.col("timestamp").isNotNull()), roles, keys, broadcast_keys, settings)
     tagged = readings.join(F.broadcast(roles), "tag")
     role = F.col("role")
     v = (F.when(role == ROLE_THROUGHPUT, gated(F.col("value"), F.col("related_equipment"), settings))

@@ -234,7 +234,8 @@ class Scoring:
         """Valid readings of each window as weighted rows: anchor, side, timestamp, value, hl, weight."""
         from millgain.operators.readings import valid_readings
 
-        rows = valid_readings(self.windows.restrict(self.readings), self.limits, self.settings)
+        rows = valid_readings(self.windows.restrict(self.readings), self.limits, self.settings,
+                              keys=self.windows.keys(), broadcast_keys=self.windows.broadcast)
         return range_join(self.windows, rows.select("tag", "timestamp", "value", "hl", "weight"), self.settings)
 
     def groups(self, block_minutes: int | None = None) -> DataFrame:

@@ -55,32 +55,32 @@ def read_jdbc(spark: SparkSession, url: str, table: str, name: str, properties:
     return conform(reader.load(), TABLES[name])
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
+def checked_dimensions(frames: dict[str, DataFrame], max_rows: int) -> dict[str, DataFrame]:
+    """Validate that each configuration table holds at most ``max_rows`` rows and mark it for broadcast.
 
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned
-    unmarked, so the planner falls back to a shuffle join.
+    All tables are counted together in one small job that reads at most
+    ``max_rows + 1`` rows of each. A larger table is rejected: the jobs
+    broadcast tables derived from the configuration, and this check is what
+    bounds them.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def bounded_broadcasts(frames: list[DataFrame], max_rows: int) -> list[DataFrame]:
-    """:func:`bounded_broadcast` for several tables, counted together in one small job."""
-    parts = [df.limit(max_rows + 1).select(F.lit(i).alias("_t")) for i, df in enumerate(frames)]
+    names = list(frames)
+    parts = [frames[n].limit(max_rows + 1).select(F.lit(n).alias("_t")) for n in names]
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
     counts = {r["_t"]: r["n"] for r in stacked.groupBy("_t").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(frames)]
+    too_big = [n for n in names if counts.get(n, 0) > max_rows]
+    if too_big:
+        raise ValueError(f"configuration tables {too_big} hold more than {max_rows} rows")
+    return {n: F.broadcast(frames[n]) for n in names}
 
 
 @dataclass(frozen=True)
 class PlantTables:
     """The plant's input tables as DataFrames.
 
-    ``limits_tags`` and ``units`` are configuration tables; they are marked for
-    broadcast when their size has been checked by :func:`load_plant`.
+    ``limits_tags`` and ``units`` are configuration tables; :func:`load_plant`
+    validates their size and marks them for broadcast.
     """
 
     input_tags: DataFrame
@@ -93,9 +93,9 @@ class PlantTables:
 def load_plant(spark: SparkSession, tables_dir: str, settings: PlantSettings = DEFAULT_SETTINGS,
                with_readings: bool = True) -> PlantTables:
     """Load the five plant tables from ``tables_dir``."""
-    limits, units = bounded_broadcasts(
-        [read_table(spark, tables_dir, "limits_tags"), read_table(spark, tables_dir, "units")],
-        settings.max_broadcast_rows)
+    dims = checked_dimensions({"limits_tags": read_table(spark, tables_dir, "limits_tags"),
+                               "units": read_table(spark, tables_dir, "units")}, settings.max_config_rows)
+    limits, units = dims["limits_tags"], dims["units"]
     return PlantTables(
         input_tags=read_readings(spark, tables_dir) if with_readings else None,
         limits_tags=limits,

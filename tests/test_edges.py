@@ -101,3 +101,13 @@ def test_duplicate_configuration_and_high_limits_repeat_readings(spark):
     assert rd.complete_readings(p.input_tags, p.limits_tags).count() == 2 * 2 * 3
     inst = rd.valid_instants(p.input_tags, p.limits_tags).agg(F.sum("n"), F.sum("sum_hl")).first()
     assert inst[0] == 12 and inst[1] == pytest.approx((300 + 310) * 2 * 3)
+
+
+def test_oversized_configuration_is_rejected(spark, small_tables):
+    from dataclasses import replace
+
+    from millgain.config import DEFAULT_SETTINGS
+    from millgain.sources.tables import load_plant
+
+    with pytest.raises(ValueError, match="configuration tables"):
+        load_plant(spark, small_tables, replace(DEFAULT_SETTINGS, max_config_rows=5))

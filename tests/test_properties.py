@@ -50,3 +50,17 @@ def test_report_sums_equal_scored_gains(spark, small_tables):
     total_cells = r.report().select(sum(F.coalesce(F.col(c), F.lit(0.0)) for c in cells).alias("t")).agg(F.sum("t")).first()[0]
     total_gain = r.unit_gains().agg(F.sum("gain")).first()[0] or 0.0
     assert total_cells == pytest.approx(total_gain, abs=1e-3 * max(1, len(cells)))
+
+
+def test_shuffle_fallback_gives_the_same_report(spark, small_tables):
+    """With a broadcast limit of one row, every size-checked table takes the shuffle-join path."""
+    from dataclasses import replace
+
+    from millgain.config import DEFAULT_SETTINGS
+
+    tight = replace(DEFAULT_SETTINGS, max_broadcast_rows=1)
+    default = ShiftReport(load_plant(spark, small_tables))
+    shuffled = ShiftReport(load_plant(spark, small_tables, tight), tight)
+    assert not shuffled.scoring.windows.broadcast
+    assert _collect(default.report()) == _collect(shuffled.report())
+    assert _collect(default.scoring.window_rows()) == _collect(shuffled.scoring.window_rows())
