@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millgain.config import DEFAULT_SETTINGS, PlantSettings
-from millgain.functions.expressions import not_within_limits, report_round
+from millgain.functions.expressions import not_within_limits, report_round, running_threshold
 from millgain.functions.timeseries import minutes_between
 from millgain.operators import readings as rd
 from millgain.operators import report as rpt
@@ -189,7 +189,7 @@ def limit_config_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.first("unit_id", ignorenulls=True).alias("unit_id"),
         F.max(F.col("unit_id").isNotNull() & (eq.isNull() | (eq != F.col("unit_id")))).alias("equipment_mismatch"),
-        F.max(eq.isNull() | (eq > 13)).alias("no_threshold"),
+        F.max(running_threshold(eq, DEFAULT_SETTINGS).isNull()).alias("no_threshold"),
         F.max(F.col("taghl").isNull()).alias("no_high_limit"),
         F.max(F.col("taghl").isNotNull() & F.col("_seen").isNull()).alias("hl_without_readings"))
         .select("tag", "n_rows", "unit_id",
