@@ -103,6 +103,11 @@ def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("n_rows") >= 2))
 
 
+def _unit_config(t) -> DataFrame:
+    """Configuration rows of catalogued unit tags; other tags never reach a per-unit view."""
+    return F.broadcast(t.limits_tags.join(t.units.select("tag"), "tag", "left_semi"))
+
+
 def _unit_readings(t) -> DataFrame:
     """Readings of unit throughput tags with a timestamp, tagged with the unit id."""
     return (t.input_tags.where(F.col("timestamp").isNotNull())
@@ -139,8 +144,7 @@ def reading_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_plant(spark, tables_dir)
     arrived = (_unit_readings(t).groupBy("unit_id", "tag", floor_minutes("timestamp", 60).alias("hour_start"))
                .agg(F.count(F.lit(1)).alias("n_readings")))
-    valid = (rd.valid_instants(t.input_tags, t.limits_tags)
-             .join(t.units.select("tag"), "tag", "left_semi")
+    valid = (rd.valid_instants(t.input_tags, _unit_config(t))
              .groupBy("tag", floor_minutes("timestamp", 60).alias("hour_start"))
              .agg(F.sum("n").alias("n_valid"), (F.sum("sum_value") / F.sum("n")).alias("mean_valid")))
     return (arrived.join(valid, ["tag", "hour_start"], "left")
@@ -152,7 +156,7 @@ def reading_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gated_out_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per unit and day, the share of throughput samples failing the running threshold."""
     t = load_plant(spark, tables_dir)
-    gate = rd.throughput_gate(t.input_tags.where(F.col("timestamp").isNotNull()), t.limits_tags)
+    gate = rd.throughput_gate(t.input_tags.where(F.col("timestamp").isNotNull()), _unit_config(t))
     rows = gate.join(t.units.select("unit_id", "tag"), "tag")
     out = F.count(F.when(F.col("gated_value").isNull(), 1))
     return (rows.groupBy("unit_id", F.to_date("timestamp").alias("day"))
@@ -168,7 +172,7 @@ def valid_reading_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
     most ``n / accuracy``. Each returned value is an actual reading.
     """
     t = load_plant(spark, tables_dir)
-    valid = rd.expand_weight(rd.valid_readings(t.input_tags, t.limits_tags).join(t.units.select("tag", "unit_id"), "tag"))
+    valid = rd.expand_weight(rd.valid_readings(t.input_tags, _unit_config(t)).join(t.units.select("tag", "unit_id"), "tag"))
     q = F.percentile_approx("value", [0.1, 0.5, 0.9], accuracy)
     return (valid.groupBy("unit_id").agg(F.count(F.lit(1)).alias("n_valid"), q.alias("_q"))
             .select("unit_id", "n_valid", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"),

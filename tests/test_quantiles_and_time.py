@@ -1,6 +1,6 @@
 """Approximate quantiles against exact ranks, and zone-free time arithmetic."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -42,3 +42,35 @@ def test_time_helpers_ignore_the_session_zone(spark):
         assert row["back"] == datetime(2024, 9, 7, 23, 30, 12, 345678)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_quantiles_on_built_rows_with_odd_values(spark):
+    """Invented readings: 1..200 t/h above threshold plus NaN, null, fault and duplicated-limit rows."""
+    import os
+    import tempfile
+
+    from millgain.schemas import INPUT_TAGS, ISSUED, LIMITS_TAGS, RECOM_IMPLEMENTED, UNITS
+
+    base = datetime(2024, 1, 1)
+    rows = []
+    for i in range(200):
+        t = base + timedelta(minutes=i)
+        rows += [("TPH_1", t, 156.0 + i), ("HL_1", t, 500.0)]
+    t0 = datetime(2024, 1, 2)
+    rows += [("TPH_1", t0, float("nan")), ("HL_1", t0, 500.0), ("TPH_1", t0.replace(hour=1), None),
+             ("HL_1", t0.replace(hour=1), 500.0), ("TPH_1", t0.replace(hour=2), -1.0),
+             ("HL_1", t0.replace(hour=2), 500.0), ("TPH_1", t0.replace(hour=3), 999.0),
+             ("HL_1", t0.replace(hour=3), 500.0), ("LL_1", t0.replace(hour=3), 1.0), ("LL_1", t0.replace(hour=3), 1.0)]
+    folder = tempfile.mkdtemp(prefix="quantile-plant-")
+    tables = {"input_tags": (rows, INPUT_TAGS), "limits_tags": ([("TPH_1", "LL_1", "HL_1", 1)], LIMITS_TAGS),
+              "units": ([(1, "TPH_1", "M1")], UNITS), "issued": ([], ISSUED), "recom_implemented": ([], RECOM_IMPLEMENTED)}
+    for name, (data, schema) in tables.items():
+        spark.createDataFrame(data, schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    row = jobs.valid_reading_quantiles(spark, folder).collect()[0]
+    # 200 valid readings 156..355 plus 999 counted twice (two low-limit rows); NaN, null and -1 are not valid.
+    values = sorted([156.0 + i for i in range(200)] + [999.0, 999.0])
+    n = len(values)
+    assert row["n_valid"] == n
+    for q, p in ((0.1, row["p10"]), (0.5, row["p50"]), (0.9, row["p90"])):
+        ranks = [i + 1 for i, x in enumerate(values) if x == p]
+        assert any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks), (q, p)
