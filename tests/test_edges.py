@@ -111,3 +111,12 @@ def test_oversized_configuration_is_rejected(spark, small_tables):
 
     with pytest.raises(ValueError, match="configuration tables"):
         load_plant(spark, small_tables, replace(DEFAULT_SETTINGS, max_config_rows=5))
+
+
+def test_response_reading_needs_a_high_limit(spark):
+    # The 02:30 sample has no high-limit sample at its instant, so only 02:10 counts in the response.
+    rows = [("TPH_1", at("01:30"), 200.0), ("HL_1", at("01:30"), 1000.0),
+            ("TPH_1", at("02:10"), 230.0), ("HL_1", at("02:10"), 1000.0),
+            ("TPH_1", at("02:30"), 900.0)]
+    got = _report(spark, rows, [at("02:00"), at("05:00")], [(1, at("02:00"), at("02:05"), 1, False)])
+    assert got[at("00:00")]["caso2M1"] == pytest.approx(30.0)
