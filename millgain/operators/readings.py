@@ -23,6 +23,8 @@ from millgain.functions.expressions import gated, is_number
 from millgain.functions.timeseries import range_bin
 
 CONFIG_COLUMNS = ["tagll", "taghl", "related_equipment"]
+# Role of a stored tag for a configuration row: its throughput, high-limit or low-limit tag.
+ROLE_THROUGHPUT, ROLE_HIGH, ROLE_LOW = 0, 1, 2
 
 
 def tag_config_join(readings: DataFrame, limits: DataFrame) -> DataFrame:
@@ -128,9 +130,6 @@ def complete_readings(readings: DataFrame, limits: DataFrame, settings: PlantSet
     return expand_weight(valid_readings(readings, limits, settings))
 
 
-ROLE_THROUGHPUT, ROLE_HIGH, ROLE_LOW = 0, 1, 2
-
-
 def config_roles(limits: DataFrame) -> DataFrame:
     """Which configuration row each tag serves, and in which role.
 

@@ -13,11 +13,12 @@ block contributes ``(block mean - baseline) * B / 60`` tonnes.
 
 The windows are joined to the readings with an equi-join on (tag, time bin)
 followed by the exact range test, never a join on tag alone. The window table
-has four rows per anchor, so it is broadcast after a size check and the
-readings are never shuffled for the range join. Readings are first collapsed
-per instant (see :func:`millgain.operators.readings.valid_instants`), and the
-windowed rows per anchor and minute before any shuffle; every later step works
-on at most one row per anchor and minute.
+has four rows per anchor. Below ``max_broadcast_rows`` it is broadcast, so the
+readings are not shuffled for the range join; above it the join shuffles both
+sides on (tag, bin). Readings are first collapsed per configuration row and
+instant (see :func:`millgain.operators.readings.valid_instants`), and the
+windowed rows are combined per anchor and minute map-side before they are
+shuffled; every later step works on at most one row per anchor and minute.
 """
 
 from __future__ import annotations
