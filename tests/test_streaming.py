@@ -9,7 +9,7 @@ from millgain.plans.shift_report import ShiftReport
 from millgain.schemas import INPUT_TAGS, ISSUED, LIMITS_TAGS, RECOM_IMPLEMENTED, UNITS
 from millgain.sources.tables import load_plant
 from millgain.streaming import ingest, report_stream
-from plant import GOLDEN_IMPLEMENTED, GOLDEN_ISSUED, golden_readings, limits_rows, units_rows
+from plant import GOLDEN_IMPLEMENTED, GOLDEN_ISSUED, at, golden_readings, limits_rows, units_rows
 
 
 def _write_parts(spark, folder, name, schema, parts):
@@ -59,3 +59,36 @@ def test_readings_ingest_restart_repeats_nothing(spark, small_tables):
     second = ingest.streaming_readings_ingest(spark, small_tables, root=root).count()
     assert first == second > 0
     assert os.path.isdir(f"{root}/quarantine")
+
+
+def test_restart_after_late_files_arrive(spark):
+    """Stream the first parts, stop, add parts with late rows, restart from the same checkpoint."""
+    folder = tempfile.mkdtemp(prefix="plant-")
+    readings = golden_readings()
+    late = [r for r in readings if r[0] in ("TPH_1", "HL_1") and r[1].hour == 2]
+    early = [r for r in readings if r not in late]
+    spark.createDataFrame(limits_rows(), LIMITS_TAGS).write.parquet(f"{folder}/limits_tags.parquet")
+    spark.createDataFrame(units_rows(), UNITS).write.parquet(f"{folder}/units.parquet")
+    issued = [(i + 1, t, None, None, None, None) for i, t in enumerate(GOLDEN_ISSUED)]
+    impl = [(i, c, u, None, None, n, f) for i, c, u, n, f in GOLDEN_IMPLEMENTED]
+    _write_parts(spark, folder, "issued", ISSUED, [issued])
+    _write_parts(spark, folder, "recom_implemented", RECOM_IMPLEMENTED, [impl])
+    _write_parts(spark, folder, "input_tags", INPUT_TAGS, [early])
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    ingest_root = tempfile.mkdtemp(prefix="ingest-")
+    before = {r["TimeStamp"]: r["caso1M1"] for r in report_stream.streaming_shift_report(spark, folder, root=root).collect()}
+    first_ingest = ingest.streaming_readings_ingest(spark, folder, root=ingest_root).count()
+    assert first_ingest == len(early)
+    # Without the 02:00-02:59 readings, unit 1's baseline is 180 and only the 03:20 block remains.
+    assert before[at("00:00")] == 40.0
+
+    # Only late readings arrive: the schedule is unchanged, so the revision must
+    # come from finding the windows that hold the late instants.
+    _write_parts(spark, folder, "input_tags", INPUT_TAGS, [late])
+    got = [tuple(r) for r in report_stream.streaming_shift_report(spark, folder, root=root).collect()]
+    expected = [tuple(r) for r in ShiftReport(load_plant(spark, folder)).report().collect()]
+    assert not diff_rows(got, expected)
+    assert len({r[0] for r in got}) == len(got)
+    assert {r[0]: r for r in got}[at("00:00")][26] == 45.0
+    assert ingest.streaming_readings_ingest(spark, folder, root=ingest_root).count() == len(readings)
