@@ -86,9 +86,10 @@ def test_restart_after_late_files_arrive(spark):
     # Only late readings arrive: the schedule is unchanged, so the revision must
     # come from finding the windows that hold the late instants.
     _write_parts(spark, folder, "input_tags", INPUT_TAGS, [late])
-    got = [tuple(r) for r in report_stream.streaming_shift_report(spark, folder, root=root).collect()]
+    after = report_stream.streaming_shift_report(spark, folder, root=root).collect()
+    got = [tuple(r) for r in after]
     expected = [tuple(r) for r in ShiftReport(load_plant(spark, folder)).report().collect()]
     assert not diff_rows(got, expected)
     assert len({r[0] for r in got}) == len(got)
-    assert {r[0]: r for r in got}[at("00:00")][26] == 45.0
+    assert {r["TimeStamp"]: r["caso1M1"] for r in after}[at("00:00")] == 45.0
     assert ingest.streaming_readings_ingest(spark, folder, root=ingest_root).count() == len(readings)
