@@ -82,12 +82,14 @@ class WindowPlan:
 
 
 def plan_windows(windows: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS) -> WindowPlan:
-    """Write the binned window table to the checkpoint folder and measure it.
+    """Write the binned window table to the shared work folder and measure it.
 
     Its row count decides the broadcast, and its time span becomes a literal
     bound on the readings scan that the Parquet reader can push down.
     """
-    bins = window_bins(windows, settings).checkpoint(eager=True)
+    from millgain.sources.store import materialize
+
+    bins = materialize(window_bins(windows, settings), "windows")
     stats = bins.agg(F.count(F.lit(1)).alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
     small = stats["n"] <= settings.max_broadcast_rows
     return WindowPlan(F.broadcast(bins) if small else bins, stats["n"], stats["lo"], stats["hi"], small)
@@ -207,7 +209,7 @@ class Scoring:
     """The scoring steps for a set of anchors, built lazily and shared between jobs.
 
     Only :attr:`windows` runs work when first used: it writes the window
-    table (four rows per anchor) to the checkpoint folder, which cuts the
+    table (four rows per anchor) to the shared work folder, which cuts the
     schedule's lineage, and measures it to decide the broadcast and the scan
     bounds. Everything else is a lazy DataFrame.
     """

@@ -23,6 +23,7 @@ from millgain.config import DEFAULT_SETTINGS, PlantSettings
 from millgain.operators import report as rpt
 from millgain.operators import schedule as sch
 from millgain.operators.windows import ANCHOR, Scoring
+from millgain.sources.store import materialize
 from millgain.sources.tables import PlantTables
 
 
@@ -57,9 +58,9 @@ class ShiftReport:
             shifts = shifts.join(self.only_shifts.select("shift_start").distinct(), "shift_start", "left_semi")
         if self.from_shift is not None:
             shifts = shifts.where(F.col("shift_start") >= sch.ts_literal(self.from_shift))
-        # One row per shift: written to the checkpoint folder, so that the
-        # scoring plan reads it instead of re-deriving the schedule in every branch.
-        return shifts.checkpoint(eager=True)
+        # One row per shift: written once to the shared work folder, so that
+        # the scoring plan reads it instead of re-deriving the schedule in every branch.
+        return materialize(shifts, "shifts")
 
     @cached_property
     def recommendations(self) -> DataFrame:

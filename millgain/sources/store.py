@@ -32,6 +32,21 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/millgain/{purpose}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder in the shared work folder and read it back.
+
+    Used for small intermediate tables that several branches of a plan read:
+    the table is computed once, later stages read the files, and the lineage
+    is cut, so a lost executor never triggers a recomputation of what came
+    before. Unlike an eager ``checkpoint()``, which runs the plan once to count
+    and again to write, this computes the table in a single job.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
