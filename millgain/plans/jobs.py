@@ -288,22 +288,61 @@ def batch_implementation_summary(spark: SparkSession, tables_dir: str) -> DataFr
                       for c in ("implemented_rows", "actionable_rows", "units_acted")]))
 
 
+def exact_median(df: DataFrame, key: str, value: str, accuracy: int = 100_000) -> DataFrame:
+    """Exact median of ``value`` per ``key`` without gathering a whole group.
+
+    Two ``percentile_approx`` values bracket the middle ranks (their rank
+    error is at most ``n / accuracy``); the rows below the bracket are only
+    counted, and the values inside it, about ``10 * n / accuracy`` of them,
+    are sorted to pick the exact middle value, or the mean of the two middle
+    values for an even count. A key whose bracket misses the middle, which
+    the approximation guarantee rules out, falls back to Spark's exact
+    ``percentile`` for that key alone. Nulls are ignored.
+    """
+    d = 4.0 / accuracy
+    vals = df.where(F.col(value).isNotNull()).select(key, value)
+    stats = (vals.groupBy(key)
+             .agg(F.count(F.lit(1)).alias("_n"),
+                  F.percentile_approx(value, [max(0.0, 0.5 - d), min(1.0, 0.5 + d)], accuracy).alias("_b")))
+    stats = stats.select(key, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    v = F.col(value)
+    window = (vals.join(stats, key)
+              .groupBy(key, "_n")
+              .agg(F.count(F.when(v < F.col("_lo"), 1)).alias("_below"),
+                   F.array_sort(F.collect_list(F.when((v >= F.col("_lo")) & (v <= F.col("_hi")), v))).alias("_mid")))
+    r1 = F.floor((F.col("_n") + 1) / 2)
+    r2 = F.floor(F.col("_n") / 2) + 1
+    pick1 = F.element_at("_mid", (r1 - F.col("_below")).cast("int"))
+    pick2 = F.element_at("_mid", (r2 - F.col("_below")).cast("int"))
+    inside = (F.col("_below") < r1) & (F.col("_below") + F.size("_mid") >= r2)
+    found = window.select(key, F.when(inside, (pick1 + pick2) / 2).alias("_median"), inside.alias("_ok"))
+    missed = found.where(~F.col("_ok")).select(key)
+    fallback = (vals.join(missed, key, "left_semi").groupBy(key)
+                .agg(F.percentile(value, 0.5).alias("_exact")))
+    return (found.join(fallback, key, "left")
+            .select(key, F.coalesce(F.col("_median"), F.col("_exact")).alias("median")))
+
+
 def action_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per unit, minutes from an issued batch to the operators' action (min, median, max).
 
-    The median is exact (``percentile`` keeps a count per distinct latency,
-    which is bounded by the distinct action delays of one unit).
+    The median is exact and computed by :func:`exact_median`, which never
+    gathers all of a unit's latencies in one task.
     """
     t = load_plant(spark, tables_dir, with_readings=False)
     issued = t.issued.where(F.col("created_at").isNotNull()).select("created_at").distinct()
     rows = (t.recom_implemented.join(issued, "created_at", "left_semi")
             .join(t.units.select(F.col("unit_id").alias("n_molino")), "n_molino", "left_semi")
-            .withColumn("latency", minutes_between("created_at", "updated_at")))
-    return (rows.groupBy(F.col("n_molino").alias("unit_id"))
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("updated_at").isNull(), 1)).alias("n_no_action"),
-                 report_round(F.min("latency")).alias("min_minutes"),
-                 report_round(F.percentile("latency", 0.5)).alias("median_minutes"),
-                 report_round(F.max("latency")).alias("max_minutes")))
+            .select(F.col("n_molino").alias("unit_id"), "updated_at",
+                    minutes_between("created_at", "updated_at").alias("latency")))
+    summary = (rows.groupBy("unit_id")
+               .agg(F.count(F.lit(1)).alias("n_rows"),
+                    F.count(F.when(F.col("updated_at").isNull(), 1)).alias("n_no_action"),
+                    F.min("latency").alias("_min"), F.max("latency").alias("_max")))
+    return (summary.join(exact_median(rows, "unit_id", "latency"), "unit_id", "left")
+            .select("unit_id", "n_rows", "n_no_action", report_round(F.col("_min")).alias("min_minutes"),
+                    report_round(F.col("median")).alias("median_minutes"),
+                    report_round(F.col("_max")).alias("max_minutes")))
 
 
 def shift_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,3 +74,21 @@ def test_quantiles_on_built_rows_with_odd_values(spark):
     for q, p in ((0.1, row["p10"]), (0.5, row["p50"]), (0.9, row["p90"])):
         ranks = [i + 1 for i, x in enumerate(values) if x == p]
         assert any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks), (q, p)
+
+
+def test_exact_median_against_brute_force(spark):
+    """Invented values: groups of odd and even size, ties, nulls and one large group."""
+    import random
+    import statistics
+
+    rnd = random.Random(7)
+    groups = {1: [5.0], 2: [1.0, 9.0], 3: [2.0, 2.0, 2.0, 7.0], 4: [rnd.uniform(-50, 50) for _ in range(999)],
+              5: [float(rnd.randint(0, 20)) for _ in range(20_000)], 6: [3.5, None, 1.5, None]}
+    rows = [(k, v) for k, vs in groups.items() for v in vs] + [(7, None)]
+    df = spark.createDataFrame(rows, "k int, v double")
+    for accuracy in (10, 1_000, 100_000):
+        got = {r["k"]: r["median"] for r in jobs.exact_median(df, "k", "v", accuracy).collect()}
+        for k, vs in groups.items():
+            clean = [x for x in vs if x is not None]
+            assert got[k] == statistics.median(clean), (accuracy, k)
+        assert 7 not in got or got[7] is None
