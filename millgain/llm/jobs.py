@@ -11,8 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgain.llm import leakage, packing, quality, repeats, simhash
+from millgain.llm import (extraction, leakage, licenses, packing, quality, repeats, simhash, tokenstore, urlrules,
+                          webarchive)
 from millgain.llm.tokens import tokenizer_path
+from millgain.sources.store import materialize, new_run_dir
+
+#: Site rules of the URL job, with the verdict of each; unwanted words block where none of them fits.
+SITES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -32,6 +37,41 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
                          "component_id")
 
 
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """The licence notices in each document, with the share of the notice found and the words before it."""
+    return licenses.find_licenses(_table(spark, tables, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Host, path, deciding site rule and verdict of each page's URL."""
+    rules = [*(urlrules.site_rule(site, verdict) for site, verdict in SITES.items()),
+             *map(urlrules.word_rule, urlrules.UNWANTED)]
+    return urlrules.judge_urls(_table(spark, tables, "pages"), rules).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of each page."""
+    texts = extraction.extract_text(_table(spark, tables, "pages"))
+    return texts.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the token ids of all documents to a new store, and describe each document as read back from it."""
+    path = new_run_dir(spark, "token-store")
+    tokenstore.write(_table(spark, tables, "documents"), path, tokenizer_path())
+    return tokenstore.read(spark, path).select(F.col("id").alias("doc_id"), "start", "n_tokens",
+                                               F.crc32("ids").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages to new WARC packages, and describe each record as read back from them."""
+    pages = _table(spark, tables, "pages")
+    packages = materialize(webarchive.write(pages, new_run_dir(spark, "web-archive")), "web-archive-packages")
+    kind = pages.schema["page_id"].dataType
+    return webarchive.read(spark, packages).select(
+        F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind))
+
+
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Every piece of a document in the packed sequences of 2048 token ids, with a checksum of its ids."""
     return packed_documents(spark, _table(spark, tables, "documents"), tables)

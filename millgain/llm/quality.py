@@ -53,8 +53,8 @@ def text_counts(df: DataFrame, text: Column) -> DataFrame:
     df = df.withColumn("_words", F.split(F.btrim("_text", F.lit(SPACE)), "[\\x20\\x09-\\x0D]+"))
     df = df.withColumns({
         "n_words": F.when(F.element_at("_words", 1) == "", 0).otherwise(F.size("_words")).cast("long"),
-        "word_chars": F.length(F.translate("_text", SPACE, "")).cast("long"),
-        "n_symbols": (F.length("_text") - F.length(F.translate("_text", SYMBOLS, ""))).cast("long"),
+        "word_chars": F.aggregate("_words", F.lit(0).cast("long"), lambda total, w: total + F.length(w)),
+        "n_symbols": F.regexp_count("_text", F.lit(f"[{SYMBOLS}]")).cast("long"),
         "_lines": F.filter(F.split("_text", "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]")),
         "_hashes": F.transform("_words", lambda w: F.xxhash64(w)),
     })
@@ -133,7 +133,7 @@ def certified_cutoffs(labelled: DataFrame, false_rejection: float, confidence: f
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          stratum_col: str = "lang", good_col: str = "quality", false_rejection: float = 0.01,
+          stratum_col: str = "lang", good_col: str = "quality", false_rejection: float = 0.02,
           confidence: float = 0.95, cost: float = 10.0) -> DataFrame:
     """One row per document: id, row_key, stratum, the counts, base_failed and kept.
 
