@@ -316,24 +316,17 @@ def _extract(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
     out = []
     for html, found in zip(pages.to_pylist(), wrappers.to_pylist()):
         root = parse(html)
-        text = ""
+        text = main_text(root)
         if found:
             mark(Shape.of([root]), _template(found))
             root.constant = False
-            text = main_text(root)
-        # Where all text is constant, the host's pages are copies of one another and show no template.
-        out.append(text or main_text(_unmarked(root)))
+            varying = main_text(root)
+            # Where most of the text is constant, the host's pages are copies of one another rather than of a template.
+            text = varying if 2 * len(varying) >= len(text) else text
+        out.append(text)
     return pa.array(out, pa.string())
 
 
-def _unmarked(node: Node) -> Node:
-    node.constant = False
-    for part in node.parts:
-        if not isinstance(part, str):
-            _unmarked(part)
-    return node
-
-
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` as struct ``row``, with the main text in ``text``."""
     host, _ = host_and_path(pages[url_col])
