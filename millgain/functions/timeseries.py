@@ -9,6 +9,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,18 @@ MICROS_PER_MINUTE = 60_000_000
 MINUTES_PER_DAY = 1440
 
 
+def ts_literal(value: datetime | str) -> Column:
+    """A wall-clock time as a ``TIMESTAMP_NTZ`` literal.
+
+    It is cast from text: a datetime literal is a zoned timestamp to Spark and
+    would shift whenever the session and the Python process differ in time zone.
+    """
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def epoch() -> Column:
     """1970-01-01 00:00 as a ``TIMESTAMP_NTZ`` literal."""
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return ts_literal("1970-01-01 00:00:00")
 
 
 def _col(c: Column | str) -> Column:

@@ -31,8 +31,7 @@ def tag_config_join(readings: DataFrame, limits: DataFrame) -> DataFrame:
     """Attach the configuration rows of each reading by exact tag match.
 
     One row per (reading, configuration row) pair with equal tags; a null tag
-    matches nothing. ``limits`` is a small configuration table and is expected
-    to carry a broadcast mark from :func:`millgain.sources.tables.load_plant`.
+    matches nothing.
     """
     cfg = limits.select(F.col("tag").alias("_cfg_tag"), *CONFIG_COLUMNS)
     return (readings.join(cfg, readings["tag"] == cfg["_cfg_tag"])
@@ -42,7 +41,7 @@ def tag_config_join(readings: DataFrame, limits: DataFrame) -> DataFrame:
 def limit_tag_samples(readings: DataFrame, limits: DataFrame, limit_column: str) -> DataFrame:
     """Readings of the tags named in ``limit_column`` of the configuration."""
     names = limits.where(F.col(limit_column).isNotNull()).select(F.col(limit_column).alias("tag")).distinct()
-    return readings.join(F.broadcast(names), "tag", "left_semi")
+    return readings.join(names, "tag", "left_semi")
 
 
 def high_limit_alignment(readings: DataFrame, limits: DataFrame) -> DataFrame:
@@ -107,13 +106,13 @@ def gated_throughput(readings: DataFrame, limits: DataFrame, settings: PlantSett
 
 
 def valid_readings(readings: DataFrame, limits: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS,
-                   keys: DataFrame | None = None, broadcast_keys: bool = True) -> DataFrame:
+                   keys: DataFrame | None = None) -> DataFrame:
     """Valid readings with multiplicity as ``weight``: tag, timestamp, value, hl, related_equipment, weight.
 
     ``keys`` optionally keeps only readings in some time bins, as in :func:`valid_instants`.
     """
     if keys is not None:
-        readings = within_keys(readings, config_roles(limits), keys, broadcast_keys, settings)
+        readings = within_keys(readings, config_roles(limits), keys, settings)
     tput = gated_throughput(readings, limits, settings)
     return (attach_limits(tput, readings, limits)
             .select("tag", "timestamp", "value", "hl", "related_equipment", "weight"))
@@ -133,50 +132,44 @@ def complete_readings(readings: DataFrame, limits: DataFrame, settings: PlantSet
 def config_roles(limits: DataFrame) -> DataFrame:
     """Which configuration row each tag serves, and in which role.
 
-    Every configuration row gets its own ``cfg_id`` (identical rows get
-    different ids, since each repeats readings on its own); the row's
-    throughput tag has role 0, its high-limit tag role 1 and its low-limit
-    tag role 2. The table has at most three rows per configuration row. The
-    numbering is a window over the whole configuration, which is a small
-    table whose size :func:`millgain.sources.tables.load_plant` has checked.
+    Equal configuration rows are one row here with their number in ``copies``,
+    since each repeats readings on its own; ``cfg_id`` is a hash of the row's
+    columns. The throughput tag has role 0, the high-limit tag role 1 and the
+    low-limit tag role 2.
     """
-    from pyspark.sql import Window
-
-    order = [F.col(c).asc_nulls_first() for c in ("tag", "tagll", "taghl", "related_equipment")]
-    numbered = limits.withColumn("cfg_id", F.row_number().over(Window.orderBy(*order)))
-    roles = numbered.select(
-        "cfg_id", F.col("tag").alias("cfg_tag"), "related_equipment",
+    columns = ("tag", "tagll", "taghl", "related_equipment")
+    distinct = limits.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    # The hash skips nulls, so each column's null flag goes in as well.
+    cfg_id = F.xxhash64(*[c for name in columns for c in (F.col(name).isNull(), F.col(name))])
+    roles = distinct.select(
+        cfg_id.alias("cfg_id"), F.col("tag").alias("cfg_tag"), "related_equipment", "copies",
         F.explode(F.array(
             F.struct(F.col("tag").alias("tag"), F.lit(ROLE_THROUGHPUT).alias("role")),
             F.struct(F.col("taghl").alias("tag"), F.lit(ROLE_HIGH).alias("role")),
             F.struct(F.col("tagll").alias("tag"), F.lit(ROLE_LOW).alias("role")),
         )).alias("r"))
-    return (roles.select("cfg_id", "cfg_tag", "related_equipment", F.col("r.tag").alias("tag"),
+    return (roles.select("cfg_id", "cfg_tag", "related_equipment", "copies", F.col("r.tag").alias("tag"),
                          F.col("r.role").alias("role"))
             .where(F.col("tag").isNotNull()))
 
 
-def within_keys(readings: DataFrame, roles: DataFrame, keys: DataFrame | None, broadcast_keys: bool,
+def within_keys(readings: DataFrame, roles: DataFrame, keys: DataFrame | None,
                 settings: PlantSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Readings whose (tag, time bin) can serve a key (``tag, bin`` of throughput tags).
 
     The keys are translated to the stored tags of every role through the
     configuration, so one key set filters throughput and limit samples alike.
-    The translated keys are broadcast when ``broadcast_keys`` says the key
-    table passed its size check; they are at most three rows per key and
-    configuration row.
     """
     if keys is None:
         return readings
-    raw_keys = (keys.join(F.broadcast(roles.select(F.col("cfg_tag").alias("tag"), F.col("tag").alias("_raw"))), "tag")
+    raw_keys = (keys.join(roles.select(F.col("cfg_tag").alias("tag"), F.col("tag").alias("_raw")), "tag")
                 .select(F.col("_raw").alias("tag"), "bin").distinct())
-    raw_keys = F.broadcast(raw_keys) if broadcast_keys else raw_keys
     return (readings.withColumn("bin", range_bin("timestamp", settings.range_bin_minutes))
             .join(raw_keys, ["tag", "bin"], "left_semi").drop("bin"))
 
 
 def valid_instants(readings: DataFrame, limits: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS,
-                   keys: DataFrame | None = None, broadcast_keys: bool = True) -> DataFrame:
+                   keys: DataFrame | None = None) -> DataFrame:
     """Valid readings collapsed per configuration row and instant.
 
     Returns ``tag, timestamp, n, sum_value, sum_hl``: at an instant with ``a``
@@ -191,8 +184,8 @@ def valid_instants(readings: DataFrame, limits: DataFrame, settings: PlantSettin
     time bins (see :func:`within_keys`), before anything is shuffled.
     """
     roles = config_roles(limits)
-    readings = within_keys(readings.where(F.col("timestamp").isNotNull()), roles, keys, broadcast_keys, settings)
-    tagged = readings.join(F.broadcast(roles), "tag")
+    readings = within_keys(readings.where(F.col("timestamp").isNotNull()), roles, keys, settings)
+    tagged = readings.join(roles, "tag")
     role = F.col("role")
     v = (F.when(role == ROLE_THROUGHPUT, gated(F.col("value"), F.col("related_equipment"), settings))
          .when(role == ROLE_HIGH, F.col("value")))
@@ -204,8 +197,8 @@ def valid_instants(readings: DataFrame, limits: DataFrame, settings: PlantSettin
                    .agg(F.count(F.when(is_t, 1)).alias("a"), F.sum(F.when(is_t, F.col("v"))).alias("st"),
                         F.count(F.when(is_h, 1)).alias("b"), F.sum(F.when(is_h, F.col("v"))).alias("sh"),
                         F.count(F.when(role == ROLE_LOW, 1)).alias("c")))
-    rep = F.greatest(F.col("c"), F.lit(1))
-    names = F.broadcast(roles.where(F.col("role") == ROLE_THROUGHPUT).select("cfg_id", F.col("cfg_tag").alias("tag")))
+    rep = F.greatest(F.col("c"), F.lit(1)) * F.col("copies")
+    names = roles.where(F.col("role") == ROLE_THROUGHPUT).select("cfg_id", "copies", F.col("cfg_tag").alias("tag"))
     return (per_instant.where((F.col("a") > 0) & (F.col("b") > 0))
             .join(names, "cfg_id")
             .select("tag", "timestamp",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millgain.config import DEFAULT_SETTINGS, PlantSettings
 from millgain.functions.expressions import not_within_limits
-from millgain.functions.timeseries import epoch_minute, floor_minutes, minute_to_ts, plus_minutes
+from millgain.functions.timeseries import epoch_minute, floor_minutes, minute_to_ts, plus_minutes, ts_literal
 
 
 def refresh_cutoff(now: datetime, hours: int = 48) -> datetime:
@@ -31,12 +31,6 @@ def floor_to_shift(ts: datetime, settings: PlantSettings = DEFAULT_SETTINGS) ->
     return midnight + timedelta(minutes=minutes - minutes % settings.shift_minutes)
 
 
-def ts_literal(value: datetime | str):
-    if isinstance(value, str):
-        value = datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def issued_since(issued: DataFrame, cutoff: datetime | str) -> DataFrame:
     """Issued rows with ``created_at`` at or after ``cutoff``; null times are dropped."""
     return issued.where(F.col("created_at") >= ts_literal(cutoff))

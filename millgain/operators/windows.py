@@ -13,9 +13,8 @@ block contributes ``(block mean - baseline) * B / 60`` tonnes.
 
 The windows are joined to the readings with an equi-join on (tag, time bin)
 followed by the exact range test, never a join on tag alone. The window table
-has four rows per anchor. Below ``max_broadcast_rows`` it is broadcast, so the
-readings are not shuffled for the range join; above it the join shuffles both
-sides on (tag, bin). Readings are first collapsed per configuration row and
+has four rows per anchor; Spark broadcasts it while it is small, and else
+shuffles both sides on (tag, bin). Readings are first collapsed per configuration row and
 instant (see :func:`millgain.operators.readings.valid_instants`), and the
 windowed rows are combined per anchor and minute map-side before they are
 shuffled; every later step works on at most one row per anchor and minute.
@@ -30,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millgain.config import DEFAULT_SETTINGS, PlantSettings
-from millgain.functions.timeseries import epoch_minute, minute_to_ts, plus_minutes, range_bin
+from millgain.functions.timeseries import epoch_minute, minute_to_ts, plus_minutes, range_bin, ts_literal
 
 LOOKBACK = "lookback"
 LOOKAHEAD = "lookahead"
@@ -56,25 +55,21 @@ def window_bins(windows: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS)
 
 @dataclass(frozen=True)
 class WindowPlan:
-    """The window table, whether it may be broadcast, and the time span it covers."""
+    """The window table and the time span it covers."""
 
     bins: DataFrame
-    rows: int
     lo: object
     hi: object
-    broadcast: bool
 
     def keys(self) -> DataFrame:
         """Distinct (tag, bin) pairs of the windows, for pre-filtering readings before a shuffle."""
-        k = self.bins.select("tag", "bin").distinct()
-        return F.broadcast(k) if self.broadcast else k
+        return self.bins.select("tag", "bin").distinct()
 
     def restrict(self, readings: DataFrame) -> DataFrame:
         """Readings inside the covered time span; a literal bound the scan can push down."""
         if self.lo is None:
             return readings.where(F.lit(False))
-        bounded = readings.where((F.col("timestamp") >= F.lit(self.lo).cast("timestamp_ntz"))
-                                 & (F.col("timestamp") <= F.lit(self.hi).cast("timestamp_ntz")))
+        bounded = readings.where(F.col("timestamp").between(ts_literal(self.lo), ts_literal(self.hi)))
         if "reading_date" in readings.columns:
             # A date-partitioned readings table: the same bounds prune whole folders.
             bounded = bounded.where(F.col("reading_date").between(F.lit(self.lo.date()), F.lit(self.hi.date())))
@@ -82,17 +77,17 @@ class WindowPlan:
 
 
 def plan_windows(windows: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS) -> WindowPlan:
-    """Write the binned window table to the shared work folder and measure it.
+    """Write the binned window table to the shared work folder and find its time span.
 
-    Its row count decides the broadcast, and its time span becomes a literal
-    bound on the readings scan that the Parquet reader can push down.
+    The span becomes a literal bound on the readings scan that the Parquet
+    reader can push down. Whether the written table is broadcast is Spark's
+    choice, by its size in bytes.
     """
     from millgain.sources.store import materialize
 
     bins = materialize(window_bins(windows, settings), "windows")
-    stats = bins.agg(F.count(F.lit(1)).alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-    small = stats["n"] <= settings.max_broadcast_rows
-    return WindowPlan(F.broadcast(bins) if small else bins, stats["n"], stats["lo"], stats["hi"], small)
+    span = bins.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+    return WindowPlan(bins, span["lo"], span["hi"])
 
 
 def range_join(plan: WindowPlan, series: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -210,8 +205,7 @@ class Scoring:
 
     Only :attr:`windows` runs work when first used: it writes the window
     table (four rows per anchor) to the shared work folder, which cuts the
-    schedule's lineage, and measures it to decide the broadcast and the scan
-    bounds. Everything else is a lazy DataFrame.
+    schedule's lineage, and finds the scan bounds. Everything else is a lazy DataFrame.
     """
 
     def __init__(self, anchors: DataFrame, readings: DataFrame, limits: DataFrame,
@@ -230,7 +224,7 @@ class Scoring:
         from millgain.operators.readings import valid_instants
 
         instants = valid_instants(self.windows.restrict(self.readings), self.limits, self.settings,
-                                  keys=self.windows.keys(), broadcast_keys=self.windows.broadcast)
+                                  keys=self.windows.keys())
         return minute_sums(range_join(self.windows, instants, self.settings))
 
     def window_rows(self) -> DataFrame:
@@ -238,11 +232,16 @@ class Scoring:
         from millgain.operators.readings import valid_readings
 
         rows = valid_readings(self.windows.restrict(self.readings), self.limits, self.settings,
-                              keys=self.windows.keys(), broadcast_keys=self.windows.broadcast)
+                              keys=self.windows.keys())
         return range_join(self.windows, rows.select("tag", "timestamp", "value", "hl", "weight"), self.settings)
 
+    def _block(self, minutes: int | None) -> int:
+        if minutes is not None and minutes < 1:
+            raise ValueError(f"block_minutes must be at least 1, got {minutes}")
+        return self.settings.block_minutes if minutes is None else minutes
+
     def groups(self, block_minutes: int | None = None) -> DataFrame:
-        return window_groups(self.minutes, block_minutes or self.settings.block_minutes, self.settings)
+        return window_groups(self.minutes, self._block(block_minutes), self.settings)
 
     @cached_property
     def buckets(self) -> DataFrame:
@@ -263,13 +262,12 @@ class Scoring:
         return paired_windows(self.groups(block_minutes), self.settings)
 
     def block_gains(self, block_minutes: int | None = None) -> DataFrame:
-        b = block_minutes or self.settings.block_minutes
+        b = self._block(block_minutes)
         return block_gain(self.paired(b), b)
 
     def labels(self) -> DataFrame:
         """unit_label per anchor, from the measured window table."""
-        bins = self.windows.bins.select(*ANCHOR, "unit_label").distinct()
-        return F.broadcast(bins) if self.windows.broadcast else bins
+        return self.windows.bins.select(*ANCHOR, "unit_label").distinct()
 
     def unit_gains(self, block_minutes: int | None = None) -> DataFrame:
         """shift_start, unit_id, unit_label, regime, gain, n_blocks for every scored anchor."""

@@ -27,7 +27,7 @@ from millgain.operators import report as rpt
 from millgain.operators import schedule as sch
 from millgain.operators.windows import ANCHOR, LOOKAHEAD, LOOKBACK
 from millgain.plans.shift_report import ShiftReport
-from millgain.sources.tables import load_plant, read_table
+from millgain.sources.tables import StoredPlant, read_table
 
 # Clock of the example refresh run; a scheduled run passes the real time.
 EXAMPLE_NOW = "2025-06-04 08:07:45"
@@ -49,12 +49,12 @@ def _rounded(df: DataFrame, columns: list[str]) -> DataFrame:
 def plant_report(spark: SparkSession, tables_dir: str, settings: PlantSettings = DEFAULT_SETTINGS,
                  since: datetime | str | None = None, **limits) -> ShiftReport:
     """The lazily built shift report over the plant tables in ``tables_dir``."""
-    return ShiftReport(load_plant(spark, tables_dir, settings), settings, since, **limits)
+    return ShiftReport(StoredPlant(spark, tables_dir), settings, since, **limits)
 
 
 def schedule_report(spark: SparkSession, tables_dir: str, settings: PlantSettings = DEFAULT_SETTINGS) -> ShiftReport:
     """The shift report's schedule steps only; the readings table is not read."""
-    return ShiftReport(load_plant(spark, tables_dir, settings, with_readings=False), settings)
+    return ShiftReport(StoredPlant(spark, tables_dir), settings)
 
 
 # --------------------------------------------------------------------------- readings
@@ -67,31 +67,31 @@ def table_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tag_config_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reading with every configuration row of its tag (limit tags, equipment)."""
-    t = load_plant(spark, tables_dir)
+    t = StoredPlant(spark, tables_dir)
     return rd.tag_config_join(t.input_tags, t.limits_tags)
 
 
 def high_limit_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each configured reading with the high-limit sample(s) at exactly the same instant, or null."""
-    t = load_plant(spark, tables_dir)
+    t = StoredPlant(spark, tables_dir)
     return rd.high_limit_alignment(t.input_tags, t.limits_tags)
 
 
 def low_limit_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each configured reading repeated once per low-limit sample at its instant (at least once)."""
-    t = load_plant(spark, tables_dir)
+    t = StoredPlant(spark, tables_dir)
     return rd.low_limit_alignment(t.input_tags, t.limits_tags)
 
 
 def throughput_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Configured readings with the value kept only above the equipment's running threshold."""
-    t = load_plant(spark, tables_dir)
+    t = StoredPlant(spark, tables_dir)
     return rd.throughput_gate(t.input_tags, t.limits_tags)
 
 
 def complete_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The valid readings every window uses: gated throughput with a numeric high limit at the same instant."""
-    t = load_plant(spark, tables_dir)
+    t = StoredPlant(spark, tables_dir)
     return rd.complete_readings(t.input_tags, t.limits_tags)
 
 
@@ -105,7 +105,7 @@ def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _unit_config(t) -> DataFrame:
     """Configuration rows of catalogued unit tags; other tags never reach a per-unit view."""
-    return F.broadcast(t.limits_tags.join(t.units.select("tag"), "tag", "left_semi"))
+    return t.limits_tags.join(t.units.select("tag"), "tag", "left_semi")
 
 
 def _unit_readings(t) -> DataFrame:
@@ -121,27 +121,28 @@ def missing_limit_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     tag they serve) are stacked and counted per tag and instant in one
     map-side-combined aggregation, instead of joining the two sides.
     """
-    t = load_plant(spark, tables_dir)
+    t = StoredPlant(spark, tables_dir)
     serves = (t.limits_tags.where(F.col("taghl").isNotNull() & F.col("tag").isNotNull())
               .select(F.col("taghl").alias("_hl"), "tag").distinct())
     readings = t.input_tags.where(F.col("timestamp").isNotNull())
-    tput = (readings.join(t.units.select("tag", "unit_id"), "tag")
-            .select("tag", "timestamp", "unit_id", F.lit(False).alias("_is_hl")))
-    hl = (readings.join(F.broadcast(serves), readings["tag"] == serves["_hl"])
-          .select(serves["tag"], "timestamp", F.lit(None).cast("int").alias("unit_id"), F.lit(True).alias("_is_hl")))
+    tput = (readings.join(t.units.select("tag"), "tag", "left_semi")
+            .select("tag", "timestamp", F.lit(False).alias("_is_hl")))
+    hl = (readings.join(serves, readings["tag"] == serves["_hl"])
+          .select(serves["tag"], "timestamp", F.lit(True).alias("_is_hl")))
     per_instant = (tput.unionByName(hl).groupBy("tag", "timestamp")
-                   .agg(F.max("unit_id").alias("unit_id"), F.count(F.when(~F.col("_is_hl"), 1)).alias("n"),
-                        F.max("_is_hl").alias("matched"))
+                   .agg(F.count(F.when(~F.col("_is_hl"), 1)).alias("n"), F.max("_is_hl").alias("matched"))
                    .where(F.col("n") > 0))
-    return (per_instant.groupBy("unit_id", F.to_date("timestamp").alias("day"))
-            .agg(F.sum("n").alias("n_readings"), F.sum(F.when(~F.col("matched"), F.col("n")).otherwise(0)).alias("n_unmatched")))
+    per_day = (per_instant.groupBy("tag", F.to_date("timestamp").alias("day"))
+               .agg(F.sum("n").alias("n_readings"),
+                    F.sum(F.when(~F.col("matched"), F.col("n")).otherwise(0)).alias("n_unmatched")))
+    return per_day.join(t.units.select("tag", "unit_id"), "tag").select("unit_id", "day", "n_readings", "n_unmatched")
 
 
 def reading_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per unit and clock hour: samples that arrived, valid samples, and their mean."""
     from millgain.functions.timeseries import floor_minutes
 
-    t = load_plant(spark, tables_dir)
+    t = StoredPlant(spark, tables_dir)
     arrived = (_unit_readings(t).groupBy("unit_id", "tag", floor_minutes("timestamp", 60).alias("hour_start"))
                .agg(F.count(F.lit(1)).alias("n_readings")))
     valid = (rd.valid_instants(t.input_tags, _unit_config(t))
@@ -155,7 +156,7 @@ def reading_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gated_out_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per unit and day, the share of throughput samples failing the running threshold."""
-    t = load_plant(spark, tables_dir)
+    t = StoredPlant(spark, tables_dir)
     gate = rd.throughput_gate(t.input_tags.where(F.col("timestamp").isNotNull()), _unit_config(t))
     rows = gate.join(t.units.select("unit_id", "tag"), "tag")
     out = F.count(F.when(F.col("gated_value").isNull(), 1))
@@ -171,7 +172,7 @@ def valid_reading_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
     holding most readings is summarised in parallel; the rank error is at
     most ``n / accuracy``. Each returned value is an actual reading.
     """
-    t = load_plant(spark, tables_dir)
+    t = StoredPlant(spark, tables_dir)
     valid = rd.expand_weight(rd.valid_readings(t.input_tags, _unit_config(t)).join(t.units.select("tag", "unit_id"), "tag"))
     q = F.percentile_approx("value", [0.1, 0.5, 0.9], accuracy)
     return (valid.groupBy("unit_id").agg(F.count(F.lit(1)).alias("n_valid"), q.alias("_q"))
@@ -181,18 +182,18 @@ def valid_reading_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
 
 def limit_config_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per configured tag: problems that silently change or suppress its scores."""
-    t = load_plant(spark, tables_dir)
+    t = StoredPlant(spark, tables_dir)
     cfg = t.limits_tags.where(F.col("tag").isNotNull())
     hl_names = cfg.where(F.col("taghl").isNotNull()).select(F.col("taghl").alias("tag")).distinct()
-    seen = (t.input_tags.select("tag").join(F.broadcast(hl_names), "tag", "left_semi").distinct()
+    seen = (t.input_tags.select("tag").join(hl_names, "tag", "left_semi").distinct()
             .select(F.col("tag").alias("taghl"), F.lit(True).alias("_seen")))
-    units = t.units.select(F.col("tag"), F.col("unit_id"))
-    rows = cfg.join(units, "tag", "left").join(F.broadcast(seen), "taghl", "left")
+    units = t.units.groupBy("tag").agg(F.min("unit_id").alias("unit_id"), F.collect_set("unit_id").alias("_units"))
+    rows = cfg.join(units, "tag", "left").join(seen, "taghl", "left")
     eq = F.col("related_equipment")
     return (rows.groupBy("tag").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.first("unit_id", ignorenulls=True).alias("unit_id"),
-        F.max(F.col("unit_id").isNotNull() & (eq.isNull() | (eq != F.col("unit_id")))).alias("equipment_mismatch"),
+        F.max(F.col("unit_id").isNotNull() & (eq.isNull() | ~F.array_contains("_units", eq))).alias("equipment_mismatch"),
         F.max(running_threshold(eq, DEFAULT_SETTINGS).isNull()).alias("no_threshold"),
         F.max(F.col("taghl").isNull()).alias("no_high_limit"),
         F.max(F.col("taghl").isNotNull() & F.col("_seen").isNull()).alias("hl_without_readings"))
@@ -292,35 +293,31 @@ def exact_median(df: DataFrame, key: str, value: str, accuracy: int = 100_000) -
     """Exact median of ``value`` per ``key`` without gathering a whole group.
 
     Two ``percentile_approx`` values bracket the middle ranks (their rank
-    error is at most ``n / accuracy``); the rows below the bracket are only
-    counted, and the values inside it, about ``10 * n / accuracy`` of them,
-    are sorted to pick the exact middle value, or the mean of the two middle
-    values for an even count. A key whose bracket misses the middle, which
-    the approximation guarantee rules out, falls back to Spark's exact
-    ``percentile`` for that key alone. Nulls are ignored.
+    error is at most ``n / accuracy``). Equal values are counted first; the
+    counts below the bracket are only summed, and the few distinct values
+    inside it are sorted with their counts to find the middle value, or the
+    mean of the two middle values for an even count. Nulls are ignored.
     """
     d = 4.0 / accuracy
-    vals = df.where(F.col(value).isNotNull()).select(key, value)
+    vals = df.where(F.col(value).isNotNull()).select(key, F.col(value).alias("_v"))
     stats = (vals.groupBy(key)
              .agg(F.count(F.lit(1)).alias("_n"),
-                  F.percentile_approx(value, [max(0.0, 0.5 - d), min(1.0, 0.5 + d)], accuracy).alias("_b")))
-    stats = stats.select(key, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    v = F.col(value)
-    window = (vals.join(stats, key)
+                  F.percentile_approx("_v", [max(0.0, 0.5 - d), min(1.0, 0.5 + d)], accuracy).alias("_b")))
+    v, low, high = F.col("_v"), F.col("_b")[0], F.col("_b")[1]
+    middle = (vals.groupBy(key, "_v").agg(F.count(F.lit(1)).alias("_c")).join(stats, key)
               .groupBy(key, "_n")
-              .agg(F.count(F.when(v < F.col("_lo"), 1)).alias("_below"),
-                   F.array_sort(F.collect_list(F.when((v >= F.col("_lo")) & (v <= F.col("_hi")), v))).alias("_mid")))
-    r1 = F.floor((F.col("_n") + 1) / 2)
-    r2 = F.floor(F.col("_n") / 2) + 1
-    pick1 = F.element_at("_mid", (r1 - F.col("_below")).cast("int"))
-    pick2 = F.element_at("_mid", (r2 - F.col("_below")).cast("int"))
-    inside = (F.col("_below") < r1) & (F.col("_below") + F.size("_mid") >= r2)
-    found = window.select(key, F.when(inside, (pick1 + pick2) / 2).alias("_median"), inside.alias("_ok"))
-    missed = found.where(~F.col("_ok")).select(key)
-    fallback = (vals.join(missed, key, "left_semi").groupBy(key)
-                .agg(F.percentile(value, 0.5).alias("_exact")))
-    return (found.join(fallback, key, "left")
-            .select(key, F.coalesce(F.col("_median"), F.col("_exact")).alias("median")))
+              .agg(F.coalesce(F.sum(F.when(v < low, F.col("_c"))), F.lit(0)).alias("_below"),
+                   F.array_sort(F.collect_list(F.when((v >= low) & (v <= high), F.struct("_v", "_c")))).alias("_mid")))
+
+    def ranked(rank):
+        """The value at a rank: the last one before which fewer values lie."""
+        start = F.struct(F.col("_below").alias("seen"), F.lit(None).cast("double").alias("found"))
+        return F.aggregate("_mid", start, lambda s, x: F.struct(
+            (s["seen"] + x["_c"]).alias("seen"),
+            F.when(s["seen"] < rank, x["_v"]).otherwise(s["found"]).alias("found")), lambda s: s["found"])
+
+    n = F.col("_n")
+    return middle.select(key, ((ranked(F.floor((n + 1) / 2)) + ranked(F.floor(n / 2) + 1)) / 2).alias("median"))
 
 
 def action_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,7 +326,7 @@ def action_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     The median is exact and computed by :func:`exact_median`, which never
     gathers all of a unit's latencies in one task.
     """
-    t = load_plant(spark, tables_dir, with_readings=False)
+    t = StoredPlant(spark, tables_dir)
     issued = t.issued.where(F.col("created_at").isNotNull()).select("created_at").distinct()
     rows = (t.recom_implemented.join(issued, "created_at", "left_semi")
             .join(t.units.select(F.col("unit_id").alias("n_molino")), "n_molino", "left_semi")

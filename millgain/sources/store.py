@@ -4,9 +4,10 @@ Plain Parquet has no ``DELETE``, and overwriting a folder in place loses the
 old rows if the job fails halfway. The report table is small (one row per
 shift), so every change writes a complete new snapshot into a fresh folder
 ``v=<number>-<id>`` under the table root. Spark writes ``_SUCCESS`` only when
-the write job commits, and readers take the highest-numbered snapshot that has
-it. A failed or interrupted write therefore leaves the previous snapshot
-current, and nothing is ever deleted in place.
+the write job commits. The snapshot is then published under its number in
+``_claims``, which only one run can do, and readers take the highest published
+one. A failed or interrupted write therefore leaves the previous snapshot
+current, two runs cannot overwrite each other, and nothing is deleted in place.
 """
 
 from __future__ import annotations
@@ -66,6 +67,10 @@ def list_dirs(spark: SparkSession, root: str) -> list[tuple[str, bool]]:
     return out
 
 
+class ConcurrentChange(RuntimeError):
+    """Two runs changed a stored table from the same snapshot; the later one has to start again."""
+
+
 class SnapshotTable:
     """A table kept as committed snapshots under ``root``."""
 
@@ -73,18 +78,31 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-
-    def _snapshots(self) -> list[tuple[int, str, bool]]:
-        out = []
-        for name, committed in list_dirs(self.spark, self.root):
-            m = _SNAPSHOT.match(name)
-            if m:
-                out.append((int(m.group(1)), name, committed))
-        return sorted(out)
+        self._seen: int | None = None
+
+    def _current(self) -> tuple[int, str | None]:
+        """Number and folder of the newest snapshot whose write has committed."""
+        found = [(int(m.group(1)), name) for name, committed in list_dirs(self.spark, self.root)
+                 if committed and (m := _SNAPSHOT.match(name))]
+        return next((f for f in sorted(found, reverse=True) if self._owner(f[0]) == f[1]), (0, None))
+
+    def _claim(self, number: int):
+        return _fs(self.spark, f"{self.root}/_claims/{number:010d}")
+
+    def _owner(self, number: int) -> str | None:
+        """The folder that was published under a number."""
+        fs, path = self._claim(number)
+        if not fs.exists(path):
+            return None
+        stream = fs.open(path)
+        try:
+            return stream.readUTF()
+        finally:
+            stream.close()
 
     def current_path(self) -> str | None:
-        committed = [name for _, name, ok in self._snapshots() if ok]
-        return f"{self.root}/{committed[-1]}" if committed else None
+        self._seen, name = self._current()
+        return f"{self.root}/{name}" if name else None
 
     def exists(self) -> bool:
         return self.current_path() is not None
@@ -95,22 +113,33 @@ class SnapshotTable:
             if self.schema is None:
                 raise FileNotFoundError(f"no committed snapshot under {self.root}")
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.parquet(path)
-        if self.schema is not None:
-            from millgain.sources.tables import conform
+        if self.schema is None:
+            return self.spark.read.parquet(path)
+        from millgain.sources.tables import conform
 
-            df = conform(df, self.schema)
-        return df
+        # With the schema given, a snapshot without any row can be read too.
+        return conform(self.spark.read.schema(self.schema).parquet(path), self.schema)
 
     def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next snapshot; it becomes current once the write commits."""
-        snaps = self._snapshots()
-        number = (snaps[-1][0] + 1) if snaps else 1
+        """Write ``df`` as the successor of the snapshot read last, and publish it.
+
+        If another run has published a snapshot since, this raises
+        :class:`ConcurrentChange` and the table keeps the other run's rows:
+        read the table again and repeat the change.
+        """
+        number = (self._current()[0] if self._seen is None else self._seen) + 1
         path = f"{self.root}/v={number:010d}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        fs, claim = self._claim(number)
+        if fs.exists(claim):
+            raise ConcurrentChange(f"another run has changed {self.root}; read it again and repeat the change")
+        stream = fs.create(claim, False)  # fails if another run creates it at the same time
+        stream.writeUTF(path.rsplit("/", 1)[1])
+        stream.close()
+        self._seen = number
         return path
 
 

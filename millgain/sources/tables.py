@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millgain.config import DEFAULT_SETTINGS, PlantSettings
 from millgain.schemas import TABLES
 
 
@@ -55,33 +55,9 @@ def read_jdbc(spark: SparkSession, url: str, table: str, name: str, properties:
     return conform(reader.load(), TABLES[name])
 
 
-def checked_dimensions(frames: dict[str, DataFrame], max_rows: int) -> dict[str, DataFrame]:
-    """Validate that each configuration table holds at most ``max_rows`` rows and mark it for broadcast.
-
-    All tables are counted together in one small job that reads at most
-    ``max_rows + 1`` rows of each. A larger table is rejected: the jobs
-    broadcast tables derived from the configuration, and this check is what
-    bounds them.
-    """
-    names = list(frames)
-    parts = [frames[n].limit(max_rows + 1).select(F.lit(n).alias("_t")) for n in names]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    counts = {r["_t"]: r["n"] for r in stacked.groupBy("_t").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_big = [n for n in names if counts.get(n, 0) > max_rows]
-    if too_big:
-        raise ValueError(f"configuration tables {too_big} hold more than {max_rows} rows")
-    return {n: F.broadcast(frames[n]) for n in names}
-
-
 @dataclass(frozen=True)
 class PlantTables:
-    """The plant's input tables as DataFrames.
-
-    ``limits_tags`` and ``units`` are configuration tables; :func:`load_plant`
-    validates their size and marks them for broadcast.
-    """
+    """The plant's input tables as DataFrames."""
 
     input_tags: DataFrame
     limits_tags: DataFrame
@@ -90,16 +66,28 @@ class PlantTables:
     recom_implemented: DataFrame
 
 
-def load_plant(spark: SparkSession, tables_dir: str, settings: PlantSettings = DEFAULT_SETTINGS,
-               with_readings: bool = True) -> PlantTables:
-    """Load the five plant tables from ``tables_dir``."""
-    dims = checked_dimensions({"limits_tags": read_table(spark, tables_dir, "limits_tags"),
-                               "units": read_table(spark, tables_dir, "units")}, settings.max_config_rows)
-    limits, units = dims["limits_tags"], dims["units"]
-    return PlantTables(
-        input_tags=read_readings(spark, tables_dir) if with_readings else None,
-        limits_tags=limits,
-        units=units,
-        issued=read_table(spark, tables_dir, "issued"),
-        recom_implemented=read_table(spark, tables_dir, "recom_implemented"),
-    )
+class StoredPlant:
+    """The plant's input tables in a folder, each opened when it is first used."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self._spark, self._dir = spark, tables_dir
+
+    @cached_property
+    def input_tags(self) -> DataFrame:
+        return read_readings(self._spark, self._dir)
+
+    @cached_property
+    def limits_tags(self) -> DataFrame:
+        return read_table(self._spark, self._dir, "limits_tags")
+
+    @cached_property
+    def units(self) -> DataFrame:
+        return read_table(self._spark, self._dir, "units")
+
+    @cached_property
+    def issued(self) -> DataFrame:
+        return read_table(self._spark, self._dir, "issued")
+
+    @cached_property
+    def recom_implemented(self) -> DataFrame:
+        return read_table(self._spark, self._dir, "recom_implemented")

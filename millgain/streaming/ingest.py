@@ -41,4 +41,4 @@ def streaming_readings_ingest(spark: SparkSession, tables_dir: str, root: str |
     root = root or new_run_dir(spark, "readings_stream")
     for q in start_readings_ingest(spark, tables_dir, root):
         q.awaitTermination()
-    return conform(spark.read.parquet(f"{root}/readings"), READINGS_TABLE)
+    return conform(spark.read.schema(READINGS_TABLE).parquet(f"{root}/readings"), READINGS_TABLE)

@@ -103,14 +103,30 @@ def test_duplicate_configuration_and_high_limits_repeat_readings(spark):
     assert inst[0] == 12 and inst[1] == pytest.approx((300 + 310) * 2 * 3)
 
 
-def test_oversized_configuration_is_rejected(spark, small_tables):
-    from dataclasses import replace
+def test_repeated_configuration_rows_with_null_columns(spark):
+    """Equal configuration rows repeat readings; rows that differ in a null column stay apart."""
+    rows = [("TPH_1", at("01:00"), 300.0), ("HL_1", at("01:00"), 310.0)]
+    limits = [("TPH_1", None, "HL_1", 1), ("TPH_1", None, "HL_1", 1), ("TPH_1", "HL_1", None, 1), ("TPH_1", None, "HL_1", None)]
+    p = make_plant(spark, rows, [], [], limits=limits)
+    inst = rd.valid_instants(p.input_tags, p.limits_tags).agg(F.sum("n"), F.sum("sum_value")).first()
+    assert tuple(inst) == (2, 600.0)
+    assert rd.complete_readings(p.input_tags, p.limits_tags).count() == 2
+
+
+def test_large_configuration(spark):
+    """A configuration of more than 100,000 rows works like any other."""
+    p = make_plant(spark, [("TPH_1", at("01:00"), 300.0), ("HL_1", at("01:00"), 310.0)], [], [])
+    more = spark.range(120_000).select(F.concat(F.lit("X"), "id").alias("tag"), F.lit(None).cast("string").alias("tagll"),
+                                       F.lit(None).cast("string").alias("taghl"), F.lit(1).alias("related_equipment"))
+    assert rd.valid_instants(p.input_tags, p.limits_tags.unionByName(more)).agg(F.sum("n")).first()[0] == 1
+
 
-    from millgain.config import DEFAULT_SETTINGS
-    from millgain.sources.tables import load_plant
+@pytest.mark.parametrize("minutes", [0, -30])
+def test_block_sizes_below_one_are_rejected(spark, minutes):
+    from millgain.plans.shift_report import ShiftReport
 
-    with pytest.raises(ValueError, match="configuration tables"):
-        load_plant(spark, small_tables, replace(DEFAULT_SETTINGS, max_config_rows=5))
+    with pytest.raises(ValueError, match="block_minutes"):
+        ShiftReport(make_plant(spark, [], [at("02:00")], [])).report(minutes)
 
 
 def test_response_reading_needs_a_high_limit(spark):

@@ -51,9 +51,9 @@ def test_refresh_scores_only_recent_shifts_and_bounds_the_scan(spark, small_tabl
     from datetime import datetime
 
     from millgain.plans.shift_report import ShiftReport
-    from millgain.sources.tables import load_plant
+    from millgain.sources.tables import StoredPlant
 
-    r = ShiftReport(load_plant(spark, small_tables), from_shift=datetime(2025, 6, 3, 8, 0))
+    r = ShiftReport(StoredPlant(spark, small_tables), from_shift=datetime(2025, 6, 3, 8, 0))
     plan = _plan(r.report())
     scans = _scans(plan, "input_tags.parquet")
     assert scans and all("GreaterThanOrEqual(timestamp" in s for s in scans)

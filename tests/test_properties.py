@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millgain.plans.shift_report import ShiftReport
-from millgain.sources.tables import PlantTables, load_plant
+from millgain.sources.tables import PlantTables, StoredPlant
 from plant import at, make_plant, with_high_limits
 
 
@@ -13,7 +13,7 @@ def _collect(df):
 
 
 def test_result_does_not_depend_on_row_order_or_partitioning(spark, small_tables):
-    t = load_plant(spark, small_tables)
+    t = StoredPlant(spark, small_tables)
     shuffled = PlantTables(t.input_tags.repartition(7).orderBy(F.rand(3)), t.limits_tags, t.units,
                            t.issued.repartition(3).orderBy(F.rand(5)), t.recom_implemented.repartition(2))
     assert _collect(ShiftReport(t).report()) == _collect(ShiftReport(shuffled).report())
@@ -29,7 +29,7 @@ def test_constant_signal_gains_nothing(spark):
 
 
 def test_at_most_one_regime_cell_per_unit(spark, small_tables):
-    r = ShiftReport(load_plant(spark, small_tables))
+    r = ShiftReport(StoredPlant(spark, small_tables))
     for row in r.report().where(F.col("caso1M1").isNotNull()).collect():
         d = row.asDict()
         for label in r.settings.report_labels:
@@ -37,7 +37,7 @@ def test_at_most_one_regime_cell_per_unit(spark, small_tables):
 
 
 def test_scored_and_unscored_cover_every_anchor_once(spark, small_tables):
-    r = ShiftReport(load_plant(spark, small_tables))
+    r = ShiftReport(StoredPlant(spark, small_tables))
     scored = {(x[0], x[1]) for x in r.unit_gains().select("shift_start", "unit_id").collect()}
     unscored = {(x[0], x[1]) for x in r.unscored_actions().select("shift_start", "unit_id").collect()}
     anchors = {(x[0], x[1]) for x in r.anchors.select("shift_start", "unit_id").collect()}
@@ -45,22 +45,19 @@ def test_scored_and_unscored_cover_every_anchor_once(spark, small_tables):
 
 
 def test_report_sums_equal_scored_gains(spark, small_tables):
-    r = ShiftReport(load_plant(spark, small_tables))
+    r = ShiftReport(StoredPlant(spark, small_tables))
     cells = r.settings.report_cells
     total_cells = r.report().select(sum(F.coalesce(F.col(c), F.lit(0.0)) for c in cells).alias("t")).agg(F.sum("t")).first()[0]
     total_gain = r.unit_gains().agg(F.sum("gain")).first()[0] or 0.0
     assert total_cells == pytest.approx(total_gain, abs=1e-3 * max(1, len(cells)))
 
 
-def test_shuffle_fallback_gives_the_same_report(spark, small_tables):
-    """With a broadcast limit of one row, every size-checked table takes the shuffle-join path."""
-    from dataclasses import replace
-
-    from millgain.config import DEFAULT_SETTINGS
-
-    tight = replace(DEFAULT_SETTINGS, max_broadcast_rows=1)
-    default = ShiftReport(load_plant(spark, small_tables))
-    shuffled = ShiftReport(load_plant(spark, small_tables, tight), tight)
-    assert not shuffled.scoring.windows.broadcast
-    assert _collect(default.report()) == _collect(shuffled.report())
-    assert _collect(default.scoring.window_rows()) == _collect(shuffled.scoring.window_rows())
+def test_shuffle_joins_give_the_same_report(spark, small_tables):
+    """Without any broadcast, every join shuffles both sides and the rows stay the same."""
+    default = _collect(ShiftReport(StoredPlant(spark, small_tables)).report())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _collect(ShiftReport(StoredPlant(spark, small_tables)).report()) == default
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

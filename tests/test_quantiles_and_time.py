@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from millgain.functions import timeseries as ts
 from millgain.operators import readings as rd
 from millgain.plans import jobs
-from millgain.sources.tables import load_plant
+from millgain.sources.tables import StoredPlant
 
 
 def test_quantiles_lie_within_the_rank_bound(spark, small_tables):
-    t = load_plant(spark, small_tables)
+    t = StoredPlant(spark, small_tables)
     exact = (rd.complete_readings(t.input_tags, t.limits_tags).join(t.units.select("tag", "unit_id"), "tag")
              .groupBy("unit_id").agg(F.sort_array(F.collect_list("value")).alias("v")).collect())
     values = {r["unit_id"]: r["v"] for r in exact}

@@ -7,7 +7,7 @@ import time
 from compare import diff_rows
 from millgain.plans.shift_report import ShiftReport
 from millgain.schemas import INPUT_TAGS, ISSUED, LIMITS_TAGS, RECOM_IMPLEMENTED, UNITS
-from millgain.sources.tables import load_plant
+from millgain.sources.tables import StoredPlant
 from millgain.streaming import ingest, report_stream
 from plant import GOLDEN_IMPLEMENTED, GOLDEN_ISSUED, at, golden_readings, limits_rows, units_rows
 
@@ -43,7 +43,7 @@ def test_stream_with_late_rows_ends_at_the_batch_report(spark):
     folder = _golden_folder(spark)
     root = tempfile.mkdtemp(prefix="stream-")
     got = report_stream.streaming_shift_report(spark, folder, root=root, max_files_per_trigger=1)
-    tables = load_plant(spark, folder)
+    tables = StoredPlant(spark, folder)
     expected = [tuple(r) for r in ShiftReport(tables).report().collect()]
     rows = [tuple(r) for r in got.collect()]
     assert not diff_rows(rows, expected)
@@ -88,8 +88,26 @@ def test_restart_after_late_files_arrive(spark):
     _write_parts(spark, folder, "input_tags", INPUT_TAGS, [late])
     after = report_stream.streaming_shift_report(spark, folder, root=root).collect()
     got = [tuple(r) for r in after]
-    expected = [tuple(r) for r in ShiftReport(load_plant(spark, folder)).report().collect()]
+    expected = [tuple(r) for r in ShiftReport(StoredPlant(spark, folder)).report().collect()]
     assert not diff_rows(got, expected)
     assert len({r[0] for r in got}) == len(got)
     assert {r["TimeStamp"]: r["caso1M1"] for r in after}[at("00:00")] == 45.0
     assert ingest.streaming_readings_ingest(spark, folder, root=ingest_root).count() == len(readings)
+
+
+def test_late_earlier_issue_time_adds_the_shifts_before(spark):
+    """An issue time that arrives late and opens an earlier shift also reports the empty shifts up to the old first one."""
+    folder = tempfile.mkdtemp(prefix="plant-")
+    spark.createDataFrame(limits_rows(), LIMITS_TAGS).write.parquet(f"{folder}/limits_tags.parquet")
+    spark.createDataFrame(units_rows(), UNITS).write.parquet(f"{folder}/units.parquet")
+    spark.createDataFrame([], INPUT_TAGS).write.parquet(f"{folder}/input_tags.parquet")
+    spark.createDataFrame([], RECOM_IMPLEMENTED).write.parquet(f"{folder}/recom_implemented.parquet")
+    days = [[(1, at("09:00", 1), None, None, None, None), (2, at("17:00", 1), None, None, None, None)],
+            [(3, at("01:00"), None, None, None, None)]]
+    root = tempfile.mkdtemp(prefix="stream-")
+    for part in days:  # the second part arrives after a restart
+        _write_parts(spark, folder, "issued", ISSUED, [part])
+        got = [tuple(r) for r in report_stream.streaming_shift_report(spark, folder, root=root).collect()]
+    expected = [tuple(r) for r in ShiftReport(StoredPlant(spark, folder)).report().collect()]
+    assert len(expected) == 10
+    assert not diff_rows(got, expected)
