@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millgain.llm.urlrules import host_and_path
+from millgain.sources.store import materialize
 
 #: Pages that a host needs for a template, and the share of them that must show a text in the same place.
 LEAST_PAGES, CONSTANT = 8, 0.8
@@ -338,6 +339,8 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
         templates = templates.repartition(*keys).sortWithinPartitions("host").mapInArrow(_fold_pages, schema)
     finish, extract = F.arrow_udf(_finish, T.StringType()), F.arrow_udf(_extract, T.StringType())
     # A task passes its templates on before it has seen more hosts than it may keep, so a host can come twice.
-    wrappers = (templates.groupBy("host").agg(F.max_by("template", F.length("template")).alias("template"))
-                .select("host", finish("template").alias("wrapper")).filter("wrapper is not null"))
+    # Written first, so that Spark knows their size and leaves the pages where they are while it is small.
+    wrappers = materialize(
+        templates.groupBy("host").agg(F.max_by("template", F.length("template")).alias("template"))
+        .select("host", finish("template").alias("wrapper")).filter("wrapper is not null"), "wrappers")
     return packed.join(wrappers, "host", "left").select("row", extract("html", "wrapper").alias("text"))
