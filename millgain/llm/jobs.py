@@ -101,7 +101,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def documents_without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without the passages that repeat; characters cut in half go, and emptied documents too."""
-    return repeats.clean_documents(docs)
+    cleaned = repeats.clean_documents(docs)
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def documents_without_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

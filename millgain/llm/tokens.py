@@ -21,6 +21,9 @@ from millgain.llm.buffers import RollingHash
 #: Word parts whose ids a process remembers, at most; then the memory starts anew.
 REMEMBERED = 1 << 20
 
+#: Bytes encoded at once, up to the next space; so few bytes have fewer word parts than are remembered.
+CHUNK = 1 << 21
+
 _LETTER, _DIGIT, _MARK, _SPACE, _OTHER = range(5)
 _CLASS = np.full(256, _OTHER, np.uint8)
 _CLASS[33:127] = _MARK
@@ -108,6 +111,19 @@ class Encoder:
                 [raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:])], add_special_tokens=False)]
             ends = np.cumsum([0, *map(len, found)])
             return np.fromiter((i for f in found for i in f), np.uint32, int(ends[-1])), ends
+        if len(data) > CHUNK:
+            ids, at, first = [], np.zeros(len(offsets), np.int64), 0
+            while first < len(data):
+                last = min(first + CHUNK, len(data))
+                while last < len(data) and _CLASS[data[last]] != _SPACE:
+                    last += 1
+                some, before = self._encode_parts(data[first:last], np.clip(offsets - first, 0, last - first))
+                ids.append(some)
+                at, first = at + before, last
+            return np.concatenate(ids), at
+        return self._encode_parts(data, offsets)
+
+    def _encode_parts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts, ends, data = self._parts(data, offsets)
         hashes = RollingHash(data).of(starts, ends) | np.uint64(1)
         number = self._find(hashes)

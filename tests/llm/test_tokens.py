@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from millgain.llm import packing, tokenstore
+from millgain.llm import packing, tokens, tokenstore
 from millgain.llm.buffers import flat_bytes
 from millgain.llm.tokens import Encoder, tokenizer_path
 from millgain.sources.store import new_run_dir
@@ -22,8 +22,9 @@ def _texts():
     return odd + ["".join(rnd.choice(letters) for _ in range(rnd.randint(1, 12))) for _ in range(1500)]
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_ids_are_those_of_the_library(name):
+@pytest.mark.parametrize("name, chunk", [("word_bpe_49k.json", tokens.CHUNK), ("word_bpe_49k.json", 40), ("byte_bpe_50k.json", 40)])
+def test_ids_are_those_of_the_library(monkeypatch, name, chunk):
+    monkeypatch.setattr(tokens, "CHUNK", chunk)
     path, texts = tokenizer_path(name=name), _texts()
     ids, at = Encoder(path).encode(*flat_bytes(pa.array(texts)))
     library = Tokenizer.from_file(path)
