@@ -26,7 +26,7 @@ def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, how much of its text repeats passages of 400 bytes or more, and a digest of the rest."""
-    cleaned = repeats.remove_repeats(_table(spark, tables, "documents"))
+    cleaned = repeats.report_repeats(_table(spark, tables, "documents"))
     return cleaned.select("row.doc_id", "result.n_bytes", "result.n_removed", "result.n_spans", "result.kept_sha256")
 
 

@@ -149,7 +149,7 @@ def find_leaks(texts: pa.Array, indexes: list[ItemIndex], threshold: float, over
     """Per text, each leaked item's number with its best score and the overlaps of question and answer."""
     data, offsets = flat_bytes(texts)
     found: list[dict] = [{} for _ in range(len(texts))]
-    for lo, hi in doc_blocks(offsets, 1 << 19):
+    for lo, hi in doc_blocks(offsets, 1 << 18):
         words, firsts = hashed_words(data[offsets[lo]: offsets[hi]], offsets[lo: hi + 1] - offsets[lo])
         for index in indexes:
             for text, start, item, score in index.search(words, firsts, threshold):

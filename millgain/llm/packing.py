@@ -98,7 +98,7 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
         for batch in batches:
             id_type, names = batch.column("id").type, batch.column("id").to_pylist()
             data, offsets = flat_bytes(batch.column("text"))
-            for lo, hi in doc_blocks(offsets, 1 << 20):
+            for lo, hi in doc_blocks(offsets, 1 << 18):
                 ids, at = encode(data[offsets[lo]: offsets[hi]], offsets[lo: hi + 1] - offsets[lo])
                 for i in range(hi - lo):
                     own = np.append(ids[at[i]: at[i + 1]], np.uint32(end_id)).astype("<u4")

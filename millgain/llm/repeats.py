@@ -43,9 +43,9 @@ from millgain.sources.store import materialize
 #: Bytes of the substring that names a window's shard.
 ANCHOR = 64
 #: Bytes handled at once by the array code; longer documents are read in overlapping parts.
-BLOCK = 1 << 19
-#: Most bytes in one run-length index; positions take 21 bits.
-INDEX_BYTES = 1 << 20
+BLOCK = 1 << 18
+#: Bytes after which an index is closed with its anchor; positions may take 21 bits.
+INDEX_BYTES = 1 << 19
 #: Distinct pieces of one anchor above which its windows are counted one by one.
 CROWDED = 1000
 
@@ -239,7 +239,7 @@ def _search_shards(length: int):
             id_type = batch.column("id").type
             for key, i, anchor, at, cut in zip(*(batch.column(c).to_pylist() for c in
                                                  ("row_key", "id", "anchor", "at", "cut"))):
-                if anchor != current and size > INDEX_BYTES // 2:
+                if anchor != current and size > INDEX_BYTES:
                     yield search(id_type, *held)
                     held, size = ([], [], [], []), 0
                 current, size = anchor, size + len(cut) + 1
@@ -302,39 +302,45 @@ def _merged(spans: list[dict] | None) -> list[list[int]]:
     return out
 
 
-_RESULT = (T.StructType().add("kept", T.BinaryType()).add("n_bytes", T.LongType()).add("n_removed", T.LongType())
-           .add("n_spans", T.LongType()).add("kept_sha256", T.StringType()))
+def _cut(text: pa.Scalar, spans: pa.Scalar) -> tuple[int, bytes, int]:
+    """Length of a text in bytes, what is left without the spans, and the number of runs removed."""
+    raw, runs = memoryview(text.as_buffer()), _merged(spans.as_py())
+    edges = [0, *(e for run in runs for e in run), len(raw)]
+    return len(raw), b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])), len(runs)
 
 
-@F.arrow_udf(_RESULT)
-def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+_REPORT = (T.StructType().add("n_bytes", T.LongType()).add("n_removed", T.LongType()).add("n_spans", T.LongType())
+           .add("kept_sha256", T.StringType()))
+
+
+@F.arrow_udf(_REPORT)
+def _report(texts: pa.Array, spans: pa.Array) -> pa.Array:
     rows = []
-    for text, found in zip(texts, spans):
-        raw = memoryview(text.as_buffer())
-        runs = _merged(found.as_py())
-        edges = [0, *(e for run in runs for e in run), len(raw)]
-        kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
-        rows.append((kept, len(raw), len(raw) - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
-    types = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.string())
-    names = ("kept", "n_bytes", "n_removed", "n_spans", "kept_sha256")
-    return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
+    for size, kept, runs in map(_cut, texts, spans):
+        rows.append((size, size - len(kept), runs, hashlib.sha256(kept).hexdigest()))
+    types = (pa.int64(), pa.int64(), pa.int64(), pa.string())
+    return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], _REPORT.names)
 
 
 @F.arrow_udf(T.StringType())
-def _readable(texts: pa.Array) -> pa.Array:
-    return pa.array([None if t is None else t.decode("utf-8", "ignore") for t in texts.to_pylist()], pa.string())
+def _cleaned(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    return pa.array([_cut(t, found)[1].decode("utf-8", "ignore") for t, found in zip(texts, spans)], pa.string())
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
-    """Every row of ``docs`` as struct ``row``, and as struct ``result`` its text without repeated passages.
-
-    ``result`` has the kept bytes, the counts of bytes, removed bytes and
-    removed runs, and the SHA-256 of the kept bytes.
-    """
+def _with_spans(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
     packed = packed_rows(docs, id_col, text_col)
     spans = repeated_spans(packed, text_col, length)
-    joined = packed.join(spans, same_row(packed, spans), "left").select("row", "spans")
-    return joined.select("row", _without(F.coalesce(F.col("row")[text_col], F.lit("")), "spans").alias("result"))
+    return packed.join(spans, same_row(packed, spans), "left").select(
+        "row", "spans", F.coalesce(packed["row"][text_col], F.lit("")).alias("text"))
+
+
+def report_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
+    """Every row of ``docs`` as struct ``row``, and in struct ``result`` what :func:`clean_documents` would remove.
+
+    ``result`` counts the bytes, the removed bytes and the removed runs, and has
+    the SHA-256 of the remaining bytes.
+    """
+    return _with_spans(docs, id_col, text_col, length).select("row", _report("text", "spans").alias("result"))
 
 
 def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
@@ -344,8 +350,8 @@ def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stay as they are, null texts included; a row whose whole text repeats is
     dropped.
     """
-    cleaned = remove_repeats(docs, id_col, text_col, length)
-    kept = F.when(F.col("result.n_removed") > 0, _readable("result.kept")).otherwise(F.col("row")[text_col])
-    return (cleaned.filter((F.col("result.n_removed") == 0) | (F.octet_length("result.kept") > 0))
-            .withColumn("kept", kept)
-            .select(*[F.col("kept").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]))
+    marked = _with_spans(docs, id_col, text_col, length)
+    cleaned = marked.select("row", "spans", _cleaned("text", "spans").alias("kept"))
+    text = F.when(F.col("spans").isNull(), F.col("row")[text_col]).otherwise(F.col("kept"))
+    return (cleaned.filter(F.col("spans").isNull() | (F.col("kept") != ""))
+            .select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]))

@@ -55,7 +55,7 @@ def fingerprints(texts: pa.Array, shingle: int, seed: int = 42) -> np.ndarray:
     """One unsigned 64-bit fingerprint per text."""
     data, offsets = flat_bytes(texts)
     out = np.zeros(len(texts), np.uint64)
-    for lo, hi in doc_blocks(offsets, 1 << 20):
+    for lo, hi in doc_blocks(offsets, 1 << 18):
         bounds = offsets[lo: hi + 1] - offsets[lo]
         block = data[offsets[lo]: offsets[hi]]
         starts, ends, doc = word_bounds(block, bounds)

@@ -19,10 +19,10 @@ from tokenizers import Tokenizer
 from millgain.llm.buffers import RollingHash
 
 #: Word parts whose ids a process remembers, at most; then the memory starts anew.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 
 #: Bytes encoded at once, up to the next space; so few bytes have fewer word parts than are remembered.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 
 _LETTER, _DIGIT, _MARK, _SPACE, _OTHER = range(5)
 _CLASS = np.full(256, _OTHER, np.uint8)

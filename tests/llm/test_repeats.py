@@ -46,7 +46,7 @@ def test_same_as_brute_force(spark, monkeypatch, crowded):
     monkeypatch.setattr(repeats, "CROWDED", crowded)
     texts = _texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = repeats.remove_repeats(docs, length=LENGTH).select("row.doc_id", "result.*").drop("kept").collect()
+    found = repeats.report_repeats(docs, length=LENGTH).select("row.doc_id", "result.*").collect()
     assert [tuple(r)[1:] for r in sorted(found)] == _expected(texts)
 
 
