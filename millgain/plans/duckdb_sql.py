@@ -388,3 +388,11 @@ SELECT c.shift_start, c.batch_ts,
   (SELECT count(*) FROM anchors a WHERE a.shift_start = c.shift_start) AS units_acted,
   (SELECT count(*) FROM gains g WHERE g.shift_start = c.shift_start) AS units_scored
 FROM closed c WHERE c.batch_ts IS NOT NULL""")
+
+UNIT_UPTAKE_BY_VARIABLE_SQL = """
+WITH advice AS (SELECT DISTINCT rec_id, n_molino, variable FROM issued),
+marked AS (SELECT a.*, EXISTS (SELECT 1 FROM advice_links l JOIN recom_implemented r ON r.id = l.log_id
+                               WHERE l.rec_id = a.rec_id AND r.entre_limites IS NOT TRUE) AS acted FROM advice a)
+SELECT u.unit_id, u.unit_label, m.variable, count(*) AS n_issued, count(*) FILTER (WHERE m.acted) AS n_acted,
+  count(*) FILTER (WHERE m.acted) / count(*) AS share
+FROM marked m JOIN units u ON u.unit_id = m.n_molino GROUP BY u.unit_id, u.unit_label, m.variable"""

@@ -3,8 +3,8 @@
 Every job takes ``(spark, tables_dir)`` plus keyword parameters. The folder
 holds one Parquet file or folder per table (``input_tags.parquet``,
 ``limits_tags.parquet``, ``units.parquet``, ``issued.parquet``,
-``recom_implemented.parquet`` and, for the stored-report jobs,
-``gain_history.parquet``). Defaults of the run parameters (``now``,
+``recom_implemented.parquet``, for the advice uptake ``advice_links.parquet``
+and, for the stored-report jobs, ``gain_history.parquet``). Defaults of the run parameters (``now``,
 ``cutoff``) reproduce the documented example run of the plant data; a
 scheduled deployment passes its own.
 
@@ -605,3 +605,23 @@ def batch_response_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("shift_start", "batch_ts",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                       for c in ("units_advised", "units_acted", "units_scored")]))
+
+
+def unit_uptake_by_variable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unit and advised setpoint variable, how much of the issued advice operators acted on.
+
+    A recommendation counts as acted on when a link leads from it to an
+    operator's log row that was not already within limits. Copies of a
+    recommendation, further links and further actions count once. Advice for
+    unknown units is left out; advice without a variable forms its own group.
+    ``share`` is the plain ratio, not rounded.
+    """
+    t = StoredPlant(spark, tables_dir)
+    advice = t.issued.select("rec_id", F.col("n_molino").alias("unit_id"), "variable").dropDuplicates(["rec_id"])
+    actions = t.recom_implemented.where(not_within_limits(F.col("entre_limites"))).select(F.col("id").alias("log_id"))
+    acted = t.advice_links.join(actions, "log_id", "left_semi").select("rec_id", F.lit(1).alias("acted")).distinct()
+    counts = (advice.join(acted, "rec_id", "left").groupBy("unit_id", "variable")
+              .agg(F.count(F.lit(1)).alias("n_issued"), F.count("acted").alias("n_acted")))
+    return (counts.join(t.units.select("unit_id", "unit_label"), "unit_id")
+            .select("unit_id", "unit_label", "variable", "n_issued", "n_acted",
+                    (F.col("n_acted") / F.col("n_issued")).alias("share")))

@@ -46,6 +46,11 @@ RECOM_IMPLEMENTED = T.StructType([
     T.StructField("entre_limites", T.BooleanType()),
 ])
 
+ADVICE_LINKS = T.StructType([
+    T.StructField("log_id", T.LongType()),
+    T.StructField("rec_id", T.LongType()),
+])
+
 REPORT_CELLS: list[str] = [f"caso{r}{label}" for label in REPORT_LABELS for r in REGIMES]
 
 REPORT = T.StructType(
@@ -60,5 +65,6 @@ TABLES: dict[str, T.StructType] = {
     "units": UNITS,
     "issued": ISSUED,
     "recom_implemented": RECOM_IMPLEMENTED,
+    "advice_links": ADVICE_LINKS,
     "gain_history": REPORT,
 }

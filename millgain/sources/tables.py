@@ -91,3 +91,7 @@ class StoredPlant:
     @cached_property
     def recom_implemented(self) -> DataFrame:
         return read_table(self._spark, self._dir, "recom_implemented")
+
+    @cached_property
+    def advice_links(self) -> DataFrame:
+        return read_table(self._spark, self._dir, "advice_links")

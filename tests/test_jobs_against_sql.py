@@ -20,7 +20,7 @@ JOBS = {
         "daily_unit_gain", "unit_gain_totals", "gain_by_action_hour", "gain_pivot", "placeholder_union",
         "shift_gain_report", "custom_block_report", "report_since_cutoff", "top_shifts_by_gain",
         "report_unpivot", "duplicate_stored_shifts", "stored_vs_recomputed", "replace_from_cutoff",
-        "regime_transitions", "batch_response_coverage")},
+        "regime_transitions", "batch_response_coverage", "unit_uptake_by_variable")},
     "sensor_readings_load": refresh.sensor_readings_load,
     "append_sink": refresh.append_sink,
     "incremental_refresh": refresh.incremental_refresh,
@@ -35,7 +35,7 @@ ODD = ["complete_readings", "high_limit_alignment", "low_limit_alignment", "thro
        "unknown_unit_actions", "orphan_implementations", "batch_implementation_summary", "action_latency",
        "lookahead_range_join", "baseline_buckets", "response_blocks", "scored_actions", "unscored_actions",
        "shift_gain_report", "custom_block_report", "report_since_cutoff", "duplicate_stored_shifts",
-       "stored_vs_recomputed", "incremental_refresh", "scheduled_refresh_run"]
+       "stored_vs_recomputed", "incremental_refresh", "scheduled_refresh_run", "unit_uptake_by_variable"]
 
 
 def _check(spark, name, fn, sql, tables):
