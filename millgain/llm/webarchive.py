@@ -171,7 +171,12 @@ def write(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str =
 
 
 def read(spark: SparkSession, packages: DataFrame) -> DataFrame:
-    """Every record of the packages, with ids as strings; the payload of a revisit is null."""
+    """Every record of the packages, with ids as strings; the payload of a revisit is null.
+
+    ``packages`` is the stored result of :func:`write`. It is counted first, to
+    read each package in a task of its own: the list is so small that Spark would
+    otherwise put all of it into one task.
+    """
     names = ("page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload")
     types = (pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary())
 
@@ -186,6 +191,6 @@ def read(spark: SparkSession, packages: DataFrame) -> DataFrame:
                              for _, start, length in places[first: first + 500]]
                     yield pa.RecordBatch.from_arrays([pa.array([f[n] for f in found], t) for n, t in zip(names, types)], names)
 
-    return packages.select("package").repartition("package").mapInArrow(
+    return packages.select("package").repartition(max(1, packages.count())).mapInArrow(
         run, "page_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string, "
              "payload binary")
