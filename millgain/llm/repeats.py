@@ -289,7 +289,7 @@ def repeated_spans(packed: DataFrame, text_col: str, length: int) -> DataFrame:
         "row_key", "id", F.col("at").alias("low"), (F.col("at") + length).alias("high"))
 
     return (whole.unionByName(indexed).unionByName(crowded)
-            .groupBy("row_key", "id").agg(F.collect_list(F.struct("low", "high")).alias("spans")))
+            .groupBy("row_key", "id").agg(F.collect_set(F.struct("low", "high")).alias("spans")))
 
 
 def _merged(spans: list[dict] | None) -> list[list[int]]:

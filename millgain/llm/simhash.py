@@ -11,7 +11,9 @@ within its share of the budget: no difference in the first segment, and at
 most ``chain length * distance / segments`` in each longer chain. Fingerprints
 are therefore bucketed by the bits of a starting segment and, in larger
 corpora, by more bits that the chain rule leaves unchanged. Within a bucket
-only pairs that keep to the chain rule reach the full comparison.
+only pairs that keep to the chain rule reach the full comparison. A crowded
+bucket is cut into parts, and every two parts meet in a task of their own, so
+no task holds more than a fixed number of fingerprints and no link is lost.
 
 Texts are lower-cased in A-Z, words are runs without ASCII white space, and a
 text with fewer words than a shingle is one shingle. Null texts and texts
@@ -38,6 +40,8 @@ from millgain.sources.store import materialize
 BITS = 64
 #: Fingerprints that a bucket of unrelated documents holds on average, at most.
 BUCKET = 32
+#: Fingerprints in a part of a crowded bucket, on average; a bucket of over twice as many is cut into parts.
+PART = 1 << 14
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,13 +180,13 @@ def _search_buckets(chains: list[list[tuple[int, int]]]):
         held: list[np.ndarray] = []
         current, links = None, []
         for batch in batches:
-            table, bucket, value = (batch.column(c).to_numpy() for c in ("table", "bucket", "fp"))
-            start = batch.column("start").to_numpy()
-            cuts = np.flatnonzero((np.diff(table) != 0) | (np.diff(bucket) != 0)) + 1
+            table, bucket, cell, start, value = (
+                batch.column(c).to_numpy() for c in ("table", "bucket", "cell", "start", "fp"))
+            cuts = np.flatnonzero((np.diff(table) != 0) | (np.diff(bucket) != 0) | (np.diff(cell) != 0)) + 1
             for lo, hi in zip([0, *cuts.tolist()], [*cuts.tolist(), len(table)]):
                 if lo == hi:
                     continue
-                name = (table[lo], bucket[lo])
+                name = (table[lo], bucket[lo], cell[lo])
                 if name != current and held:
                     links += found(first, held)
                     held = []
@@ -198,6 +202,22 @@ def _search_buckets(chains: list[list[tuple[int, int]]]):
     return run
 
 
+def with_cells(buckets: DataFrame) -> DataFrame:
+    """``buckets`` (table, bucket, fp, ...) with the ``cell`` of its bucket in which a fingerprint is compared.
+
+    Most buckets are one cell. In a crowded one, each two parts share a cell,
+    and a fingerprint is repeated once for every other part.
+    """
+    crowded = materialize(
+        buckets.groupBy("table", "bucket").count().filter(F.col("count") > 2 * PART)
+        .select("table", "bucket", F.ceil(F.col("count") / PART).alias("parts")), "fingerprints-crowded")
+    part = F.pmod(F.xxhash64("fp"), "parts")
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: other != part)
+    cells = F.transform(others, lambda other: F.least(part, other) * F.col("parts") + F.greatest(part, other))
+    return buckets.join(crowded, ["table", "bucket"], "left").select(
+        *buckets.columns, F.explode(F.coalesce(cells, F.array(F.lit(0).cast("long")))).alias("cell"))
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Connected components of links (a, b), as (node, root) with the smallest node as root.
 
@@ -253,7 +273,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.struct(F.lit(t).alias("table"), F.lit(start).alias("start"),
                  F.col("fp").bitwiseAND(F.lit(_signed(mask))).alias("bucket"))
         for t, (start, mask) in enumerate(masks)])).alias("at")).select("fp", "at.*")
-    links = (buckets.repartition("table", "bucket").sortWithinPartitions("table", "bucket")
+    links = (with_cells(buckets).repartition("table", "bucket", "cell").sortWithinPartitions("table", "bucket", "cell")
              .mapInArrow(_search_buckets([ring.chain(i) for i in range(ring.segments)]), "a long, b long"))
 
     groups = connected(links)

@@ -31,10 +31,11 @@ def _texts():
     return texts
 
 
-@pytest.mark.parametrize("bucket", [32, 1e-6])
-def test_same_groups_as_all_pairs(spark, monkeypatch, bucket):
-    """The finer buckets of large corpora give the same groups."""
+@pytest.mark.parametrize("bucket, part", [(32, 1 << 14), (1e-6, 1 << 14), (32, 2)])
+def test_same_groups_as_all_pairs(spark, monkeypatch, bucket, part):
+    """The finer buckets of large corpora and the parts of crowded buckets give the same groups."""
     monkeypatch.setattr(simhash, "BUCKET", bucket)
+    monkeypatch.setattr(simhash, "PART", part)
     texts = _texts()
     prints = [_fingerprint(t) for t in texts]
     group = list(range(len(texts)))
@@ -58,6 +59,18 @@ def test_chain_rule_misses_no_close_pair():
                        for start, mask in masks)
 
 
+def test_every_two_values_of_a_crowded_bucket_share_a_small_cell(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "PART", 10)
+    rows = [(0, 7, fp) for fp in range(100)] + [(0, 8, fp) for fp in range(20)]
+    cells = {}
+    for r in simhash.with_cells(spark.createDataFrame(rows, "table int, bucket long, fp long")).collect():
+        cells.setdefault((r["bucket"], r["cell"]), set()).add(r["fp"])
+    met = {(a, b) for (bucket, _), fps in cells.items() if bucket == 7 for a in fps for b in fps}
+    assert len(met) == 100 * 100
+    assert max(len(fps) for fps in cells.values()) < 50
+    assert cells[8, 0] == set(range(20))
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(3, "a b c d e", 1), (2, "A b c d e", 2), (2, "A b c d e", 2), (5, "other words stay here now", 3), (None, None, 4)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, fp int")
