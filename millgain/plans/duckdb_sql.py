@@ -67,36 +67,41 @@ valid AS (
     AND h.value IS NOT NULL AND NOT isnan(h.value))"""
 
 
-def scoring_ctes(block_minutes: int = 60, since: str | None = None) -> str:
-    """CTEs up to ``gains`` (shift_start, unit_id, unit_label, regime, gain, n_blocks)."""
+def window_ctes(block_minutes: int = 60, x: str = "") -> str:
+    """CTEs from ``anchors`` and ``valid`` to ``gains``; ``x`` ends the name of each but ``anchors``."""
     b = int(block_minutes)
-    return schedule_ctes(since) + "," + VALID_CTE + f""",
-lb AS (SELECT a.shift_start, a.unit_id, v.timestamp, v.value, v.hl
-       FROM anchors a JOIN valid v ON v.tag = a.tag
+    return f"""
+lb{x} AS (SELECT a.shift_start, a.unit_id, v.timestamp, v.value, v.hl
+       FROM anchors a JOIN valid{x} v ON v.tag = a.tag
         AND v.timestamp BETWEEN a.batch_ts - INTERVAL 60 MINUTE AND a.batch_ts),
-la AS (SELECT a.shift_start, a.unit_id, v.timestamp, v.value, v.hl
-       FROM anchors a JOIN valid v ON v.tag = a.tag
+la{x} AS (SELECT a.shift_start, a.unit_id, v.timestamp, v.value, v.hl
+       FROM anchors a JOIN valid{x} v ON v.tag = a.tag
         AND v.timestamp BETWEEN a.action_ts AND a.action_ts + INTERVAL 60 MINUTE),
-buckets AS (SELECT shift_start, unit_id,
+buckets{x} AS (SELECT shift_start, unit_id,
                    date_trunc('hour', timestamp) + to_minutes(CAST(minute(timestamp) // 15 * 15 AS BIGINT)) AS bucket_start,
                    avg(value) AS value_mean, avg(hl) AS hl_mean, count(*) AS n_rows
-            FROM lb GROUP BY ALL),
-base AS (SELECT shift_start, unit_id, avg(value_mean) AS baseline, avg(hl_mean) AS baseline_limit,
-                count(*) AS n_buckets FROM buckets GROUP BY ALL),
-regimes AS (SELECT *, CASE WHEN baseline >= 0.9 * baseline_limit THEN 1 ELSE 2 END AS regime FROM base),
-la_o AS (SELECT *, date_trunc('day', min(timestamp) OVER (PARTITION BY shift_start, unit_id)) AS o FROM la),
-blocks AS (SELECT shift_start, unit_id,
+            FROM lb{x} GROUP BY ALL),
+base{x} AS (SELECT shift_start, unit_id, avg(value_mean) AS baseline, avg(hl_mean) AS baseline_limit,
+                count(*) AS n_buckets FROM buckets{x} GROUP BY ALL),
+regimes{x} AS (SELECT *, CASE WHEN baseline >= 0.9 * baseline_limit THEN 1 ELSE 2 END AS regime FROM base{x}),
+la_o{x} AS (SELECT *, date_trunc('day', min(timestamp) OVER (PARTITION BY shift_start, unit_id)) AS o FROM la{x}),
+blocks{x} AS (SELECT shift_start, unit_id,
                   o + to_minutes(CAST((epoch_us(timestamp) - epoch_us(o)) // {60_000_000 * b} * {b} AS BIGINT)) AS bloque,
                   avg(value) AS promedio_tph, avg(hl) AS promedio_hl
-           FROM la_o GROUP BY ALL),
-paired AS (SELECT k.shift_start, k.unit_id, k.bloque, k.promedio_tph, r.baseline, r.baseline_limit, r.regime
-           FROM blocks k JOIN regimes r ON k.shift_start = r.shift_start AND k.unit_id = r.unit_id),
-gains AS (SELECT p.shift_start, p.unit_id, a.unit_label, p.regime,
+           FROM la_o{x} GROUP BY ALL),
+paired{x} AS (SELECT k.shift_start, k.unit_id, k.bloque, k.promedio_tph, r.baseline, r.baseline_limit, r.regime
+           FROM blocks{x} k JOIN regimes{x} r ON k.shift_start = r.shift_start AND k.unit_id = r.unit_id),
+gains{x} AS (SELECT p.shift_start, p.unit_id, a.unit_label, p.regime,
                  sum((p.promedio_tph - p.baseline) * {b} / 60.0) AS gain, count(*) AS n_blocks
-          FROM paired p JOIN anchors a ON p.shift_start = a.shift_start AND p.unit_id = a.unit_id
+          FROM paired{x} p JOIN anchors a ON p.shift_start = a.shift_start AND p.unit_id = a.unit_id
           GROUP BY ALL)"""
 
 
+def scoring_ctes(block_minutes: int = 60, since: str | None = None) -> str:
+    """CTEs up to ``gains`` (shift_start, unit_id, unit_label, regime, gain, n_blocks)."""
+    return schedule_ctes(since) + "," + VALID_CTE + "," + window_ctes(block_minutes)
+
+
 def report_select(source: str = "closed") -> str:
     cells = ",\n  ".join(
         f"CASE WHEN s.batch_ts IS NULL THEN NULL ELSE "
@@ -396,3 +401,52 @@ marked AS (SELECT a.*, EXISTS (SELECT 1 FROM advice_links l JOIN recom_implement
 SELECT u.unit_id, u.unit_label, m.variable, count(*) AS n_issued, count(*) FILTER (WHERE m.acted) AS n_acted,
   count(*) FILTER (WHERE m.acted) / count(*) AS share
 FROM marked m JOIN units u ON u.unit_id = m.n_molino GROUP BY u.unit_id, u.unit_label, m.variable"""
+
+RECOMMENDATION_OUTCOMES_SQL = """
+WITH anchors AS (
+  SELECT r.created_at AS shift_start, u.unit_id, r.created_at AS batch_ts, min(r.updated_at) AS action_ts, u.tag, u.unit_label
+  FROM recom_implemented r JOIN units u ON r.n_molino = u.unit_id
+  WHERE r.entre_limites IS NOT TRUE AND r.updated_at IS NOT NULL AND r.created_at IS NOT NULL GROUP BY ALL),""" \
+    + VALID_CTE + "," + window_ctes() + """,
+actions AS (SELECT DISTINCT l.rec_id, r.id, r.updated_at, r.val_actual
+            FROM advice_links l JOIN recom_implemented r ON r.id = l.log_id WHERE r.entre_limites IS NOT TRUE),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY rec_id ORDER BY updated_at NULLS LAST, id) AS k,
+                  count(*) OVER (PARTITION BY rec_id) AS n FROM actions)
+SELECT i.rec_id, i.created_at, i.n_molino, i.variable, i.val_recommended, coalesce(a.n, 0) AS n_actions,
+  a.updated_at AS action_ts, CASE WHEN a.updated_at IS NOT NULL THEN a.val_actual END AS applied_value,
+  CASE WHEN a.n > 0 THEN g.regime END AS regime, CASE WHEN a.n > 0 THEN g.gain END AS gain
+FROM (SELECT DISTINCT rec_id, created_at, n_molino, variable, val_recommended FROM issued) i
+LEFT JOIN ranked a ON a.rec_id = i.rec_id AND a.k = 1
+LEFT JOIN gains g ON g.shift_start = i.created_at AND g.unit_id = i.n_molino"""
+
+GAIN_BY_ACTION_MIX_SQL = "WITH outcomes AS (" + RECOMMENDATION_OUTCOMES_SQL + """),
+cases AS (SELECT created_at, n_molino, any_value(regime) AS regime, any_value(gain) AS gain,
+                 coalesce(list_sort(list(DISTINCT variable) FILTER (WHERE variable IS NOT NULL)), []) AS mix
+          FROM outcomes WHERE gain IS NOT NULL GROUP BY created_at, n_molino)
+SELECT regime, mix, count(*) AS n_cases, median(gain) AS median_gain,
+  count(*) FILTER (WHERE gain > 1e-6) / count(*) AS share_positive
+FROM cases GROUP BY regime, mix"""
+
+UNIT_STOPPAGES_SQL = "WITH " + scoring_ctes() + f""",
+instants AS (SELECT u.unit_id, t.timestamp AS ts, bool_or({GATE}) AS running
+             FROM input_tags t JOIN limits_tags l ON l.tag = t.tag JOIN units u ON u.tag = t.tag
+             WHERE t.timestamp IS NOT NULL AND l.related_equipment <= 13 AND NOT isnan(t.value) AND t.value >= 0
+             GROUP BY u.unit_id, t.timestamp),
+counted AS (SELECT *, count(*) FILTER (WHERE running) OVER (PARTITION BY unit_id ORDER BY ts) AS k FROM instants),
+stops AS (SELECT unit_id, k, min(ts) AS start_ts, max(ts) AS last_ts, count(*) AS n_instants
+          FROM counted WHERE NOT running GROUP BY unit_id, k),
+hits AS (SELECT c.unit_id, c.k, count(DISTINCT a.shift_start) AS n
+         FROM gains g JOIN anchors a USING (shift_start, unit_id)
+         JOIN counted c ON c.unit_id = a.unit_id AND c.ts BETWEEN a.action_ts AND a.action_ts + INTERVAL 60 MINUTE
+         WHERE NOT c.running GROUP BY c.unit_id, c.k)
+SELECT s.unit_id, s.start_ts, s.last_ts, r.ts AS restart_ts, (epoch_us(r.ts) - epoch_us(s.start_ts)) / 6e7 AS minutes,
+  s.n_instants, coalesce(h.n, 0) AS n_responses
+FROM stops s LEFT JOIN counted r ON r.unit_id = s.unit_id AND r.running AND r.k = s.k + 1
+LEFT JOIN hits h ON h.unit_id = s.unit_id AND h.k = s.k"""
+
+FAULT_DISTORTED_GAINS_SQL = ("WITH " + scoring_ctes() + ", valid_clean AS (SELECT * FROM valid WHERE value <= 2 * hl),"
+                             + window_ctes(x="_clean") + """,
+faults AS (SELECT shift_start, unit_id, count(*) AS n_suspect
+           FROM (SELECT * FROM lb UNION ALL SELECT * FROM la) WHERE value > 2 * hl GROUP BY shift_start, unit_id)
+SELECT g.shift_start, g.unit_id, f.n_suspect, g.regime, g.gain, c.regime AS clean_regime, c.gain AS clean_gain
+FROM gains g JOIN faults f USING (shift_start, unit_id) LEFT JOIN gains_clean c USING (shift_start, unit_id)""")

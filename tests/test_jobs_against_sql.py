@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff_rows, duck_rows, spark_rows
-from millgain.plans import duckdb_sql, jobs, refresh
+from millgain.plans import duckdb_sql, effects, jobs, refresh
 from millgain.streaming import ingest, report_stream
 
 JOBS = {
@@ -21,6 +21,8 @@ JOBS = {
         "shift_gain_report", "custom_block_report", "report_since_cutoff", "top_shifts_by_gain",
         "report_unpivot", "duplicate_stored_shifts", "stored_vs_recomputed", "replace_from_cutoff",
         "regime_transitions", "batch_response_coverage", "unit_uptake_by_variable")},
+    **{name: getattr(effects, name) for name in (
+        "recommendation_outcomes", "gain_by_action_mix", "unit_stoppages", "fault_distorted_gains")},
     "sensor_readings_load": refresh.sensor_readings_load,
     "append_sink": refresh.append_sink,
     "incremental_refresh": refresh.incremental_refresh,
@@ -35,7 +37,8 @@ ODD = ["complete_readings", "high_limit_alignment", "low_limit_alignment", "thro
        "unknown_unit_actions", "orphan_implementations", "batch_implementation_summary", "action_latency",
        "lookahead_range_join", "baseline_buckets", "response_blocks", "scored_actions", "unscored_actions",
        "shift_gain_report", "custom_block_report", "report_since_cutoff", "duplicate_stored_shifts",
-       "stored_vs_recomputed", "incremental_refresh", "scheduled_refresh_run", "unit_uptake_by_variable"]
+       "stored_vs_recomputed", "incremental_refresh", "scheduled_refresh_run", "unit_uptake_by_variable",
+       "recommendation_outcomes", "gain_by_action_mix", "unit_stoppages", "fault_distorted_gains"]
 
 
 def _check(spark, name, fn, sql, tables):
