@@ -1,16 +1,18 @@
 """Main text of web pages, with wrappers induced from pages of the same host.
 
-Every page is parsed to a tree. For each host, the trees are aligned by simple
-tree matching and folded into one template, whose nodes count how often each of
-their texts occurs. A text that a node shows on most pages of the host is
-template; what varies is content. Templates are folded within each task first
-and then merged in two steps, so a host with very many pages needs no single
-task for its pages.
-
-Elements that never hold an article's text are left out as well: menus, page
+Every page is parsed to a tree. The trees of a host are matched from the top
+down: two elements are in the same place if their tags and class words agree
+and their parents are in the same place. Neighbours with the same signature,
+such as paragraphs, share a place. For each place the pages that show a text
+there are counted, over the whole host and over its pages of one layout (the
+same upper tree). A text that most of the pages with the place show is
+template; what varies is content. The counts are exact, whatever the number of
+pages, places and layouts and however the pages are spread over tasks.
+
+Elements that seldom hold an article's text are left out as well: menus, page
 headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-comments, by element, role or class name. If the page marks its article or main
-part, only that is read.
+comments, by element, role or class name. If the page
+marks its article or main part, only that is read.
 
 Character references are decoded, white space within a block becomes one space,
 and blocks are joined by an empty line. Null and empty pages have an empty text.
@@ -19,16 +21,15 @@ Hosts with few pages have no template. An empty table gives an empty result.
 
 from __future__ import annotations
 
-import json
 import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,12 +39,14 @@ from millgain.sources.store import materialize
 
 #: Pages that a host needs for a template, and the share of them that must show a text in the same place.
 LEAST_PAGES, CONSTANT = 8, 0.8
-#: Texts counted per template node; a more frequent one than 1 in so many is never missed.
-COUNTED = 32
-#: Nodes of a template and depth of a tree; what lies deeper is read as part of its ancestor.
-MOST_NODES, MOST_DEPTH = 400, 100
-#: Hosts whose templates a task keeps before it passes them on.
-MOST_HOSTS = 2000
+#: Depth of a tree; what lies deeper is read as part of its ancestor.
+MOST_DEPTH = 100
+#: Levels of the tree that tell a host's layouts apart.
+UPPER = 2
+#: Place that stands for a page's main text as a whole.
+MAIN = 0
+#: Rows that a task gathers before it passes them on.
+MOST_ROWS = 100_000
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|title|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)
                   |<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I | re.X)
@@ -56,7 +59,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 #: Elements that close an open one of the given kinds when they start.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
-NOT_CONTENT = frozenset("aside button dialog footer form head menu nav object select".split())
+NOT_CONTENT = frozenset("aside button dialog footer head menu nav object select".split())
 NOT_CONTENT_NAMES = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo "
@@ -64,24 +67,39 @@ NOT_CONTENT_NAMES = frozenset(
 
 
 class Node:
-    """An element: tag, words of its class, id and role, and child elements and texts in order."""
+    """An element: tag, words of its class, id and role, and child elements and texts in order.
 
-    __slots__ = ("tag", "names", "parts", "constant", "_digest")
+    ``place`` is a hash of the signatures from the root down, ``text`` one of all text below (0 if there is none).
+    """
+
+    __slots__ = ("tag", "names", "parts", "depth", "place", "text", "constant", "varying", "has_main")
+
+    def __init__(self, tag: str, names: tuple[str, ...] = (), parent: Node | None = None):
+        self.tag, self.names, self.parts, self.text = tag, names, [], 0
+        self.depth = parent.depth + 1 if parent else 0
+        self.place = _place(parent.place if parent else 1, tag, names)
+        self.constant, self.varying, self.has_main = False, 0, False
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) >> 1
 
-    def __init__(self, tag: str, names: tuple[str, ...] = ()):
-        self.tag, self.names, self.parts, self.constant, self._digest = tag, names, [], False, ""
 
-    def digest(self) -> str:
-        """Hash of all text below, with its place among the elements."""
-        if not self._digest:
-            self._digest = xxhash.xxh3_64_hexdigest("<".join([p if isinstance(p, str) else p.digest() for p in self.parts]))
-        return self._digest
+@lru_cache(maxsize=100_000)
+def _place(parent: int, tag: str, names: tuple[str, ...]) -> int:
+    return _hash(".".join((str(parent), tag, *names)))
 
 
-def parse(html: str) -> Node:
-    """The page as a tree; unclosed and misplaced tags are taken as browsers do, in the main."""
+def parse(html: str) -> list[Node]:
+    """The page's elements, parents first; unclosed and misplaced tags are taken as browsers do, in the main."""
     root = Node("html")
-    path, at = [root], 0
+    nodes, path, at = [root], [root], 0
+    opened: Counter = Counter()
+
+    def close(i: int) -> None:
+        opened.subtract([node.tag for node in path[i:]])
+        del path[i:]
+
     for found in _TAG.finditer(html):
         if found.start() > at:
             path[-1].parts.append(html[at: found.start()])
@@ -90,160 +108,77 @@ def parse(html: str) -> Node:
         if not tag or tag in ("html", "body"):
             continue
         if found[2]:
-            for i in range(len(path) - 1, 0, -1):
-                if path[i].tag == tag:
-                    del path[i:]
-                    break
+            if opened[tag] > 0:
+                close(next(i for i in range(len(path) - 1, 0, -1) if path[i].tag == tag))
             continue
         if tag not in INLINE:
             # A block ends an open paragraph, with any inline elements still open in it.
             kinds = CLOSES.get(tag, {"p"})
-            i = len(path) - 1
+            i = len(path) - 1 if any(opened[kind] > 0 for kind in kinds) else 0
             while i > 0 and (path[i].tag in INLINE or path[i].tag in kinds):
                 if path[i].tag in kinds:
-                    del path[i:]
+                    close(i)
                 i -= 1
         attributes = found[4]
         names = tuple(sorted({w for m in _NAMES.finditer(attributes) for w in _WORDS.findall(
             (m[2] or m[3] or m[4] or "").lower())})) if len(attributes) > 5 and tag != "a" else ()
-        node = Node(tag, names)
+        node = Node(tag, names, path[-1])
+        nodes.append(node)
         path[-1].parts.append(node)
         if tag not in VOID and not attributes.endswith("/") and len(path) < MOST_DEPTH:
             path.append(node)
+            opened[tag] += 1
     if at < len(html):
         path[-1].parts.append(html[at:])
-    return root
+    for node in reversed(nodes):
+        texts = [p if isinstance(p, str) else str(p.text) for p in node.parts if (p.strip() if isinstance(p, str) else p.text)]
+        node.text = _hash("<".join(texts)) if texts else 0
+    return nodes
 
 
-class Shape:
-    """A template node: its signature, the pages that have it, how often it shows each text, and its children.
+def layout(nodes: list[Node]) -> int:
+    """Hash of the places in the upper tree."""
+    return _hash(" ".join(map(str, sorted({n.place for n in nodes if n.depth <= UPPER and n.tag not in INLINE}))))
 
-    Neighbouring elements with one signature, such as paragraphs, are one node.
-    ``nodes`` are the page's own elements, when the shape is of a single page.
-    """
 
-    __slots__ = ("sign", "pages", "texts", "kids", "nodes")
-
-    def __init__(self, sign: str, pages: int, texts: Counter, kids: list, nodes: list | None = None):
-        self.sign, self.pages, self.texts, self.kids, self.nodes = sign, pages, texts, kids, nodes
-
-    @classmethod
-    def of(cls, nodes: list[Node]) -> Shape:
-        groups: list[tuple[str, list[Node]]] = []
-        for node in nodes:
-            for part in node.parts:
-                if not isinstance(part, str) and part.tag not in INLINE and not skipped(part):
-                    sign = ".".join((part.tag, *part.names))
-                    if groups and groups[-1][0] == sign:
-                        groups[-1][1].append(part)
-                    else:
-                        groups.append((sign, [part]))
-        merged: dict[str, list[Node]] = {}
-        for sign, some in groups:  # the same signature again, after another: still one node
-            merged.setdefault(sign, []).extend(some)
-        return cls(".".join((nodes[0].tag, *nodes[0].names)), 1, Counter({n.digest(): 1 for n in nodes}),
-                   [cls.of(some) for some in merged.values()], nodes)
-
-    def size(self) -> int:
-        return 1 + sum(kid.size() for kid in self.kids)
-
-    def packed(self) -> list:
-        return [self.sign, self.pages, dict(self.texts), [kid.packed() for kid in self.kids]]
-
-    @classmethod
-    def unpacked(cls, data: list) -> Shape:
-        return cls(data[0], data[1], Counter(data[2]), [cls.unpacked(kid) for kid in data[3]])
-
-
-def matched(a: Shape, b: Shape) -> int:
-    """Simple tree matching: the most nodes that two trees can share in the same order and nesting."""
-    if a.sign != b.sign:
-        return 0
-    row = [0] * (len(b.kids) + 1)
-    for one in a.kids:
-        before, row = row, [0]
-        for j, other in enumerate(b.kids):
-            row.append(max(row[j], before[j + 1], before[j] + matched(one, other)))
-    return 1 + row[-1]
-
-
-def aligned(a: Shape, b: Shape) -> list[tuple[Shape | None, Shape | None]]:
-    """Children of two nodes in common order, matched ones as pairs."""
-    if [k.sign for k in a.kids] == [k.sign for k in b.kids]:
-        return list(zip(a.kids, b.kids))
-    scores = [[matched(x, y) for y in b.kids] for x in a.kids]
-    best = [[0] * (len(b.kids) + 1) for _ in range(len(a.kids) + 1)]
-    for i in range(len(a.kids) - 1, -1, -1):
-        for j in range(len(b.kids) - 1, -1, -1):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + scores[i][j])
-    out, i, j = [], 0, 0
-    while i < len(a.kids) or j < len(b.kids):
-        if i < len(a.kids) and j < len(b.kids) and scores[i][j] and best[i][j] == best[i + 1][j + 1] + scores[i][j]:
-            out.append((a.kids[i], b.kids[j]))
-            i, j = i + 1, j + 1
-        elif i < len(a.kids) and (j == len(b.kids) or best[i][j] == best[i + 1][j]):
-            out.append((a.kids[i], None))
-            i += 1
-        else:
-            out.append((None, b.kids[j]))
-            j += 1
-    return out
-
-
-def fold(template: Shape, other: Shape, room: int) -> None:
-    """Add another tree of the same host to a template that may grow by ``room`` nodes."""
-    template.pages += other.pages
-    template.texts.update(other.texts)
-    if len(template.texts) > COUNTED:
-        # Misra-Gries: take the largest surplus count from all, which a frequent text survives.
-        surplus = sorted(template.texts.values(), reverse=True)[COUNTED]
-        template.texts = Counter({t: n - surplus for t, n in template.texts.items() if n > surplus})
-    kids = []
-    for mine, new in aligned(template, other):
-        if mine is None:
-            size = new.size()
-            if size <= room:
-                room -= size
-                kids.append(Shape.unpacked(new.packed()))
-        else:
-            if new is not None:
-                fold(mine, new, room)
-            kids.append(mine)
-    template.kids = kids
-
-
-def wrapper(template: Shape) -> list | None:
-    """Signature, constant texts and children of the nodes with constant texts below; None if there are none."""
-    constant = [t for t, n in template.texts.items() if n + template.pages / COUNTED >= CONSTANT * template.pages]
-    kids = [kid for kid in map(wrapper, template.kids) if kid]
-    return [template.sign, constant, kids] if template.pages >= LEAST_PAGES and (constant or kids) else None
-
-
-def mark(page: Shape, template: Shape) -> None:
-    """Mark the elements of a page whose text is constant in the template."""
-    for node in page.nodes:
-        node.constant = node.digest() in template.texts
-    for theirs, own in aligned(template, page):
-        if theirs is not None and own is not None:
-            mark(own, theirs)
-
-
-def skipped(node: Node, in_article: bool = False) -> bool:
-    return (node.tag in NOT_CONTENT or (node.tag == "header" and not in_article)
-            or (node.tag not in ("article", "main", "html") and not NOT_CONTENT_NAMES.isdisjoint(node.names)))
-
-
-def _articles(node: Node) -> Iterator[Node]:
-    for part in node.parts:
-        if not isinstance(part, str) and not skipped(part):
-            if part.tag in ("article", "main") or "main" in part.names and part.tag == "div":
-                if not {"comment", "comments"} & set(part.names):
-                    yield part
-            else:
-                yield from _articles(part)
+def _is_main(node: Node) -> bool:
+    return (node.tag in ("article", "main") or node.tag == "div" and "main" in node.names) and not (
+        {"comment", "comments"} & set(node.names))
+
+
+def weigh(nodes: list[Node], constant: set[int]) -> None:
+    """Mark the elements whose text is template, and sum up what varies below each element."""
+    for node in reversed(nodes):
+        node.constant = node.depth > 0 and node.tag not in INLINE and node.place ^ node.text in constant
+        node.varying, node.has_main = 0, _is_main(node)
+        for part in node.parts:
+            if isinstance(part, str):
+                node.varying += len(part.strip())
+            elif not part.constant and part.tag not in NOT_CONTENT:
+                node.varying += part.varying
+                node.has_main |= part.has_main
+
+
+def skipped(node: Node, page: Node, in_article: bool = False) -> bool:
+    if node.constant or node.tag in NOT_CONTENT or node.tag == "header" and not in_article:
+        return True
+    named = node.tag == "form" or (node.tag not in ("article", "main") and not NOT_CONTENT_NAMES.isdisjoint(node.names))
+    return named
+
+
+def main_parts(page: Node) -> list[Node]:
+    """The elements marked as article or main part, or the whole page if there are none."""
+    found, todo = [], [page]
+    while todo:
+        node = todo.pop()
+        if _is_main(node):
+            found.append(node)
+        elif node.tag not in ("article", "main"):
+            todo.extend(p for p in reversed(node.parts) if not isinstance(p, str) and not skipped(p, page))
+    return found or [page]
 
 
-def main_text(root: Node) -> str:
+def main_text(page: Node) -> str:
     """The blocks of the article, or of the whole page if it marks none."""
     blocks, line = [], []
 
@@ -253,78 +188,95 @@ def main_text(root: Node) -> str:
             blocks.append(text)
         line.clear()
 
-    def read(node: Node, in_article: bool) -> None:
-        for part in node.parts:
-            if isinstance(part, str):
+    for top in main_parts(page):
+        todo = [None, *reversed(top.parts)]
+        while todo:
+            part = todo.pop()
+            if part is None:
+                end_block()
+            elif isinstance(part, str):
                 line.append(part)
             elif part.tag == "br":
                 line.append(" ")
-            elif part.constant or skipped(part, in_article):
+            elif skipped(part, page, top is not page):
                 end_block() if part.tag not in INLINE else line.append(" ")
-            elif part.tag in INLINE:
-                read(part, in_article)
             else:
-                end_block()
-                read(part, in_article)
-                end_block()
-
-    marked = list(_articles(root))
-    for node in marked or [root]:
-        read(node, bool(marked))
-        end_block()
+                if part.tag not in INLINE:
+                    end_block()
+                    todo.append(None)
+                todo.extend(reversed(part.parts))
     return "\n\n".join(blocks)
 
 
-def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Templates of the hosts in a partition, from pages or from partial templates."""
-    held: dict[str, Shape] = {}
-    salt = TaskContext.get().partitionId() % 64
-
-    def batch_of() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({
-            "host": pa.array(list(held), pa.string()), "salt": pa.array([salt] * len(held), pa.int32()),
-            "template": pa.array([json.dumps(t.packed()) for t in held.values()], pa.string())})
-
+def _shown_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per page, each place once without a text and once with each text that it shows."""
     for batch in batches:
-        pages = "html" in batch.schema.names
-        for host, data in zip(batch.column("host").to_pylist(), batch.column("html" if pages else "template").to_pylist()):
-            shape = Shape.of([parse(data)]) if pages else Shape.unpacked(json.loads(data))
-            if host not in held:
-                held[host] = Shape.unpacked(shape.packed()) if pages else shape
-            else:
-                fold(held[host], shape, MOST_NODES - held[host].size())
-            if len(held) >= MOST_HOSTS:
-                yield batch_of()
-                held.clear()
-    if held:
-        yield batch_of()
-
-
-def _finish(templates: pa.Array) -> pa.Array:
-    found = [wrapper(Shape.unpacked(json.loads(t))) for t in templates.to_pylist()]
-    return pa.array([json.dumps(f) if f else None for f in found], pa.string())
-
-
-@lru_cache(maxsize=1000)
-def _template(text: str) -> Shape:
-    def build(data: list) -> Shape:
-        return Shape(data[0], 0, Counter(data[1]), [build(kid) for kid in data[2]])
-
-    return build(json.loads(text))
-
-
-def _extract(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
+        hosts = batch.column("host")
+        pages, layouts, places, texts = [], [], [], []
+
+        def rows() -> pa.RecordBatch:
+            sizes = [len(p) for p in places]
+            return pa.RecordBatch.from_pydict({
+                "host": hosts.take(pa.array(np.repeat(pages, sizes), pa.int64())),
+                "layout": pa.array(np.repeat(np.array(layouts, np.int64), sizes)),
+                "place": pa.array([p for some in places for p in some], pa.int64()),
+                "text": pa.array([t for some in texts for t in some], pa.int64())})
+
+        gathered = 0
+        for number, html in enumerate(batch.column("html").to_pylist()):
+            nodes = parse(html)
+            weigh(nodes, set())
+            blocks = [n for n in nodes if n.tag not in INLINE and n.tag not in VOID]
+            shown = {(n.place, n.place ^ n.text) for n in blocks if n.text} | {(n.place, None) for n in blocks}
+            shown |= {(MAIN, None), (MAIN, _hash(" ".join(str(n.text) for n in main_parts(nodes[0]))))}
+            pages.append(number)
+            layouts.append(layout(nodes))
+            places.append([place for place, _ in shown])
+            texts.append([text for _, text in shown])
+            gathered += len(shown)
+            if gathered >= MOST_ROWS:
+                yield rows()
+                gathered = 0
+                for held in (pages, layouts, places, texts):
+                    held.clear()
+        if pages:
+            yield rows()
+
+
+def _constant(counts: DataFrame, *group: str) -> DataFrame:
+    """The texts that most pages of a group show in a place."""
+    pages = counts.filter("text is null").select(*group, "place", F.col("n").alias("pages")).filter(F.col("pages") >= LEAST_PAGES)
+    found = (counts.filter("text is not null").filter(F.col("n") >= CONSTANT * LEAST_PAGES).join(pages, [*group, "place"])
+             .filter(F.col("n") >= CONSTANT * F.col("pages")).select(*group, "place", "text"))
+    return found
+
+
+def wrappers(pages: DataFrame) -> DataFrame:
+    """Per host and layout, the constant texts of its places."""
+    shown = pages.filter("host is not null and html != ''").select("host", "html").mapInArrow(
+        _shown_texts, "host string, layout long, place long, text long")
+    # Written, as it is read several times and the pages should be parsed once.
+    counts = materialize(shown.groupBy("host", "layout", "place", "text").agg(F.count("*").alias("n")), "page-places")
+    of_host = _constant(counts.groupBy("host", "place", "text").agg(F.sum("n").alias("n")), "host")
+    found = counts.join(of_host, ["host", "place", "text"]).select("host", "layout", "text").union(
+        _constant(counts, "host", "layout").select("host", "layout", "text"))
+    return found.groupBy("host", "layout").agg(F.collect_set("text").alias("constant"))
+
+
+def _layouts(pages: pa.Array) -> pa.Array:
+    return pa.array([layout(parse(html)) for html in pages.to_pylist()], pa.int64())
+
+
+def _extract(pages: pa.Array, constant: pa.Array) -> pa.Array:
     out = []
-    for html, found in zip(pages.to_pylist(), wrappers.to_pylist()):
-        root = parse(html)
-        text = main_text(root)
-        if found:
-            mark(Shape.of([root]), _template(found))
-            root.constant = False
-            varying = main_text(root)
-            # Where most of the text is constant, the host's pages are copies of one another rather than of a template.
-            text = varying if 2 * len(varying) >= len(text) else text
-        out.append(text)
+    for html, texts in zip(pages.to_pylist(), constant):
+        nodes = parse(html)
+        weigh(nodes, set())
+        text = main_text(nodes[0])
+        weigh(nodes, set(texts.as_py() or ()))
+        varying = main_text(nodes[0])
+        # Where most of the text is constant, the host's pages are copies of one another rather than of a template.
+        out.append(varying if 2 * len(varying) >= len(text) else text)
     return pa.array(out, pa.string())
 
 
@@ -333,14 +285,8 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     host, _ = host_and_path(pages[url_col])
     packed = pages.select(F.struct(*[pages[c] for c in pages.columns]).alias("row"), host.alias("host"),
                           F.coalesce(pages[html_col], F.lit("")).alias("html"))
-    schema = "host string, salt int, template string"
-    templates = packed.filter("html != ''").select("host", "html").mapInArrow(_fold_pages, schema)
-    for keys in (("host", "salt"), ("host",)):
-        templates = templates.repartition(*keys).sortWithinPartitions("host").mapInArrow(_fold_pages, schema)
-    finish, extract = F.arrow_udf(_finish, T.StringType()), F.arrow_udf(_extract, T.StringType())
-    # A task passes its templates on before it has seen more hosts than it may keep, so a host can come twice.
     # Written first, so that Spark knows their size and leaves the pages where they are while it is small.
-    wrappers = materialize(
-        templates.groupBy("host").agg(F.max_by("template", F.length("template")).alias("template"))
-        .select("host", finish("template").alias("wrapper")).filter("wrapper is not null"), "wrappers")
-    return packed.join(wrappers, "host", "left").select("row", extract("html", "wrapper").alias("text"))
+    found = materialize(wrappers(packed), "wrappers")
+    layouts, extract = F.arrow_udf(_layouts, T.LongType()), F.arrow_udf(_extract, T.StringType())
+    return (packed.withColumn("layout", layouts("html")).join(found, ["host", "layout"], "left")
+            .select("row", extract("html", "constant").alias("text")))

@@ -54,6 +54,23 @@ def test_copies_of_one_page_keep_their_text(spark):
         "Title 1\n\nOne & two three four\n\n1 five\n\nRead more on our site\n\na\n\nb"}
 
 
+def _texts(spark, pages, parts=4):
+    """Main texts of pages of one host, in order."""
+    rows = spark.createDataFrame([(i, "http://a.org/", html) for i, html in enumerate(pages)], "page_id int, url string, html string")
+    found = extraction.extract_text(rows.repartition(parts)).select("row.page_id", "text").collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_every_layout_of_a_host_has_a_template(spark):
+    """60 layouts of 10 places each; the result does not depend on how the pages are spread."""
+    words = [a + b for a in "abcdefgh" for b in "abcdefgh"][:60]
+    pages = [f"<div class=x{w}>" + "".join(f"<div class={w}{k}>menu {w} {k}</div>" for k in "abcdefghi")
+             + f"<p>text {w} {i}</p></div>" for i in range(10) for w in words]
+    expected = [f"text {w} {i}" for i in range(10) for w in words]
+    assert _texts(spark, pages, 1) == expected
+    assert _texts(spark, pages, 7) == expected
+
+
 def test_records_read_back(spark):
     rows = [(1, "h" * 2000), (2, "h" * 2000), (2, "h" * 2000), (None, "h" * 2000), (5, None), (6, "é" * 500), (7, "é" * 500),
             (8, "a"), (9, "a")]
