@@ -9,6 +9,9 @@ same upper tree). A text that most of the pages with the place show is
 template; what varies is content. The counts are exact, whatever the number of
 pages, places and layouts and however the pages are spread over tasks.
 
+Where most pages of a host or layout have the same main text, they are copies
+of one page rather than of a template, and their constant texts stay.
+
 Elements that seldom hold an article's text are left out as well: menus, page
 headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
 comments, by element, role or class name. If the page
@@ -244,11 +247,11 @@ def _shown_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _constant(counts: DataFrame, *group: str) -> DataFrame:
-    """The texts that most pages of a group show in a place."""
+    """The texts that most pages of a group show in a place; none for groups of copies."""
     pages = counts.filter("text is null").select(*group, "place", F.col("n").alias("pages")).filter(F.col("pages") >= LEAST_PAGES)
     found = (counts.filter("text is not null").filter(F.col("n") >= CONSTANT * LEAST_PAGES).join(pages, [*group, "place"])
              .filter(F.col("n") >= CONSTANT * F.col("pages")).select(*group, "place", "text"))
-    return found
+    return found.join(found.filter(F.col("place") == MAIN).select(*group), [*group], "left_anti")
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
@@ -271,12 +274,8 @@ def _extract(pages: pa.Array, constant: pa.Array) -> pa.Array:
     out = []
     for html, texts in zip(pages.to_pylist(), constant):
         nodes = parse(html)
-        weigh(nodes, set())
-        text = main_text(nodes[0])
         weigh(nodes, set(texts.as_py() or ()))
-        varying = main_text(nodes[0])
-        # Where most of the text is constant, the host's pages are copies of one another rather than of a template.
-        out.append(varying if 2 * len(varying) >= len(text) else text)
+        out.append(main_text(nodes[0]))
     return pa.array(out, pa.string())
 
 

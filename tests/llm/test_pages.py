@@ -61,6 +61,11 @@ def _texts(spark, pages, parts=4):
     return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
 
 
+def test_short_articles_between_long_constant_texts(spark):
+    pages = [f"<div class=x>{'same ' * 100}</div><div class=y><p>{str(i) * 30}</p></div>" for i in range(12)]
+    assert _texts(spark, pages) == [str(i) * 30 for i in range(12)]
+
+
 def test_every_layout_of_a_host_has_a_template(spark):
     """60 layouts of 10 places each; the result does not depend on how the pages are spread."""
     words = [a + b for a in "abcdefgh" for b in "abcdefgh"][:60]
