@@ -42,8 +42,6 @@ from millgain.sources.store import materialize
 
 #: Pages that a host needs for a template, and the share of them that must show a text in the same place.
 LEAST_PAGES, CONSTANT = 8, 0.8
-#: Depth of a tree; what lies deeper is read as part of its ancestor.
-MOST_DEPTH = 100
 #: Levels of the tree that tell a host's layouts apart.
 UPPER = 2
 #: Place that stands for a page's main text as a whole.
@@ -128,7 +126,7 @@ def parse(html: str) -> list[Node]:
         node = Node(tag, names, path[-1])
         nodes.append(node)
         path[-1].parts.append(node)
-        if tag not in VOID and not attributes.endswith("/") and len(path) < MOST_DEPTH:
+        if tag not in VOID and not attributes.endswith("/"):
             path.append(node)
             opened[tag] += 1
     if at < len(html):

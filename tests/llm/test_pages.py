@@ -66,6 +66,11 @@ def test_short_articles_between_long_constant_texts(spark):
     assert _texts(spark, pages) == [str(i) * 30 for i in range(12)]
 
 
+def test_deeply_nested_elements_keep_the_article_open(spark):
+    deep = "<div><article>" + "<div>" * 3000 + "<p>deep</p><nav>menu</nav>" + "</div>" * 3000 + "<p>after</p></article></div>"
+    assert _texts(spark, [deep]) == ["deep\n\nafter"]
+
+
 def test_every_layout_of_a_host_has_a_template(spark):
     """60 layouts of 10 places each; the result does not depend on how the pages are spread."""
     words = [a + b for a in "abcdefgh" for b in "abcdefgh"][:60]
