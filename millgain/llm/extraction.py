@@ -14,7 +14,8 @@ of one page rather than of a template, and their constant texts stay.
 
 Elements that seldom hold an article's text are left out as well: menus, page
 headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-comments, by element, role or class name. If the page
+comments, by element, role or class name. A form or a name does not count if
+the element holds an article or most of the page's varying text. If the page
 marks its article or main part, only that is read.
 
 Character references are decoded, white space within a block becomes one space,
@@ -164,7 +165,7 @@ def skipped(node: Node, page: Node, in_article: bool = False) -> bool:
     if node.constant or node.tag in NOT_CONTENT or node.tag == "header" and not in_article:
         return True
     named = node.tag == "form" or (node.tag not in ("article", "main") and not NOT_CONTENT_NAMES.isdisjoint(node.names))
-    return named
+    return named and not node.has_main and 2 * node.varying <= page.varying
 
 
 def main_parts(page: Node) -> list[Node]:

@@ -61,6 +61,14 @@ def _texts(spark, pages, parts=4):
     return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
 
 
+def test_names_and_forms_around_the_article(spark):
+    """A class word or form around the article, or around most of the text, does not hide it."""
+    pages = ["<div class='has-sidebar'><article>one</article></div>", "<form><div><main>two</main></div><p>x</p></form>",
+             "<div class='content no-sidebar'><p>three and more text</p><div class=sidebar>side</div></div>",
+             "<form><p>four and more text</p></form><div class=ad>buy</div>"]
+    assert _texts(spark, pages) == ["one", "two", "three and more text", "four and more text"]
+
+
 def test_short_articles_between_long_constant_texts(spark):
     pages = [f"<div class=x>{'same ' * 100}</div><div class=y><p>{str(i) * 30}</p></div>" for i in range(12)]
     assert _texts(spark, pages) == [str(i) * 30 for i in range(12)]
