@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgain.llm import (extraction, leakage, licenses, packing, quality, repeats, simhash, tokenstore, urlrules,
-                          webarchive)
+from millgain.llm import (extraction, filteraudit, leakage, licenses, manifest, packing, quality, repeats, simhash,
+                          tokenstore, urlrules, webarchive)
 from millgain.llm.tokens import tokenizer_path
 from millgain.sources.store import materialize, new_run_dir
 
@@ -89,6 +89,18 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return judged.select(F.col("id").alias("doc_id"), *quality.COUNTS, "base_failed", "kept")
 
 
+def received_documents(docs: DataFrame) -> DataFrame:
+    """Check ``received_text`` of each document against the Merkle manifest of the documents as sent."""
+    checked = manifest.check_received(docs, ("doc_id", "source", "lang", "n_chars", "text"), {"text": "received_text"})
+    return checked.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root",
+                          manifest.witness_digest(F.col("witness")).alias("proof_sha256"), "folded_root", "verified")
+
+
+def filter_orders(spark: SparkSession, tables: str) -> DataFrame:
+    """What each of five document filters removes in every order of them, per source."""
+    return filteraudit.filter_audit(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality rules keep."""
     return quality.keep_good(docs, _table(spark, tables, "labels"))
