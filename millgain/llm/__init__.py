@@ -12,6 +12,9 @@ Each module holds one operator over DataFrames of documents or pages:
 - ``webarchive``: writes and range-reads WARC records inside ZIP packages.
 - ``leakage``: finds benchmark items inside documents (BM25, block-max pruning).
 - ``quality``: keeps good documents (thresholds with a bounded false-rejection risk).
+- ``manifest``: proves that documents are unchanged (Merkle tree with incremental witnesses).
+- ``setjoin``: groups documents by Jaccard similarity (token-group matrix).
+- ``filteraudit``: compares filters in every order of them (existential self-join).
 
 ``jobs`` runs each operator over a folder of tables. Nothing else in the
 package imports this subpackage.

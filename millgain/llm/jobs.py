@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgain.llm import (extraction, filteraudit, leakage, licenses, manifest, packing, quality, repeats, simhash,
-                          tokenstore, urlrules, webarchive)
+from millgain.llm import (extraction, filteraudit, leakage, licenses, manifest, packing, quality, repeats, setjoin,
+                          simhash, tokenstore, urlrules, webarchive)
 from millgain.llm.tokens import tokenizer_path
 from millgain.sources.store import materialize, new_run_dir
 
@@ -37,6 +37,12 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
                          "component_id")
 
 
+def similar_document_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, the size of its set of five-word runs and the smallest doc_id of its group of similar documents."""
+    groups = setjoin.similar_documents(_table(spark, tables, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     """The licence notices in each document, with the share of the notice found and the words before it."""
     return licenses.find_licenses(_table(spark, tables, "documents")).withColumnRenamed("id", "doc_id")
