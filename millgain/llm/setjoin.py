@@ -6,16 +6,16 @@ size of their union; linked documents form groups. No link is lost:
 
 1. Every set is summed up in one row, and equal sets are handled once. A table
    of counters estimates in how many documents each token (a hashed n-gram) occurs.
-2. Tokens are ranked from rare to frequent. Linked sets must share one of the
-   first few of either, so only these tokens are compared. Documents that share
-   none of them are done. The estimate sets the rank, and so the speed only.
+2. Tokens are ranked from rare to frequent. Linked sets must share several of
+   the first tokens of either, so only these are compared. Documents that share
+   fewer of them are done. The estimate sets the rank, and so the speed only.
 3. The others are partitioned into groups of similar documents: those with a
    common minimum hash are compared with a few leaders, and what links, stays together.
-4. The token-group matrix says which groups hold a token. A document looks up the
-   groups of its own rare tokens, unless they are its own or smaller ones.
-5. A group is opened only if the union of its tokens covers enough of the
-   document; then the document is compared with the members. One link per
-   document and group is enough, as the members of a group are linked already.
+4. The token-group matrix says which groups hold a token. A document counts its
+   rare tokens in each group but its own and smaller ones, which bounds the overlap.
+5. Where the bound allows a link, the union of all tokens of the group must cover
+   enough of the document; only then the group is opened, and the document compared
+   with the members. One link is enough, as the members of a group are linked already.
 
 Large groups are cut into parts of bounded size, and so are the documents that
 look into one group, so no task holds more than a fixed number of tokens, but
@@ -36,7 +36,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millgain.llm.buffers import RollingHash, doc_blocks, flat_bytes, packed_rows, same_row, scrambled
@@ -48,6 +48,8 @@ BLOCK = 1 << 18
 #: Counters of the frequency table, and the slices in which tasks send them.
 COUNTERS = 1 << 22
 SLICES = 64
+#: Hundredths of a set that are compared beyond what it can miss, so that linked sets share about as many of them.
+BEYOND = 5
 #: Minimum hashes by which similar documents meet, and the sets that newcomers are compared with.
 ROUNDS = 4
 LEADERS = 4
@@ -132,7 +134,7 @@ def _summaries(shingle: int):
 
 
 def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Total of each slice of the counters, as the power of two below it."""
+    """Total of each slice of the counters, as the quarter power of two below it."""
     totals: dict[int, np.ndarray] = {}
     unpress = zstandard.ZstdDecompressor().decompress
     for batch in batches:
@@ -140,7 +142,7 @@ def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             planes = np.frombuffer(unpress(counts.as_buffer()), np.uint8).reshape(4, -1)
             part = np.ascontiguousarray(planes.T).view(np.uint32).ravel()
             totals[at] = totals.get(at, 0) + part.astype(np.uint64)
-    levels = [np.log2(np.maximum(total, 1)).astype(np.uint8).tobytes() for total in totals.values()]
+    levels = [(4 * np.log2(np.maximum(total, 1))).astype(np.uint8).tobytes() for total in totals.values()]
     yield pa.RecordBatch.from_pydict({"slice": pa.array(list(totals), pa.int32()), "levels": pa.array(levels, pa.binary())})
 
 
@@ -163,15 +165,20 @@ def _needed(size: int, percent: int) -> int:
 
 
 def _rare_tokens(shingle: int, percent: int, levels: np.ndarray):
-    """The tokens of every set that are rare enough to be compared: one more than it can miss."""
+    """The tokens of every set that are rare enough to be compared; a task sends those of equal sets once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = {None}
         for batch in batches:
             found, nodes = [], []
-            for tokens in filter(len, token_sets(batch.column("text"), shingle)):
+            for tokens in token_sets(batch.column("text"), shingle):
+                node = _node(tokens)
+                if node in seen:
+                    continue
+                seen.add(node)
                 # A stable sort of ascending tokens ranks equal levels alike in every document.
                 order = np.argsort(levels[tokens & np.uint64(COUNTERS - 1)], kind="stable")
-                found.append(tokens[order[: len(tokens) - _needed(len(tokens), percent) + 1]])
-                nodes.append(_node(tokens))
+                found.append(tokens[order[: len(tokens) - _needed(len(tokens), percent) + 1 + len(tokens) * BEYOND // 100]])
+                nodes.append(node)
             if not found:
                 continue
             sizes = [len(f) for f in found]
@@ -194,6 +201,12 @@ def _stored_sets(shingle: int):
     return run
 
 
+def _enough(count: str, size: str, percent: int) -> Column:
+    """Whether a set shares as many compared tokens as with the smallest set that it could link with."""
+    smallest = F.expr(f"({percent} * {size} + 99) div 100")
+    return F.col(count) >= 1 + F.floor(smallest * BEYOND / 100)
+
+
 def _links(a: int, b: int, shared: int, percent: int) -> bool:
     return 100 * shared >= percent * (a + b - shared)
 
@@ -303,15 +316,15 @@ def _across_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame, percen
     weights = sizes.groupBy("root").agg(F.struct(F.sum("n").alias("weight"), F.col("root").alias("name")).alias("rank"))
     placed = materialize(
         sizes.join(weights, "root").withColumn("part", F.pmod(F.xxhash64("node"), F.ceil(F.col("rank.weight") / GROUP_TOKENS)))
-        .select("node", "root", "rank", "part"), "sets-placed")
+        .select("node", "n", "root", "rank", "part"), "sets-placed")
 
-    rows = shared.join(placed, "node")
+    rows = shared.join(placed.distinct(), "node")
     contested = rows.groupBy("token").agg(F.min("rank").alias("low"), F.max("rank").alias("top")).filter("low < top").drop("low")
     rows = materialize(rows.join(contested, "token"), "sets-contested")
     matrix = rows.select("token", "root", "part", F.col("rank").alias("group_rank")).distinct()
-    looking = rows.filter("rank < top").select("token", "node", "rank")
-    visits = materialize(looking.join(matrix, "token").filter("rank < group_rank").select("node", "root", "part").distinct(),
-                         "sets-visits")
+    looking = rows.filter("rank < top").select("token", "node", "n", "rank")
+    overlaps = looking.join(matrix, "token").filter("rank < group_rank").groupBy("node", "n", "root", "part").count()
+    visits = materialize(overlaps.filter(_enough("count", "n", percent)).select("node", "root", "part"), "sets-visits")
 
     turns = visits.groupBy("root", "part").agg(F.ceil(F.count("*") / MEETING).alias("turns"))
     visitors = visits.join(turns, ["root", "part"]).select(
@@ -335,17 +348,18 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     prints = seen.filter("slice is null").select("row_key", "id", "n", "node")
     levels = _frequency_levels(seen.filter("slice is not null").select("slice", "counts"))
 
-    # One row stands for all with the same set; the other copies are few enough, or shuffled, to be left out by a join.
-    some = prints.filter("node is not null")
-    one = materialize(some.groupBy("node").agg(F.min(F.struct("id", "row_key")).alias("one")).select("node", "one.*"),
-                      "sets-distinct")
-    copies = materialize(some.join(one, same_row(some, one), "left_anti").select("row_key", "id"), "sets-copies")
-    rare = materialize(texts.join(copies, same_row(texts, copies), "left_anti").select("text")
-                       .mapInArrow(_rare_tokens(shingle, percent, levels), "token long, node long"), "sets-rare")
-    common = rare.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    shared = materialize(rare.join(common, "token", "left_semi"), "sets-shared")
-
-    met = materialize(one.join(shared.select("node").distinct(), "node", "left_semi").select("row_key", "id"), "sets-met")
+    rare = materialize(texts.select("text").mapInArrow(_rare_tokens(shingle, percent, levels), "token long, node long"),
+                       "sets-rare")
+    repeated = rare.groupBy("token").count().filter("count > 1")
+    often = materialize(rare.join(repeated, "token", "left_semi").distinct(), "sets-repeated")
+    # Tokens that only copies of one set have in common do not count.
+    common = often.groupBy("token").count().filter("count > 1")
+    shared = materialize(often.join(common, "token", "left_semi"), "sets-shared")
+
+    one = prints.filter("node is not null").groupBy("node").agg(
+        F.min(F.struct("id", "row_key")).alias("one"), F.first("n").alias("n")).select("node", "one.*", "n")
+    met = materialize(one.join(shared.groupBy("node").count(), "node").filter(_enough("count", "n", percent))
+                      .select("row_key", "id"), "sets-met")
     sets = materialize(texts.join(met, same_row(texts, met), "left_semi").select("text").mapInArrow(
         _stored_sets(shingle), "node long, n long, least array<long>, tokens binary"), "sets-stored")
     groups = connected(_similar(sets, percent))
