@@ -10,12 +10,13 @@ size of their union; linked documents form groups. No link is lost:
    the first tokens of either, so only these are compared. Documents that share
    fewer of them are done. The estimate sets the rank, and so the speed only.
 3. The others are partitioned into groups of similar documents: those with a
-   common minimum hash are compared with a few leaders, and what links, stays together.
-4. The token-group matrix says which groups hold a token. A document counts its
-   rare tokens in each group but its own and smaller ones, which bounds the overlap.
-5. Where the bound allows a link, the union of all tokens of the group must cover
-   enough of the document; only then the group is opened, and the document compared
-   with the members. One link is enough, as the members of a group are linked already.
+   common minimum hash are compared with a few leaders, and what links, stays
+   together. Documents without a link so far are gathered by their minimum hash.
+4. The token-group matrix says which groups hold a token. A document looks its
+   rarest tokens up in it, and so finds the groups that it can have a link to.
+5. The union of all tokens of such a group must cover enough of the document, which
+   bounds the overlap; only then the group is opened, and the document compared with
+   the members. One link is enough where the members are linked already.
 
 Large groups are cut into parts of bounded size, and so are the documents that
 look into one group, so no task holds more than a fixed number of tokens, but
@@ -36,7 +37,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millgain.llm.buffers import RollingHash, doc_blocks, flat_bytes, packed_rows, same_row, scrambled
@@ -51,7 +52,7 @@ SLICES = 64
 #: Hundredths of a set that are compared beyond what it can miss, so that linked sets share about as many of them.
 BEYOND = 5
 #: Minimum hashes by which similar documents meet, and the sets that newcomers are compared with.
-ROUNDS = 4
+ROUNDS = 2
 LEADERS = 4
 #: Documents in a part of a crowded meeting, or looking into one group at once.
 MEETING = 1 << 12
@@ -267,42 +268,45 @@ class Group:
         self.union, self.first = np.unique(tokens[order], return_index=True)
         self.last = np.append(self.first[1:], len(tokens))
 
-    def link(self, tokens: np.ndarray, percent: int) -> int | None:
-        """A member that links with the set; the members are not looked at if the union covers too little of it."""
+    def links(self, tokens: np.ndarray, percent: int) -> list[int]:
+        """The members that link with the set; they are not looked at if the union covers too little of it."""
         at = np.minimum(np.searchsorted(self.union, tokens), len(self.union) - 1)
         at = at[self.union[at] == tokens]
         if len(at) < _needed(len(tokens), percent):
-            return None
+            return []
         counts = self.last[at] - self.first[at]
         places = np.arange(counts.sum()) + np.repeat(self.first[at] - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts)
         shared = np.bincount(self.owners[places], minlength=len(self.nodes))
         linked = np.flatnonzero(100 * shared >= percent * (len(tokens) + self.sizes - shared))
-        return self.nodes[linked[0]] if len(linked) else None
+        return [self.nodes[i] for i in linked]
 
 
 def _open_groups(percent: int):
     """Load the members of each part of a group, which come first, and let the documents that look into it pass by."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
         current, members, group = None, [], None
-        for name, row in _runs(batches, ["root", "part", "turn"]):
+        for name, row in _runs(batches, ["name", "part", "turn", "mixed"]):
             if name != current:
                 current, members, group = name, [], None
             if row["member"]:
                 members.append((row["node"], row["tokens"].copy()))
                 continue
             group = group or Group(members)
-            other = group.link(row["tokens"], percent)
-            if other is not None:
-                yield row["node"], other
+            for other in group.links(row["tokens"], percent)[: None if name[-1] else 1]:
+                if other != row["node"]:
+                    yield row["node"], other
     return lambda batches: _batched(found(batches))
 
 
 def _similar(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) among documents that have a minimum hash in common; enough of them to gather most groups."""
     meetings = sets.select("node", F.posexplode("least").alias("round", "least"))
-    busy = materialize(meetings.groupBy("round", "least").count().filter("count > 1"), "sets-meetings")
-    rows = (sets.select("node", "tokens", F.posexplode("least").alias("round", "least")).join(busy, ["round", "least"])
-            .withColumn("part", F.pmod(F.xxhash64("node", "round"), F.ceil(F.col("count") / MEETING))).drop("count"))
+    busy = meetings.groupBy("round", "least").count().filter("count > 1")
+    # Meetings of one document are left out before the sets are sent.
+    invited = materialize(meetings.join(busy, ["round", "least"]).groupBy("node").agg(F.collect_set(F.struct(
+        "round", "least", F.pmod(F.xxhash64("node", "round"), F.ceil(F.col("count") / MEETING)).alias("part"))).alias("at")),
+        "sets-meetings")
+    rows = sets.join(invited, "node").select("node", "tokens", F.inline("at"))
     return (rows.repartition("round", "least", "part").sortWithinPartitions("round", "least", "part", "node")
             .mapInArrow(_follow_leaders(percent), "a long, b long"))
 
@@ -312,28 +316,35 @@ def _across_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame, percen
 
     ``shared`` holds the rare tokens (token, node) that several documents have, ``groups`` the (node, root) so far.
     """
-    sizes = sets.select("node", "n").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    weights = sizes.groupBy("root").agg(F.struct(F.sum("n").alias("weight"), F.col("root").alias("name")).alias("rank"))
-    placed = materialize(
-        sizes.join(weights, "root").withColumn("part", F.pmod(F.xxhash64("node"), F.ceil(F.col("rank.weight") / GROUP_TOKENS)))
-        .select("node", "n", "root", "rank", "part"), "sets-placed")
-
-    rows = shared.join(placed.distinct(), "node")
-    contested = rows.groupBy("token").agg(F.min("rank").alias("low"), F.max("rank").alias("top")).filter("low < top").drop("low")
+    sizes = sets.select("node", "n", F.element_at("least", 1).alias("least")).distinct().join(groups, "node", "left")
+    sizes = sizes.withColumns({"name": F.coalesce("root", "least"), "mixed": F.isnull("root")})
+    weights = sizes.groupBy("name", "mixed").agg(F.sum("n").alias("weight"), (F.count("*") > 1).alias("several"))
+    placed = materialize(sizes.join(weights, ["name", "mixed"]).select(
+        "node", "n", "name", (F.col("mixed") & F.col("several")).alias("mixed"), F.struct("weight", "name").alias("rank"),
+        F.pmod(F.xxhash64("node"), F.ceil(F.col("weight") / GROUP_TOKENS)).alias("part")), "sets-placed")
+
+    rows = shared.join(placed, "node")
+    contested = rows.groupBy("token").agg(F.min("rank").alias("low"), F.max("rank").alias("high"), F.max("mixed").alias("open"),
+                                          F.count("*").alias("holders")).filter("low < high or open").select("token", "holders")
     rows = materialize(rows.join(contested, "token"), "sets-contested")
-    matrix = rows.select("token", "root", "part", F.col("rank").alias("group_rank")).distinct()
-    looking = rows.filter("rank < top").select("token", "node", "n", "rank")
-    overlaps = looking.join(matrix, "token").filter("rank < group_rank").groupBy("node", "n", "root", "part").count()
-    visits = materialize(overlaps.filter(_enough("count", "n", percent)).select("node", "root", "part"), "sets-visits")
-
-    turns = visits.groupBy("root", "part").agg(F.ceil(F.count("*") / MEETING).alias("turns"))
-    visitors = visits.join(turns, ["root", "part"]).select(
-        "node", "root", "part", F.pmod(F.xxhash64("node"), "turns").alias("turn"), F.lit(False).alias("member"))
-    members = placed.join(turns, ["root", "part"]).select(
-        "node", "root", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn"),
+    matrix = rows.select("token", "name", "part", "mixed", F.col("rank").alias("group_rank")).distinct()
+    # Sharing several of its tokens with a group, a document shares one of the first, and the rarest come first.
+    own = Window.partitionBy("node")
+    looking = (rows.withColumn("place", F.row_number().over(own.orderBy("holders", "token")))
+               .withColumn("others", F.count("*").over(own) - F.col("place") + 1)
+               .filter(_enough("others", "n", percent)).select("token", "node", "rank"))
+    visits = materialize(looking.join(matrix, "token").filter("rank < group_rank or (rank = group_rank and mixed)")
+                         .select("node", "name", "part", "mixed").distinct(), "sets-visits")
+
+    group = ["name", "part", "mixed"]
+    turns = visits.groupBy(*group).agg(F.ceil(F.count("*") / MEETING).alias("turns"))
+    visitors = visits.join(turns, group).select(
+        "node", *group, F.pmod(F.xxhash64("node"), "turns").alias("turn"), F.lit(False).alias("member"))
+    members = placed.join(turns, group).select(
+        "node", *group, F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn"),
         F.lit(True).alias("member"))
-    return (members.union(visitors).join(sets.select("node", "tokens"), "node").repartition("root", "part", "turn")
-            .sortWithinPartitions("root", "part", "turn", F.desc("member"), "node")
+    return (members.union(visitors).join(sets.select("node", "tokens"), "node").repartition(*group, "turn")
+            .sortWithinPartitions(*group, "turn", F.desc("member"), "node")
             .mapInArrow(_open_groups(percent), "a long, b long"))
 
 

@@ -70,9 +70,9 @@ def test_tokens_of_long_texts_do_not_depend_on_blocks(monkeypatch):
 
 def test_a_group_is_opened_only_if_its_union_suffices():
     group = setjoin.Group([(7, np.arange(10, dtype=np.uint64)), (8, np.arange(5, 15, dtype=np.uint64))])
-    assert group.link(np.arange(1, 11, dtype=np.uint64), 80) == 7
-    assert group.link(np.arange(0, 15, dtype=np.uint64), 80) is None
-    assert group.link(np.arange(20, 30, dtype=np.uint64), 80) is None
+    assert group.links(np.arange(1, 11, dtype=np.uint64), 80) == [7]
+    assert group.links(np.arange(0, 15, dtype=np.uint64), 80) == []
+    assert group.links(np.arange(20, 30, dtype=np.uint64), 80) == []
 
 
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
