@@ -168,20 +168,12 @@ def within_keys(readings: DataFrame, roles: DataFrame, keys: DataFrame | None,
             .join(raw_keys, ["tag", "bin"], "left_semi").drop("bin"))
 
 
-def valid_instants(readings: DataFrame, limits: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS,
-                   keys: DataFrame | None = None) -> DataFrame:
-    """Valid readings collapsed per configuration row and instant.
+def _per_instant(readings: DataFrame, limits: DataFrame, settings: PlantSettings, keys: DataFrame | None) -> DataFrame:
+    """Samples of every configuration row counted per instant, in one shuffle.
 
-    Returns ``tag, timestamp, n, sum_value, sum_hl``: at an instant with ``a``
-    valid throughput samples, ``b`` numeric high-limit samples and ``c``
-    low-limit samples, the valid rows number ``a * b * max(c, 1)``; their
-    value sum is ``sum(t) * b * max(c, 1)`` and their limit sum
-    ``sum(h) * a * max(c, 1)``. Means over these sums equal means over the
-    repeated rows, but the readings are shuffled only once, after a map-side
-    combine, instead of once per limit join.
-
-    ``keys`` (``tag, bin`` of throughput tags) keeps only readings in those
-    time bins (see :func:`within_keys`), before anything is shuffled.
+    ``a`` valid throughput samples with sum ``st``, ``b`` numeric high-limit
+    samples with sum ``sh``, ``x`` other high-limit samples, ``c`` low-limit
+    samples; and the configuration row's ``copies``, ``tag`` and ``taghl``.
     """
     roles = config_roles(limits)
     readings = within_keys(readings.where(F.col("timestamp").isNotNull()), roles, keys, settings)
@@ -190,18 +182,51 @@ def valid_instants(readings: DataFrame, limits: DataFrame, settings: PlantSettin
     v = (F.when(role == ROLE_THROUGHPUT, gated(F.col("value"), F.col("related_equipment"), settings))
          .when(role == ROLE_HIGH, F.col("value")))
     tagged = tagged.select("cfg_id", "timestamp", "role", v.alias("v"))
-    usable = is_number(F.col("v"))
+    usable = F.coalesce(is_number(F.col("v")), F.lit(False))
     is_t = (role == ROLE_THROUGHPUT) & usable
     is_h = (role == ROLE_HIGH) & usable
     per_instant = (tagged.groupBy("cfg_id", "timestamp")
                    .agg(F.count(F.when(is_t, 1)).alias("a"), F.sum(F.when(is_t, F.col("v"))).alias("st"),
                         F.count(F.when(is_h, 1)).alias("b"), F.sum(F.when(is_h, F.col("v"))).alias("sh"),
+                        F.count(F.when((role == ROLE_HIGH) & ~usable, 1)).alias("x"),
                         F.count(F.when(role == ROLE_LOW, 1)).alias("c")))
+    names = roles.groupBy("cfg_id", "copies", F.col("cfg_tag").alias("tag")).agg(
+        F.max(F.when(role == ROLE_HIGH, F.col("tag"))).alias("taghl"))
+    return per_instant.where(F.col("a") > 0).join(names, "cfg_id")
+
+
+def valid_instants(readings: DataFrame, limits: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS,
+                   keys: DataFrame | None = None) -> DataFrame:
+    """Valid readings collapsed per configuration row and instant.
+
+    Returns ``tag, timestamp, n, sum_value, sum_hl``: at an instant with ``a``
+    valid throughput samples, ``b`` numeric high-limit samples and ``c``
+    low-limit samples, the valid rows number ``a * b * max(c, 1)``; their
+    value sum is ``sum(t) * b * max(c, 1)`` and their limit sum
+    ``sum(h) * a * max(c, 1)``. Means over these sums equal means over the
+    repeated rows, but the readings are shuffled only once, after a map-side
+    combine, instead of once per limit join.
+
+    ``keys`` (``tag, bin`` of throughput tags) keeps only readings in those
+    time bins (see :func:`within_keys`), before anything is shuffled.
+    """
     rep = F.greatest(F.col("c"), F.lit(1)) * F.col("copies")
-    names = roles.where(F.col("role") == ROLE_THROUGHPUT).select("cfg_id", "copies", F.col("cfg_tag").alias("tag"))
-    return (per_instant.where((F.col("a") > 0) & (F.col("b") > 0))
-            .join(names, "cfg_id")
+    return (_per_instant(readings, limits, settings, keys).where(F.col("b") > 0)
             .select("tag", "timestamp",
                     (F.col("a") * F.col("b") * rep).alias("n"),
                     (F.col("st") * F.col("b") * rep).alias("sum_value"),
                     (F.col("sh") * F.col("a") * rep).alias("sum_hl")))
+
+
+def unlimited_instants(readings: DataFrame, limits: DataFrame, settings: PlantSettings = DEFAULT_SETTINGS,
+                       keys: DataFrame | None = None) -> DataFrame:
+    """Readings that only lack a limit to be valid, collapsed per configuration row and instant.
+
+    Returns ``tag, taghl, timestamp, n, sum_value``. A reading counts once for
+    each high-limit sample at its instant that is no number, or once if there
+    is no sample at all, and is repeated like a valid one.
+    """
+    without = F.when(F.col("b") + F.col("x") == 0, 1).otherwise(F.col("x"))
+    rep = without * F.greatest(F.col("c"), F.lit(1)) * F.col("copies")
+    return (_per_instant(readings, limits, settings, keys).where(F.col("taghl").isNotNull() & (rep > 0))
+            .select("tag", "taghl", "timestamp", (F.col("a") * rep).alias("n"), (F.col("st") * rep).alias("sum_value")))

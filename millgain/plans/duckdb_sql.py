@@ -293,12 +293,11 @@ GAIN_BY_ACTION_HOUR_SQL = ("WITH " + scoring_ctes(60) + "\nSELECT g.unit_id, hou
                            "count(*) AS n_scored, " + _r("avg(g.gain)") + " AS mean_gain\n"
                            "FROM gains g JOIN anchors a USING (shift_start, unit_id) GROUP BY ALL")
 
-TOP_SHIFTS_BY_GAIN_SQL = ("WITH " + scoring_ctes(60) + ", rep AS (" + report_select() + "),\n"
-                          "tot AS (SELECT r.\"TimeStamp\", " + _r(" + ".join(f"r.{c}" for c in REPORT_CELLS))
-                          + " AS total_gain FROM rep r JOIN closed c ON r.\"TimeStamp\" = c.shift_start "
-                          "WHERE c.batch_ts IS NOT NULL)\n"
-                          "SELECT \"TimeStamp\", total_gain, CAST(row_number() OVER (ORDER BY total_gain DESC, "
-                          "\"TimeStamp\") AS INTEGER) AS rank FROM tot QUALIFY rank <= 10")
+TOP_SHIFTS_BY_GAIN_SQL = ("WITH " + scoring_ctes(60) + """,
+tot AS (SELECT c.shift_start, coalesce(sum(g.gain), 0.0) AS total FROM closed c LEFT JOIN gains g USING (shift_start)
+        WHERE c.batch_ts IS NOT NULL GROUP BY c.shift_start)
+SELECT shift_start AS "TimeStamp", """ + _r("total") + """ AS total_gain,
+       CAST(row_number() OVER (ORDER BY total DESC, shift_start) AS INTEGER) AS rank FROM tot QUALIFY rank <= 10""")
 
 NEAR_BOUNDARY_REGIMES_SQL = ("WITH " + scoring_ctes(60) + "\nSELECT shift_start, unit_id, " + _r("baseline")
                              + " AS baseline, " + _r("baseline_limit") + " AS baseline_limit, "
@@ -450,3 +449,42 @@ faults AS (SELECT shift_start, unit_id, count(*) AS n_suspect
            FROM (SELECT * FROM lb UNION ALL SELECT * FROM la) WHERE value > 2 * hl GROUP BY shift_start, unit_id)
 SELECT g.shift_start, g.unit_id, f.n_suspect, g.regime, g.gain, c.regime AS clean_regime, c.gain AS clean_gain
 FROM gains g JOIN faults f USING (shift_start, unit_id) LEFT JOIN gains_clean c USING (shift_start, unit_id)""")
+
+CONTROL_ADJUSTED_GAIN_SQL = ("WITH " + schedule_ctes().replace("anchors AS (", "acted AS (") + """,
+controls AS (
+  SELECT s.shift_start, u.unit_id, s.batch_ts, s.action_ts, u.tag, u.unit_label
+  FROM (SELECT shift_start, batch_ts, min(action_ts) AS action_ts FROM acted GROUP BY shift_start, batch_ts) s, units u
+  WHERE NOT EXISTS (SELECT 1 FROM recom_implemented r WHERE r.created_at = s.batch_ts AND r.n_molino = u.unit_id)),
+anchors AS (SELECT * FROM acted UNION ALL SELECT * FROM controls),""" + VALID_CTE + "," + window_ctes() + """,
+scores AS (SELECT g.unit_id, g.unit_label, g.gain, a.unit_id IS NOT NULL AS acted
+           FROM gains g LEFT JOIN acted a ON a.shift_start = g.shift_start AND a.unit_id = g.unit_id),
+pairs AS (SELECT x.unit_id, avg(CASE WHEN round(x.gain, 6) > round(y.gain, 6) THEN 1.0
+                                     WHEN round(x.gain, 6) = round(y.gain, 6) THEN 0.5 ELSE 0.0 END) AS p_above
+          FROM scores x JOIN scores y ON x.unit_id = y.unit_id AND x.acted AND NOT y.acted GROUP BY x.unit_id)
+SELECT unit_id, unit_label, count(*) FILTER (WHERE acted) AS n_acted, count(*) FILTER (WHERE NOT acted) AS n_control,
+       median(gain) FILTER (WHERE acted) AS acted_gain, median(gain) FILTER (WHERE NOT acted) AS control_gain,
+       median(gain) FILTER (WHERE acted) - median(gain) FILTER (WHERE NOT acted) AS effect, any_value(p_above) AS p_above
+FROM scores LEFT JOIN pairs USING (unit_id) GROUP BY unit_id, unit_label""")
+
+LIMIT_ASOF_RECOVERY_SQL = ("WITH " + scoring_ctes() + f""",
+limit_samples AS (SELECT tag AS taghl, timestamp, max(value) AS hl FROM input_tags
+                  WHERE timestamp IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) GROUP BY tag, timestamp),
+unlimited AS (
+  SELECT t.tag, t.timestamp, t.value, l.taghl
+  FROM input_tags t
+  JOIN limits_tags l ON t.tag = l.tag
+  LEFT JOIN input_tags h ON h.tag = l.taghl AND h.timestamp = t.timestamp
+  LEFT JOIN input_tags ll ON ll.tag = l.tagll AND ll.timestamp = t.timestamp
+  WHERE t.timestamp IS NOT NULL AND t.value IS NOT NULL AND NOT isnan(t.value) AND ({GATE})
+    AND (h.value IS NULL OR isnan(h.value))),
+recovered AS (SELECT u.tag, u.timestamp, u.value, s.hl FROM unlimited u
+              ASOF JOIN limit_samples s ON s.taghl = u.taghl AND s.timestamp <= u.timestamp),
+valid_more AS (SELECT tag, timestamp, value, hl FROM valid UNION ALL SELECT * FROM recovered),"""
+                           + window_ctes(x="_more") + """,
+counted AS (SELECT a.shift_start, a.unit_id,
+                   sum((r.timestamp BETWEEN a.batch_ts - INTERVAL 60 MINUTE AND a.batch_ts)::BIGINT
+                       + (r.timestamp BETWEEN a.action_ts AND a.action_ts + INTERVAL 60 MINUTE)::BIGINT)::BIGINT AS n_recovered
+            FROM anchors a JOIN recovered r ON r.tag = a.tag GROUP BY a.shift_start, a.unit_id)
+SELECT c.shift_start, c.unit_id, c.n_recovered, g.regime, g.gain, m.regime AS new_regime, m.gain AS new_gain
+FROM counted c LEFT JOIN gains g USING (shift_start, unit_id) LEFT JOIN gains_more m USING (shift_start, unit_id)
+WHERE c.n_recovered > 0""")

@@ -522,15 +522,15 @@ def placeholder_union(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_shifts_by_gain(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k shifts with the largest total gain across all units, ranked 1..k."""
     s = DEFAULT_SETTINGS
-    rows = gain_pivot(spark, tables_dir)
+    rows = plant_report(spark, tables_dir).wide().where("has_batch")
     total = F.lit(0.0)
     for c in s.report_cells:
         total = total + F.col(c)
-    top = rows.select("TimeStamp", report_round(total).alias("total_gain")).orderBy(
-        F.col("total_gain").desc(), F.col("TimeStamp").asc()).limit(k)
+    order = [F.col("total").desc(), F.col("TimeStamp").asc()]
+    top = rows.select("TimeStamp", total.alias("total")).orderBy(*order).limit(k)
     # The window runs over at most k rows that the limit has already gathered.
-    rank = F.row_number().over(Window.orderBy(F.col("total_gain").desc(), F.col("TimeStamp").asc()))
-    return top.withColumn("rank", rank.cast("int"))
+    rank = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return top.select("TimeStamp", report_round(F.col("total")).alias("total_gain"), rank.alias("rank"))
 
 
 def report_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,24 +1,11 @@
-"""A stored report table that is replaced by committed snapshots.
-
-Plain Parquet has no ``DELETE``, and overwriting a folder in place loses the
-old rows if the job fails halfway. The report table is small (one row per
-shift), so every change writes a complete new snapshot into a fresh folder
-``v=<number>-<id>`` under the table root. Spark writes ``_SUCCESS`` only when
-the write job commits. The snapshot is then published under its number in
-``_claims``, which only one run can do, and readers take the highest published
-one. A failed or interrupted write therefore leaves the previous snapshot
-current, two runs cannot overwrite each other, and nothing is deleted in place.
-"""
+"""Folders on shared storage: new ones for each run, and small tables that a plan reads several times."""
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SNAPSHOT = re.compile(r"^v=(\d+)-[0-9a-f]+$")
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, as named by ``spark.checkpoint.dir``."""
@@ -48,145 +35,8 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def list_dirs(spark: SparkSession, root: str) -> list[tuple[str, bool]]:
-    """Sub-folders of ``root`` with whether each holds a ``_SUCCESS`` marker."""
-    fs, jroot = _fs(spark, root)
-    if not fs.exists(jroot):
-        return []
-    out = []
-    for st in fs.listStatus(jroot):
-        if st.isDirectory():
-            p = st.getPath()
-            out.append((p.getName(), fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))))
-    return out
-
-
-class ConcurrentChange(RuntimeError):
-    """Two runs changed a stored table from the same snapshot; the later one has to start again."""
-
-
-class SnapshotTable:
-    """A table kept as committed snapshots under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, schema=None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self._seen: int | None = None
-
-    def _current(self) -> tuple[int, str | None]:
-        """Number and folder of the newest snapshot whose write has committed."""
-        found = [(int(m.group(1)), name) for name, committed in list_dirs(self.spark, self.root)
-                 if committed and (m := _SNAPSHOT.match(name))]
-        return next((f for f in sorted(found, reverse=True) if self._owner(f[0]) == f[1]), (0, None))
-
-    def _claim(self, number: int):
-        return _fs(self.spark, f"{self.root}/_claims/{number:010d}")
-
-    def _owner(self, number: int) -> str | None:
-        """The folder that was published under a number."""
-        fs, path = self._claim(number)
-        if not fs.exists(path):
-            return None
-        stream = fs.open(path)
-        try:
-            return stream.readUTF()
-        finally:
-            stream.close()
-
-    def current_path(self) -> str | None:
-        self._seen, name = self._current()
-        return f"{self.root}/{name}" if name else None
-
-    def exists(self) -> bool:
-        return self.current_path() is not None
-
-    def read(self) -> DataFrame:
-        path = self.current_path()
-        if path is None:
-            if self.schema is None:
-                raise FileNotFoundError(f"no committed snapshot under {self.root}")
-            return self.spark.createDataFrame([], self.schema)
-        if self.schema is None:
-            return self.spark.read.parquet(path)
-        from millgain.sources.tables import conform
-
-        # With the schema given, a snapshot without any row can be read too.
-        return conform(self.spark.read.schema(self.schema).parquet(path), self.schema)
-
-    def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the successor of the snapshot read last, and publish it.
-
-        If another run has published a snapshot since, this raises
-        :class:`ConcurrentChange` and the table keeps the other run's rows:
-        read the table again and repeat the change.
-        """
-        number = (self._current()[0] if self._seen is None else self._seen) + 1
-        path = f"{self.root}/v={number:010d}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        fs, claim = self._claim(number)
-        if fs.exists(claim):
-            raise ConcurrentChange(f"another run has changed {self.root}; read it again and repeat the change")
-        stream = fs.create(claim, False)  # fails if another run creates it at the same time
-        stream.writeUTF(path.rsplit("/", 1)[1])
-        stream.close()
-        self._seen = number
-        return path
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
-
-
-class BatchLog:
-    """An append-only table written one micro-batch at a time, safe to replay.
-
-    Each batch goes to a new folder ``b=<batch id>-<random>``; the write's
-    ``_SUCCESS`` marker commits it. If a batch is replayed after a failure,
-    readers take only the first committed folder of each batch id, so a
-    replay adds nothing and no folder is ever deleted.
-    """
-
-    _NAME = re.compile(r"^b=(\d+)-[0-9a-f]+$")
-
-    def __init__(self, spark: SparkSession, root: str, schema):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def append(self, df: DataFrame, batch_id: int) -> DataFrame:
-        """Write one batch and return its rows as written."""
-        path = f"{self.root}/b={batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def paths(self) -> list[str]:
-        first: dict[int, str] = {}
-        for name, committed in sorted(list_dirs(self.spark, self.root)):
-            m = self._NAME.match(name)
-            if m and committed and int(m.group(1)) not in first:
-                first[int(m.group(1))] = f"{self.root}/{name}"
-        return [first[k] for k in sorted(first)]
-
-    def read(self) -> DataFrame:
-        paths = self.paths()
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def read_before(self, batch_id: int) -> DataFrame:
-        """Rows of batches with a smaller id: the table as it was before ``batch_id``."""
-        paths = [p for p in self.paths() if int(self._NAME.match(p.rsplit("/", 1)[1]).group(1)) < batch_id]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    """Whether ``path`` is an existing folder, on whatever storage it names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and fs.getFileStatus(folder).isDirectory()

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff_rows, duck_rows, spark_rows
-from millgain.plans import duckdb_sql, effects, jobs, refresh
+from millgain.plans import duckdb_sql, effects, evidence, jobs, refresh
 from millgain.streaming import ingest, report_stream
 
 JOBS = {
@@ -23,11 +23,14 @@ JOBS = {
         "regime_transitions", "batch_response_coverage", "unit_uptake_by_variable")},
     **{name: getattr(effects, name) for name in (
         "recommendation_outcomes", "gain_by_action_mix", "unit_stoppages", "fault_distorted_gains")},
+    "control_adjusted_gain": evidence.control_adjusted_gain,
+    "limit_asof_recovery": evidence.limit_asof_recovery,
     "sensor_readings_load": refresh.sensor_readings_load,
     "append_sink": refresh.append_sink,
     "incremental_refresh": refresh.incremental_refresh,
     "scheduled_refresh_run": refresh.scheduled_refresh_run,
 }
+JOBS["shift_gain_report"] = refresh.published_report
 SQL_FOR = {name: getattr(duckdb_sql, name.upper() + "_SQL") for name in JOBS}
 
 # The scoring chain and the stored-report jobs are also run on the table copy
@@ -38,7 +41,8 @@ ODD = ["complete_readings", "high_limit_alignment", "low_limit_alignment", "thro
        "lookahead_range_join", "baseline_buckets", "response_blocks", "scored_actions", "unscored_actions",
        "shift_gain_report", "custom_block_report", "report_since_cutoff", "duplicate_stored_shifts",
        "stored_vs_recomputed", "incremental_refresh", "scheduled_refresh_run", "unit_uptake_by_variable",
-       "recommendation_outcomes", "gain_by_action_mix", "unit_stoppages", "fault_distorted_gains"]
+       "recommendation_outcomes", "gain_by_action_mix", "unit_stoppages", "fault_distorted_gains",
+       "control_adjusted_gain", "limit_asof_recovery"]
 
 
 def _check(spark, name, fn, sql, tables):
