@@ -14,9 +14,10 @@ of one page rather than of a template, and their constant texts stay.
 
 Elements that seldom hold an article's text are left out as well: menus, page
 headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-comments, by element, role or class name. A form or a name does not count if
-the element holds an article or most of the page's varying text. If the page
-marks its article or main part, only that is read.
+comments, by element, role or class name, however long they are. A form or a name
+does not count if the element holds an article, or if the page has no other text
+than in such elements and this one holds most of it. If the page marks its article
+or main part, only that is read.
 
 Character references are decoded, white space within a block becomes one space,
 and blocks are joined by an empty line. Null and empty pages have an empty text.
@@ -50,9 +51,15 @@ MAIN = 0
 #: Rows that a task gathers before it passes them on.
 MOST_ROWS = 100_000
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|title|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)
-                  |<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I | re.X)
+#: A comment, a declaration, or the start of a tag with its name.
+_OPENING = re.compile(r"<(?:(!--)|([!?])|(/?)([a-z][^\s/>]*))", re.I)
+#: The rest of a tag; a quoted value may hold the character that ends one.
+_REST = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+>""")
+#: Elements whose content is no markup, with the tag that ends each.
+_RAW = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in "script style noscript template iframe textarea title svg".split()}
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: A value without quotes at the end, to which a final slash belongs.
+_BARE = re.compile(r"""=[^\s"']*$""")
 _WORDS = re.compile("[a-z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -74,13 +81,14 @@ class Node:
     ``place`` is a hash of the signatures from the root down, ``text`` one of all text below (0 if there is none).
     """
 
-    __slots__ = ("tag", "names", "parts", "depth", "place", "text", "constant", "varying", "has_main")
+    __slots__ = ("tag", "names", "parts", "depth", "place", "text", "constant", "varying", "has_main", "plain", "beside")
 
     def __init__(self, tag: str, names: tuple[str, ...] = (), parent: Node | None = None):
         self.tag, self.names, self.parts, self.text = tag, names, [], 0
         self.depth = parent.depth + 1 if parent else 0
         self.place = _place(parent.place if parent else 1, tag, names)
         self.constant, self.varying, self.has_main = False, 0, False
+        self.plain = self.beside = 0
 
 
 def _hash(text: str) -> int:
@@ -92,6 +100,32 @@ def _place(parent: int, tag: str, names: tuple[str, ...]) -> int:
     return _hash(".".join((str(parent), tag, *names)))
 
 
+def tags(html: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it is an end tag, name and attributes of every tag; comments and scripts have no name.
+
+    Every character is looked at a few times at most, in broken pages too: the first tag with an unclosed quote ends
+    the reading of quotes.
+    """
+    at, quotes = 0, True
+    while found := _OPENING.search(html, at):
+        start, at = found.span()
+        if found[1]:
+            end = html.find("-->", at)
+            at = len(html) if end < 0 else end + 3
+            yield start, at, False, "", ""
+            continue
+        rest = _REST.match(html, at) if quotes and not found[2] else None
+        quotes = quotes and (rest is not None or found[2] is not None)
+        end = rest.end() if rest else html.find(">", at) + 1
+        if not end:
+            return
+        tag, attributes, at = (found[4] or "").lower(), html[at: end - 1], end
+        if tag in _RAW and not found[3]:
+            closing = _RAW[tag].search(html, at)
+            tag, at = "", closing.end() if closing else len(html)
+        yield start, at, bool(found[3]), tag, attributes
+
+
 def parse(html: str) -> list[Node]:
     """The page's elements, parents first; unclosed and misplaced tags are taken as browsers do, in the main."""
     root = Node("html")
@@ -102,14 +136,13 @@ def parse(html: str) -> list[Node]:
         opened.subtract([node.tag for node in path[i:]])
         del path[i:]
 
-    for found in _TAG.finditer(html):
-        if found.start() > at:
-            path[-1].parts.append(html[at: found.start()])
-        at = found.end()
-        tag = (found[3] or "").lower()
+    for start, end, closing, tag, attributes in tags(html):
+        if start > at:
+            path[-1].parts.append(html[at:start])
+        at = end
         if not tag or tag in ("html", "body"):
             continue
-        if found[2]:
+        if closing:
             if opened[tag] > 0:
                 close(next(i for i in range(len(path) - 1, 0, -1) if path[i].tag == tag))
             continue
@@ -121,13 +154,12 @@ def parse(html: str) -> list[Node]:
                 if path[i].tag in kinds:
                     close(i)
                 i -= 1
-        attributes = found[4]
         names = tuple(sorted({w for m in _NAMES.finditer(attributes) for w in _WORDS.findall(
             (m[2] or m[3] or m[4] or "").lower())})) if len(attributes) > 5 and tag != "a" else ()
         node = Node(tag, names, path[-1])
         nodes.append(node)
         path[-1].parts.append(node)
-        if tag not in VOID and not attributes.endswith("/"):
+        if tag not in VOID and not (attributes.endswith("/") and not _BARE.search(attributes)):
             path.append(node)
             opened[tag] += 1
     if at < len(html):
@@ -148,24 +180,41 @@ def _is_main(node: Node) -> bool:
         {"comment", "comments"} & set(node.names))
 
 
+def _named(node: Node) -> bool:
+    """Whether the element is a form or has a name of something beside the article, and holds no article."""
+    return not node.has_main and (node.tag == "form" or node.tag not in ("article", "main") and
+                                  not NOT_CONTENT_NAMES.isdisjoint(node.names))
+
+
 def weigh(nodes: list[Node], constant: set[int]) -> None:
-    """Mark the elements whose text is template, and sum up what varies below each element."""
+    """Mark the elements whose text is template, and sum up what varies below and beside each element.
+
+    ``plain`` is the varying text below an element but for named elements in it; ``beside`` is the same for the rest
+    of the page.
+    """
     for node in reversed(nodes):
         node.constant = node.depth > 0 and node.tag not in INLINE and node.place ^ node.text in constant
-        node.varying, node.has_main = 0, _is_main(node)
+        node.varying, node.plain, node.has_main = 0, 0, _is_main(node)
         for part in node.parts:
             if isinstance(part, str):
                 node.varying += len(part.strip())
+                node.plain += len(part.strip())
             elif not part.constant and part.tag not in NOT_CONTENT:
                 node.varying += part.varying
+                node.plain += 0 if _named(part) else part.plain
                 node.has_main |= part.has_main
+    nodes[0].beside = 0
+    for node in nodes:
+        for part in node.parts:
+            if not isinstance(part, str):
+                counted = not part.constant and part.tag not in NOT_CONTENT and not _named(part)
+                part.beside = node.beside + node.plain - (part.plain if counted else 0)
 
 
 def skipped(node: Node, page: Node, in_article: bool = False) -> bool:
     if node.constant or node.tag in NOT_CONTENT or node.tag == "header" and not in_article:
         return True
-    named = node.tag == "form" or (node.tag not in ("article", "main") and not NOT_CONTENT_NAMES.isdisjoint(node.names))
-    return named and not node.has_main and 2 * node.varying <= page.varying
+    return _named(node) and (node.beside > 0 or 2 * node.varying <= page.varying)
 
 
 def main_parts(page: Node) -> list[Node]:

@@ -19,6 +19,9 @@ from millgain.sources.store import materialize, new_run_dir
 #: Site rules of the URL job, with the verdict of each; unwanted words block where none of them fits.
 SITES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
+#: Bytes from which a repeated passage is removed from training documents: some forty words.
+PASSAGE_BYTES = 200
+
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
@@ -118,8 +121,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def documents_without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without the passages that repeat; characters cut in half go, and emptied documents too."""
-    cleaned = repeats.clean_documents(docs)
+    """Documents without passages of a few sentences that repeat; characters cut in half go, and emptied documents too."""
+    cleaned = repeats.clean_documents(docs, length=PASSAGE_BYTES)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

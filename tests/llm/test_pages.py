@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import time
 import zipfile
 
 import pyarrow as pa
@@ -69,6 +70,24 @@ def test_names_and_forms_around_the_article(spark):
     assert _texts(spark, pages) == ["one", "two", "three and more text", "four and more text"]
 
 
+@pytest.mark.parametrize("beside", [
+    "<div class='comments'>" + "<div class=c><p>made-up reader comment, long and chatty</p></div>" * 20 + "</div>",
+    "<div id=sidebar>" + "<p>more from this site</p>" * 20 + "</div>",
+    "<form action=/>" + "<p>tell us what you think</p>" * 20 + "</form>"])
+@pytest.mark.parametrize("page", ["<article><p>short</p>{}</article>", "<div><p>short</p></div>{}", "{}<div class=x><p>short</p>{}</div>"])
+def test_long_parts_beside_a_short_article(page, beside):
+    nodes = extraction.parse(page.replace("{}", beside))
+    extraction.weigh(nodes, set())
+    assert extraction.main_text(nodes[0]) == "short"
+
+
+@pytest.mark.parametrize("piece", ["<script ", "<a '", "<a x=\"", "<p>", "<!-- ", "<b><i>", "< ", "</", "<a '\"><p \"'>"])
+def test_broken_pages_take_linear_time(piece):
+    started = time.monotonic()
+    extraction.parse(piece * ((1 << 20) // len(piece)))
+    assert time.monotonic() - started < 30
+
+
 def test_short_articles_between_long_constant_texts(spark):
     pages = [f"<div class=x>{'same ' * 100}</div><div class=y><p>{str(i) * 30}</p></div>" for i in range(12)]
     assert _texts(spark, pages) == [str(i) * 30 for i in range(12)]
