@@ -4,23 +4,31 @@ The items form a BM25 inverted index, and every passage of every document is a
 query against it. A passage's score for an item is the BM25 sum over their
 common terms, as a share of what the item scores against itself, so one
 threshold suits items of any length. As in block-max WAND, items lie in small
-blocks with the largest weight of each term in a block; blocks whose summed
-maxima stay below the threshold are skipped without scoring their items.
+blocks, and the postings of a term name the blocks that have it, with the
+largest weight there. The terms of a passage that cannot reach the threshold by
+their largest weights alone are not followed. Blocks that the other terms lead to
+are scored only if the summed maxima reach the threshold.
 
-Every item above the threshold is then verified: the five-word shingles of its
+Every item at or above the threshold is then verified: the five-word shingles of its
 question and of its answer must both occur in the passage and its surroundings
 to the given share. The last line of an item is its answer; an item of one
 line has a question only. A part of fewer than five words is one shingle.
 
 Case and punctuation do not count. Passages are as long as two items of the
 item's length class and overlap by half, so a leaked item lies within one.
-Null and empty texts hold no leaks, and items without words are ignored. Items
-are indexed in passes of bounded size, however many there are.
+Null and empty texts hold no leaks, and items without words are ignored. Exact
+repeats of a document or an item are searched and reported each on their own.
+Other columns are ignored or kept, whatever their names. An empty table gives an
+empty result.
+
+Items are indexed in passes of bounded size, however many there are. Each pass
+reads the documents anew, so a task holds one index at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +39,15 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from millgain.llm.buffers import RollingHash, doc_blocks, flat_bytes, scrambled
+from millgain.sources.store import materialize
 
 SHINGLE = 5
 #: Items per block of the index.
 BLOCK = 8
 #: Text of the items that one pass indexes and sends to the tasks, at most, but for one longer item.
-PASS_BYTES = 1 << 20
+PASS_BYTES = 1 << 22
+#: Postings followed at once, but for one passage with more.
+POSTINGS = 1 << 18
 #: Words of the shortest passage's half.
 LEAST_STEP = 64
 
@@ -75,16 +86,22 @@ class ItemIndex:
         self.numbers, self.step = np.array(numbers), step
         self.parts = parts
         self.terms = np.unique(np.concatenate(words))
-        weights = np.zeros((len(self.terms), -(-len(words) // BLOCK) * BLOCK), np.float32)
-        mean = np.mean([len(w) for w in words])
-        for i, w in enumerate(words):
-            at, tf = np.unique(np.searchsorted(self.terms, w), return_counts=True)
-            weights[at, i] = tf * (k1 + 1) / (tf + k1 * (1 - b + b * len(w) / mean))
-        df = np.count_nonzero(weights, axis=1)
-        weights *= np.log1p((len(words) - df + 0.5) / (df + 0.5))[:, None].astype(np.float32)
-        weights /= np.maximum(weights.sum(axis=0), 1e-9)
-        self.weights = weights.reshape(len(self.terms), -1, BLOCK)
-        self.maxima = np.ascontiguousarray(self.weights.max(axis=2))
+        self.blocks = -(-len(words) // BLOCK)
+        lengths = np.array([len(w) for w in words])
+        pairs = np.repeat(np.arange(len(words)), lengths) * len(self.terms) + np.searchsorted(self.terms, np.concatenate(words))
+        pairs, tf = np.unique(pairs, return_counts=True)
+        item, term = pairs // len(self.terms), pairs % len(self.terms)
+        df = np.bincount(term, minlength=len(self.terms))
+        weights = (tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[item] / lengths.mean()))
+                   * np.log1p((len(words) - df + 0.5) / (df + 0.5))[term])
+        weights /= np.maximum(np.bincount(item, weights), 1e-9)[item]
+        # One posting per term and block of items, in order of both, with the weights of the block's items.
+        self.postings, at = np.unique(term * self.blocks + item // BLOCK, return_inverse=True)
+        self.weights = np.zeros((len(self.postings), BLOCK), np.float32)
+        self.weights[at, item % BLOCK] = weights
+        self.maxima = self.weights.max(axis=1)
+        self.first = np.searchsorted(self.postings, np.arange(len(self.terms) + 1) * self.blocks)
+        self.most = np.maximum.reduceat(self.maxima, self.first[:-1])
         self.slots = np.full(1 << (4 * len(self.terms)).bit_length(), -1, np.int32)
         self.slots[(self.terms & np.uint64(len(self.slots) - 1)).astype(np.int64)] = np.arange(len(self.terms))
         self.crowded = self.slots[(self.terms & np.uint64(len(self.slots) - 1)).astype(np.int64)] != np.arange(len(self.terms))
@@ -116,15 +133,47 @@ class ItemIndex:
         width = np.int64(len(self.terms))
         pairs = np.unique(np.concatenate([passage + 1, passage]) * width + np.concatenate([terms[at], terms[at]]))
         passage, term = pairs // width, pairs % width
+        for number, found in self._scored(passage, term, threshold):
+            t = int(np.searchsorted(base, number, side="right")) - 1
+            for i, score in found:
+                yield t, int(firsts[t] + max(0, number - base[t] - 1) * self.step), i, score
+
+    def _scored(self, passage: np.ndarray, term: np.ndarray, threshold: float) -> Iterator[tuple[int, list[tuple[int, float]]]]:
+        """Passages with the items that reach the threshold; ``passage`` and ``term`` are the distinct terms of each, in order."""
+        threshold -= 1e-6  # sums of rounded weights
+        order = np.lexsort((self.most[term], passage))
+        passage, term = passage[order], term[order]
         begins = np.flatnonzero(np.concatenate([[True], np.diff(passage) != 0]))
+        sizes = np.diff(np.append(begins, len(passage)))
+        most = np.cumsum(self.most[term], dtype=np.float64)
+        most -= np.repeat(most[begins] - self.most[term[begins]], sizes)
+        # An item with none but the weakest terms, up to here, stays below the threshold.
+        followed = most >= threshold
+        weak = np.zeros(len(begins))
+        np.maximum.at(weak, np.repeat(np.arange(len(begins)), sizes)[~followed], most[~followed])
+        lengths = np.where(followed, self.first[term + 1] - self.first[term], 0)
+        total = np.concatenate([[0], np.cumsum(np.add.reduceat(lengths, begins))])
+        low = 0
+        while low < len(begins):
+            high = max(low + 1, int(np.searchsorted(total, total[low] + POSTINGS, side="right")) - 1)
+            a, b = begins[low], begins[high] if high < len(begins) else len(passage)
+            if total[high] > total[low]:
+                yield from self._score_group(passage[a:b], term[a:b], lengths[a:b], begins[low:high] - a, weak[low:high], threshold)
+            low = high
+
+    def _score_group(self, passage, term, lengths, begins, weak, threshold):
         ends = np.append(begins[1:], len(passage))
-        bound = np.add.reduceat(self.maxima[term], begins, axis=0)
-        for p, block in zip(*np.nonzero(bound >= threshold)):
-            scores = self.weights[term[begins[p]: ends[p]], block].sum(axis=0)
-            for i in np.flatnonzero(scores >= threshold):
-                number = passage[begins[p]]
-                t = int(np.searchsorted(base, number, side="right")) - 1
-                yield t, int(firsts[t] + max(0, number - base[t] - 1) * self.step), int(block * BLOCK + i), float(scores[i])
+        at = np.arange(lengths.sum()) + np.repeat(self.first[term] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths)
+        owner = np.repeat(np.repeat(np.arange(len(begins)), ends - begins), lengths)
+        reached, which = np.unique(owner * self.blocks + self.postings[at] % self.blocks, return_inverse=True)
+        bound = np.bincount(which, self.maxima[at]) + weak[reached // self.blocks]
+        for p, block in zip(*np.divmod(reached[bound >= threshold], self.blocks)):
+            wanted = term[begins[p]: ends[p]] * self.blocks + block
+            place = np.minimum(np.searchsorted(self.postings, wanted), len(self.postings) - 1)
+            scores = self.weights[place[self.postings[place] == wanted]].sum(axis=0)
+            found = np.flatnonzero(scores >= threshold)
+            if len(found):
+                yield int(passage[begins[p]]), [(int(block * BLOCK + i), float(scores[i])) for i in found]
 
 
 def build_indexes(texts: list[str]) -> list[ItemIndex]:
@@ -184,9 +233,9 @@ def _searcher(held: Broadcast, item_type: pa.DataType, threshold: float, overlap
     return search
 
 
-def leaked_items(text: Column, items: DataFrame, item_col: str = "item_id", item_text_col: str = "text",
-                 threshold: float = 0.6, overlap: float = 0.8) -> Column:
-    """Column with the items that leaked into ``text``: array of (item, score, question_overlap, answer_overlap)."""
+def leak_searches(items: DataFrame, item_col: str = "item_id", item_text_col: str = "text", threshold: float = 0.6,
+                  overlap: float = 0.8) -> Iterator[Callable[[Column], Column]]:
+    """One function per pass over the items: from a text to its leaks, as array of (item, score, overlaps)."""
     item_type = items.schema[item_col].dataType
     leak = (T.StructType().add("item", item_type).add("score", T.DoubleType())
             .add("question_overlap", T.DoubleType()).add("answer_overlap", T.DoubleType()))
@@ -194,23 +243,30 @@ def leaked_items(text: Column, items: DataFrame, item_col: str = "item_id", item
     spark = items.sparkSession
     size = items.agg(F.sum(F.octet_length(item_text_col))).first()[0] or 0
     passes = -(-size // PASS_BYTES)
-    columns = []
     for n in range(passes):
         chosen = items.filter(F.pmod(F.xxhash64(item_col, item_text_col), F.lit(passes)) == n)
         rows = chosen.select(item_col, item_text_col).collect()
         held = spark.sparkContext.broadcast(([r[0] for r in rows], build_indexes([r[1] for r in rows])))
-
         search = F.arrow_udf(_searcher(held, arrow_item, threshold, overlap), T.ArrayType(leak))
-        columns.append(search(F.lower(F.coalesce(text, F.lit("")))))
-    return F.concat(*columns) if columns else F.array().cast(T.ArrayType(leak))
+        yield lambda text, search=search: search(F.lower(F.coalesce(text, F.lit(""))))
 
 
-def leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rules) -> DataFrame:
+def leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
+          **rules) -> DataFrame:
     """One row per document and leaked item: id, item, score, question_overlap, answer_overlap."""
-    found = leaked_items(docs[text_col], items, **rules)
-    return docs.select(docs[id_col].alias("id"), F.explode(found).alias("leak")).select("id", "leak.*")
+    found = [docs.select(docs[id_col].alias("id"), F.explode(search(docs[text_col])).alias("leak")).select("id", "leak.*")
+             for search in leak_searches(items, item_col, **rules)]
+    if not found:  # no items
+        leak = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("item", items.schema[item_col].dataType)])
+        return docs.sparkSession.createDataFrame([], leak.add("score", "double").add("question_overlap", "double")
+                                                 .add("answer_overlap", "double"))
+    return reduce(DataFrame.union, found)
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", **rules) -> DataFrame:
     """The rows of ``docs`` in which no item leaked, unchanged."""
-    return docs.filter(F.size(leaked_items(docs[text_col], items, **rules)) == 0)
+    for n, search in enumerate(leak_searches(items, **rules)):
+        if n:
+            docs = materialize(docs, "without-leaks")
+        docs = docs.filter(F.size(search(docs[text_col])) == 0)
+    return docs

@@ -1,6 +1,11 @@
 """Licence notices and benchmark leaks planted in invented documents."""
 
+import math
 import random
+from collections import Counter
+
+import numpy as np
+import pytest
 
 from millgain.llm import leakage, licenses
 
@@ -35,3 +40,53 @@ def test_leaks(spark):
     assert found == [(0, "i5"), (1, "i60"), (6, "i7"), (6, "i8")]
     assert [r["doc_id"] for r in leakage.without_leaks(docs, known).orderBy("doc_id").collect()] == [2, 3, 4, 5]
     assert leakage.without_leaks(docs, known.limit(0)).count() == len(texts)
+    assert leakage.leaks(docs.limit(0), known).count() == leakage.leaks(docs, known.limit(0)).count() == 0
+
+
+def test_items_in_several_passes(spark, monkeypatch):
+    rnd = random.Random(6)
+    items = [_prose(rnd, 40) for _ in range(30)]
+    texts = [_prose(rnd, 100) + " " + items[i % 30] if i % 2 else _prose(rnd, 150) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    known = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    monkeypatch.setattr(leakage, "PASS_BYTES", 3000)
+    found = sorted((r["id"], r["item"]) for r in leakage.leaks(docs, known).collect())
+    assert found == [(i, i % 30) for i in range(40) if i % 2]
+    assert [r["doc_id"] for r in leakage.without_leaks(docs, known).orderBy("doc_id").collect()] == list(range(0, 40, 2))
+
+
+@pytest.mark.parametrize("threshold", [0.05, 0.3, 0.6])
+@pytest.mark.parametrize("postings", [1, 1 << 18])
+def test_search_equals_full_scoring(monkeypatch, threshold, postings):
+    """Skipping loses no item: every passage is also scored against every item, term by term."""
+    monkeypatch.setattr(leakage, "POSTINGS", postings)
+    rnd = random.Random(8)
+    common = [_prose(rnd, 1) for _ in range(300)]
+
+    def text(n):
+        return " ".join(rnd.choice(common[: rnd.choice((5, 50, 300))]) for _ in range(n))
+
+    items = [text(rnd.randint(20, 60)) for _ in range(45)]
+    (index,) = leakage.build_indexes(items)
+    texts = [text(400), "", text(30), text(90) + " " + items[3], items[7], text(700)]
+    words = [t.split() for t in texts]
+    hashes = [leakage._words_of(t) for t in texts]
+    firsts = np.concatenate([[0], np.cumsum([len(w) for w in words])])
+    found = {(t, start, i): score for t, start, i, score in index.search(np.concatenate(hashes), firsts, threshold)}
+
+    split = [i.split() for i in items]
+    mean = sum(map(len, split)) / len(split)
+    df = Counter(w for i in split for w in set(i))
+    weights = [{w: math.log1p((45 - df[w] + 0.5) / (df[w] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(i) / mean))
+                for w, n in Counter(i).items()} for i in split]
+    expected = {}
+    for t, ws in enumerate(words):
+        for stripe in range(-1, len(ws) // index.step + 1):
+            passage = set(ws[max(0, stripe * index.step): (stripe + 2) * index.step])
+            for i, own in enumerate(weights):
+                score = sum(v for w, v in own.items() if w in passage) / sum(own.values())
+                if score >= threshold:
+                    key = t, int(firsts[t]) + max(0, stripe * index.step), i
+                    expected[key] = max(score, expected.get(key, 0))
+    assert {k for k, v in expected.items() if v > threshold + 1e-5} <= set(found) <= set(expected) | {
+        k for k, v in found.items() if v < threshold + 1e-5}
