@@ -5,9 +5,10 @@ query against it. A passage's score for an item is the BM25 sum over their
 common terms, as a share of what the item scores against itself, so one
 threshold suits items of any length. As in block-max WAND, items lie in small
 blocks, and the postings of a term name the blocks that have it, with the
-largest weight there. The terms of a passage that cannot reach the threshold by
-their largest weights alone are not followed. Blocks that the other terms lead to
-are scored only if the summed maxima reach the threshold.
+largest weight there. The weakest terms of a passage, which together cannot bring a
+set share of the threshold, are not followed. Blocks that the other terms lead to
+are scored only if the summed maxima, with what the weakest could add, reach the
+threshold.
 
 Every item at or above the threshold is then verified: the five-word shingles of its
 question and of its answer must both occur in the passage and its surroundings
@@ -48,6 +49,8 @@ BLOCK = 8
 PASS_BYTES = 1 << 22
 #: Postings followed at once, but for one passage with more.
 POSTINGS = 1 << 18
+#: Share of the threshold that the terms which are not followed could bring together, at most.
+WEAK = 0.1
 #: Words of the shortest passage's half.
 LEAST_STEP = 64
 
@@ -100,6 +103,7 @@ class ItemIndex:
         self.weights = np.zeros((len(self.postings), BLOCK), np.float32)
         self.weights[at, item % BLOCK] = weights
         self.maxima = self.weights.max(axis=1)
+        self.block_of = self.postings % self.blocks
         self.first = np.searchsorted(self.postings, np.arange(len(self.terms) + 1) * self.blocks)
         self.most = np.maximum.reduceat(self.maxima, self.first[:-1])
         self.slots = np.full(1 << (4 * len(self.terms)).bit_length(), -1, np.int32)
@@ -147,17 +151,17 @@ class ItemIndex:
         sizes = np.diff(np.append(begins, len(passage)))
         most = np.cumsum(self.most[term], dtype=np.float64)
         most -= np.repeat(most[begins] - self.most[term[begins]], sizes)
-        # An item with none but the weakest terms, up to here, stays below the threshold.
-        followed = most >= threshold
+        followed = most >= WEAK * threshold
         weak = np.zeros(len(begins))
         np.maximum.at(weak, np.repeat(np.arange(len(begins)), sizes)[~followed], most[~followed])
         lengths = np.where(followed, self.first[term + 1] - self.first[term], 0)
-        total = np.concatenate([[0], np.cumsum(np.add.reduceat(lengths, begins))])
+        # A group of passages takes its postings, and a sum for each of its passages and blocks.
+        total = np.concatenate([[0], np.cumsum(np.add.reduceat(lengths, begins) + self.blocks)])
         low = 0
         while low < len(begins):
             high = max(low + 1, int(np.searchsorted(total, total[low] + POSTINGS, side="right")) - 1)
             a, b = begins[low], begins[high] if high < len(begins) else len(passage)
-            if total[high] > total[low]:
+            if lengths[a:b].any():
                 yield from self._score_group(passage[a:b], term[a:b], lengths[a:b], begins[low:high] - a, weak[low:high], threshold)
             low = high
 
@@ -165,9 +169,9 @@ class ItemIndex:
         ends = np.append(begins[1:], len(passage))
         at = np.arange(lengths.sum()) + np.repeat(self.first[term] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths)
         owner = np.repeat(np.repeat(np.arange(len(begins)), ends - begins), lengths)
-        reached, which = np.unique(owner * self.blocks + self.postings[at] % self.blocks, return_inverse=True)
-        bound = np.bincount(which, self.maxima[at]) + weak[reached // self.blocks]
-        for p, block in zip(*np.divmod(reached[bound >= threshold], self.blocks)):
+        bound = np.bincount(owner * self.blocks + self.block_of[at], self.maxima[at], len(begins) * self.blocks)
+        bound = bound.reshape(-1, self.blocks) + weak[:, None]
+        for p, block in zip(*np.nonzero(bound >= threshold)):
             wanted = term[begins[p]: ends[p]] * self.blocks + block
             place = np.minimum(np.searchsorted(self.postings, wanted), len(self.postings) - 1)
             scores = self.weights[place[self.postings[place] == wanted]].sum(axis=0)
