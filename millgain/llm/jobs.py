@@ -53,8 +53,7 @@ def license_notices(spark: SparkSession, tables: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Host, path, deciding site rule and verdict of each page's URL."""
-    rules = [*(urlrules.site_rule(site, verdict) for site, verdict in SITES.items()),
-             *map(urlrules.word_rule, urlrules.UNWANTED)]
+    rules = [*(urlrules.site_rule(site, verdict) for site, verdict in SITES.items()), *urlrules.unwanted_hosts()]
     return urlrules.judge_urls(_table(spark, tables, "pages"), rules).select("row.page_id", "host", "path", "rule", "verdict")
 
 

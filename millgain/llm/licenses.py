@@ -12,7 +12,9 @@ the candidate notices, and exact shingle containment verifies them. Windows
 without a single shingle of any notice cannot contain one and get no MinHash.
 
 Only built-in column expressions are used. Null and empty texts have no
-notices. An empty table gives an empty result.
+notices. Each row is searched by itself, and rows with equal ids give one result
+together. Other columns of the documents are not read. An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -22,26 +24,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millgain.llm.notices import NOTICES
+
 SHINGLE = 5
 
-#: Notices by licence: short statements and the opening sentences of the licence texts.
-NOTICES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
-                   "Unless required by applicable law or agreed to in writing, software distributed under the License is "
-                   "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or "
-                   "implied."),
-    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
-    "MIT": ("Released under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"),
-}
+#: Bytes of indexed notices up to which every task gets a copy of them; more are shuffled.
+COPIED_BYTES = 64 << 20
 
 
 def _shingles(text: Column) -> list[tuple[str, Column]]:
@@ -85,32 +73,43 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTI
     rows = templates.collect()  # as many as the given notices
     if not rows:
         raise ValueError("no notice has any words")
-    known = F.array(*[F.lit(s) for s in sorted({s for row in rows for s in row["of_notice"]})])
+    known = sorted({s for row in rows for s in row["of_notice"]})
     widths = sorted({2 << (len(row["of_notice"]) - 1).bit_length() for row in rows})
 
     texts = with_shingles(docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")), F.col("text"))
+    hits = F.filter(F.transform("shingles", lambda s, at: F.when(s.isin(known), at)), lambda at: at.isNotNull())
+    texts = texts.withColumn("hits", hits)
 
     def of_width(width: int) -> Column:
+        """The windows that hold a hit; they start at every multiple of half their width."""
         half = width // 2
-        windows = F.transform(F.sequence(F.lit(1), F.size("shingles"), F.lit(half)), lambda at: F.struct(
-            F.lit(width).alias("width"), F.greatest(at - half, F.lit(1)).alias("from"),
-            F.slice("shingles", at, width).alias("part"),
-            F.slice("shingles", F.greatest(at - half, F.lit(1)), 2 * width).alias("near")))
-        return F.filter(windows, lambda w: F.arrays_overlap(w["part"], known))
+        later = F.transform("hits", lambda at: F.floor(at / half).cast("int"))
+        numbers = F.array_distinct(F.concat(later, F.filter(F.transform(later, lambda n: n - 1), lambda n: n >= 0)))
+        return F.transform(numbers, lambda n: F.struct(
+            F.lit(width).alias("width"), F.greatest((n - 1) * half + 1, F.lit(1)).alias("from"),
+            F.slice("shingles", n * half + 1, width).alias("part"),
+            F.slice("shingles", F.greatest((n - 1) * half + 1, F.lit(1)), 2 * width).alias("near")))
 
     # An outer explode, as Spark would derive a filter from an inner one and compute the shingles a second time for it.
     windows = texts.select("id", F.explode_outer(F.when(
-        F.arrays_overlap("shingles", known), F.concat(*map(of_width, widths)))).alias("window")).filter("window is not null")
+        F.size("hits") > 0, F.concat(*map(of_width, widths)))).alias("window")).filter("window is not null")
     hashed = windows.select("id", "window.*").withColumn("band", F.explode(_minhashes(F.col("part"), bands)))
     indexed = templates.withColumn("of_width", (2 * F.pow(2, F.ceil(F.log2(F.size("of_notice"))))).cast("int")) \
         .withColumn("of_band", F.explode(_minhashes(F.col("of_notice"), bands)))
-    candidates = hashed.join(F.broadcast(indexed), (hashed["band"] == indexed["of_band"])
+    if bands * sum(8 * len(row["of_notice"]) + 64 for row in rows) <= COPIED_BYTES:
+        indexed = F.broadcast(indexed)
+    candidates = hashed.join(indexed, (hashed["band"] == indexed["of_band"])
                              & (hashed["width"] == indexed["of_width"]))
     common = F.array_intersect("near", "of_notice")
-    found = candidates.select("id", "license", (F.size(common) / F.size("of_notice")).alias("containment"), (
-        F.col("from") + F.array_position("near", F.element_at(common, 1)) - 2).alias("first_word"))
-    # Notices that differ in a version only match the same place; the better match decides.
-    best = F.max("containment").over(Window.partitionBy("id", "first_word"))
-    return (found.filter(F.col("containment") >= containment).distinct().withColumn("best", best)
-            .filter("containment = best").groupBy("id", "license")
+
+    def word_of(shingle: int) -> Column:
+        return F.col("from") + F.array_position("near", F.element_at(common, shingle)) - 2
+
+    found = candidates.select(
+        "id", "license", (F.size(common) / F.size("of_notice")).alias("containment"), word_of(1).alias("first_word"),
+        word_of(-1).alias("last")).filter(F.col("containment") >= containment).distinct()
+    # Notices that differ in a few words match at one place, with a common start or end; the best match there decides.
+    for place in ("first_word", "last"):
+        found = found.withColumn(f"best_{place}", F.max("containment").over(Window.partitionBy("id", place)))
+    return (found.filter("containment = best_first_word and containment = best_last").groupBy("id", "license")
             .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word")))

@@ -9,7 +9,9 @@ literal token are tried on every URL.
 Site rules such as ``example.com/en/`` fit a host, its subdomains and all paths
 that begin with theirs; the longest one decides. Where none fits, a URL is
 blocked if a word rule fits, else allowed. A URL that is null or has no ``://``
-has an empty host and path and is allowed. An empty table gives an empty result.
+has an empty host and path and is allowed. Repeated rows are judged one by one,
+and all columns of a page stay in ``row``, whatever their names. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -28,8 +30,14 @@ from pyspark.sql import types as T
 ALLOW, BLOCK = "allow", "block"
 _TOKEN = re.compile("[a-z0-9]+")
 
-#: Words that mark hosts of adverts, gambling, adult content and spam.
-UNWANTED = ("adult", "ads-track", "casino", "cheap-pills", "free-bets", "porn", "spam-farm", "viagra")
+#: Words that mark hosts of adverts, gambling, adult content, pills and spam; their plurals count too.
+UNWANTED = (
+    "ad", "adserver", "adservice", "advert", "banner", "clickbait", "popunder", "popup",
+    "bet", "betting", "bookmaker", "casino", "gambling", "jackpot", "poker", "roulette",
+    "adult", "camgirl", "escort", "hentai", "nude", "porn", "porno", "xxx",
+    "cialis", "pill", "steroid", "viagra",
+    "malware", "phishing", "spam", "warez",
+)
 
 
 @dataclass(frozen=True)
@@ -52,8 +60,13 @@ def site_rule(site: str, verdict: str) -> Rule:
 
 
 def word_rule(word: str, verdict: str = BLOCK) -> Rule:
-    """Rule for a word between separators anywhere in host or path."""
-    return Rule(rf"(?i:.*(?<![a-z0-9]){re.escape(word)}(?![a-z0-9]))", verdict, tuple(_TOKEN.findall(word.lower())))
+    """Rule for a word between separators anywhere in the host."""
+    return Rule(rf"(?i:[^/]*(?<![a-z0-9]){re.escape(word)}(?![a-z0-9]))", verdict, tuple(_TOKEN.findall(word.lower())))
+
+
+def unwanted_hosts(words: Iterable[str] = UNWANTED) -> list[Rule]:
+    """Rules that block hosts with one of the words or its plural."""
+    return [word_rule(word + ending) for word in words for ending in ("", "s")]
 
 
 def rule_index(rules: Iterable[Rule], frequency: dict[str, int]) -> tuple[dict[str, list[Rule]], list[Rule]]:

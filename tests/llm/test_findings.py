@@ -27,6 +27,46 @@ def test_notices(spark):
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
+def test_each_notice_names_its_licence(spark):
+    """Every notice, in made-up text of its own, is found as its licence and as no other."""
+    rnd = random.Random(3)
+    cases = [(name, f"{_prose(rnd, rnd.randint(0, 90))} {text} {_prose(rnd, rnd.randint(0, 90))}")
+             for name, texts in licenses.NOTICES.items() for text in texts]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id int, text string")
+    found = sorted((r["id"], r["license"]) for r in licenses.find_licenses(docs).collect())
+    assert set(found) ^ {(i, name) for i, (name, _) in enumerate(cases)} == set()
+
+
+def test_notices_same_as_brute_force(spark):
+    """Damaged and whole notices in made-up text, against a count of shared shingles without windows or bands."""
+    rnd = random.Random(7)
+    notices = {name: (_prose(rnd, n),) for name, n in (("a", 5), ("b", 12), ("c", 40), ("d", 150))}
+
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i: i + 5]) for i in range(max(1, len(words) - 4))}
+
+    texts = []
+    for _ in range(80):
+        parts = [_prose(rnd, rnd.randint(0, 300))]
+        for (notice,) in rnd.sample(list(notices.values()), rnd.randint(0, 3)):
+            words = notice.split()
+            for _ in range(rnd.randint(0, 2)):
+                words[rnd.randrange(len(words))] = "changed"
+            parts += [" ".join(words), _prose(rnd, rnd.randint(160, 300))]
+        texts.append(" ".join(parts))
+    expected = set()
+    for i, text in enumerate(texts):
+        for name, (notice,) in notices.items():
+            wanted = shingles(notice)
+            share = len(wanted & shingles(text)) / len(wanted)
+            if share >= 0.8:
+                expected.add((i, name, round(share, 9)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {(r["id"], r["license"], round(r["containment"], 9)) for r in licenses.find_licenses(docs, notices).collect()}
+    assert found == expected
+
+
 def test_leaks(spark):
     rnd = random.Random(4)
     items = [f"{_prose(rnd, rnd.randint(12, 90))}?\n{_prose(rnd, 3)}." for _ in range(60)] + [_prose(rnd, 700), None, " "]

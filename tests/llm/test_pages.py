@@ -2,6 +2,8 @@
 
 import hashlib
 import io
+import random
+import re
 import time
 import zipfile
 
@@ -13,7 +15,7 @@ from millgain.sources.store import materialize, new_run_dir
 
 RULES = [urlrules.site_rule("com/", "allow"), urlrules.site_rule("example.com/en/", "block"),
          urlrules.site_rule("www.example.com/en/", "allow"), urlrules.site_rule("net/es/", "block"),
-         *map(urlrules.word_rule, urlrules.UNWANTED)]
+         *urlrules.unwanted_hosts()]
 
 
 def test_url_verdicts(spark):
@@ -24,13 +26,43 @@ def test_url_verdicts(spark):
         "http://myexample.com/en/": ("myexample.com", "/en/", "com/", "allow"),
         "http://a.net/es": ("a.net", "/es", None, "allow"), "http://a.net/ES/": ("a.net", "/ES/", None, "allow"),
         "http://a.com": ("a.com", "", None, "allow"), "http://casino-win.org/": ("casino-win.org", "/", None, "block"),
-        "http://casinos.org/": ("casinos.org", "/", None, "allow")}
+        "http://casinos.org/": ("casinos.org", "/", None, "block"),
+        "http://a.org/casino": ("a.org", "/casino", None, "allow"), "http://casinova.org/": ("casinova.org", "/", None, "allow")}
     pages = spark.createDataFrame([(u, "kept") for u in expected], "url string, host string")
     found = urlrules.judge_urls(pages, RULES).select("row.url", "host", "path", "rule", "verdict").collect()
     assert {r["url"]: tuple(r)[1:] for r in found} == expected
     assert urlrules.judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_same_as_trying_every_rule(spark):
+    """The index loses no rule: each made-up URL is also held against all of them, by plain comparison of strings."""
+    rnd = random.Random(3)
+    labels, paths = ("a", "b", "ab", "a-b", "ad", "pills", "x1"), ("", "/", "/a", "/a/b", "/ab/", "/b/a/x1")
+    host = lambda: ".".join(rnd.choice(labels) for _ in range(rnd.randint(1, 4)))
+    sites = {host() + rnd.choice(paths): rnd.choice(("allow", "block")) for _ in range(40)}
+    urls = [f"http://{host()}{rnd.choice(paths)}{rnd.choice(('', 'b', '?a/b', '#x'))}" for _ in range(600)]
+
+    def expected(url):
+        at, slash, rest = re.split("[?#]", url[7:])[0].partition("/")
+        fitting = [site for site in sites if ("." + at).endswith("." + site.partition("/")[0])
+                   and (slash + rest).startswith("".join(site.partition("/")[1:]))]
+        if fitting:
+            longest = max(fitting, key=len)
+            return len(longest), sites[longest]
+        return None, "block" if {"ad", "pills"} & set(re.split("[^a-z0-9]", at)) else "allow"
+
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    rules = [*(urlrules.site_rule(*site) for site in sites.items()), *urlrules.unwanted_hosts()]
+    found = urlrules.judge_urls(pages, rules).select("row.url", "rule", "verdict").collect()
+    assert len(found) == len(urls)
+    # Of different rules with one length either may decide.
+    one_verdict = {len(s) for s in sites if len({v for t, v in sites.items() if len(t) == len(s)}) == 1}
+    for url, rule, verdict in found:
+        length, wanted = expected(url)
+        assert (rule and len(rule)) == length
+        assert verdict == wanted or length not in one_verdict and length is not None
+
+
 PAGE = ("<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><a href=/>menu</a></nav><header>site</header>"
         "<div class='ad x'>buy</div><article><header><h1>Title {0}</h1></header><p>One &amp; <b>two\n three<br>four<p>{0} five</p>"
         "<p>Read more on our site</p><ul><li>a<li>b</ul><form>f</form><div id=comments><p>nice</p></div></article>"
