@@ -44,9 +44,11 @@ from millgain.sources.store import materialize
 ANCHOR = 64
 #: Bytes handled at once by the array code; longer documents are read in overlapping parts.
 BLOCK = 1 << 18
-#: Bytes after which an index is closed with its anchor; positions may take 21 bits.
+#: Bits of a position in an index.
+PLACE_BITS = 21
+#: Bytes after which an index is closed with its anchor.
 INDEX_BYTES = 1 << 19
-#: Distinct pieces of one anchor above which its windows are counted one by one.
+#: Distinct pieces of one anchor above which its windows are counted one by one; fewer if they would overfill an index.
 CROWDED = 1000
 
 
@@ -104,6 +106,8 @@ class RunLengthIndex:
 
     def __init__(self, text: np.ndarray, starts: np.ndarray):
         """``text`` holds parts that end in byte 255, which UTF-8 never uses; ``starts`` are the parts' first bytes."""
+        if len(text) >> PLACE_BITS:
+            raise ValueError(f"an index holds less than {1 << PLACE_BITS} bytes, not {len(text)}")
         self.text, self.starts = text, starts
         order, rank = self._suffix_order(text)
         preceding = np.where(order > 0, text[order - 1], 255)
@@ -123,17 +127,17 @@ class RunLengthIndex:
     @staticmethod
     def _suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Suffix array and its inverse, by prefix doubling; a value and its position share one sortable word."""
-        n, low = len(text), np.uint64((1 << 21) - 1)
+        n, low = len(text), np.uint64((1 << PLACE_BITS) - 1)
         padded = np.concatenate([text, np.zeros(4, np.uint8)]).astype(np.uint64)
         word = np.zeros(n, np.uint64)
         for i in range(5):
             word = (word << np.uint64(8)) | padded[i: i + n]
-        entry = np.sort((word << np.uint64(21)) | np.arange(n, dtype=np.uint64))
+        entry = np.sort((word << np.uint64(PLACE_BITS)) | np.arange(n, dtype=np.uint64))
         order = (entry & low).astype(np.int64)
         rank = np.empty(n + 1, np.int64)
         rank[n] = -1
         slots = np.arange(n)
-        key, depth = entry >> np.uint64(21), 5
+        key, depth = entry >> np.uint64(PLACE_BITS), 5
         while True:
             new = np.ones(len(slots), bool)
             new[1:] = (key[1:] != key[:-1]) | (np.diff(slots) != 1)
@@ -145,9 +149,9 @@ class RunLengthIndex:
                 return order, rank[:n]
             at = order[slots]
             after = (rank[np.minimum(at + depth, n)] + 1).astype(np.uint64)
-            entry = np.sort((first.astype(np.uint64) << np.uint64(42)) | (after << np.uint64(21)) | at.astype(np.uint64))
+            entry = np.sort((first.astype(np.uint64) << np.uint64(2 * PLACE_BITS)) | (after << np.uint64(PLACE_BITS)) | at.astype(np.uint64))
             order[slots] = (entry & low).astype(np.int64)
-            key, depth = entry >> np.uint64(21), 2 * depth
+            key, depth = entry >> np.uint64(PLACE_BITS), 2 * depth
 
     def _common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common prefix of the suffixes at ``a`` and ``b``, not beyond the part of ``a``."""
@@ -272,8 +276,10 @@ def repeated_spans(packed: DataFrame, text_col: str, length: int) -> DataFrame:
     whole = pieces.join(known.filter("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi") \
         .select("row_key", "id", F.col("first").alias("low"), (F.col("last") + length).alias("high"))
 
+    # A piece has at most 2 * length - ANCHOR bytes, and an index up to INDEX_BYTES before its last anchor.
+    crowded = min(CROWDED, ((1 << PLACE_BITS) - 1 - INDEX_BYTES - 2 * length) // (2 * length))
     wanted = (known.filter("contents > 1")
-              .select("one.*", "anchor", (F.col("contents") > CROWDED).alias("crowded"))
+              .select("one.*", "anchor", (F.col("contents") > crowded).alias("crowded"))
               .groupBy("row_key", "id").agg(F.collect_list(F.struct("first", "last", "anchor", "crowded")).alias("pieces")))
     cuts = materialize(
         columns.join(wanted, same_row(columns, wanted)).select(columns["row_key"], columns["id"], "text", "pieces")
@@ -285,10 +291,10 @@ def repeated_spans(packed: DataFrame, text_col: str, length: int) -> DataFrame:
 
     single = cuts.filter("cut is null").select("row_key", "id", F.col("anchor").alias("window"), "at")
     counted = single.groupBy("window").count().filter("count > 1").select("window")
-    crowded = single.join(counted, "window", "left_semi").select(
+    spread = single.join(counted, "window", "left_semi").select(
         "row_key", "id", F.col("at").alias("low"), (F.col("at") + length).alias("high"))
 
-    return (whole.unionByName(indexed).unionByName(crowded)
+    return (whole.unionByName(indexed).unionByName(spread)
             .groupBy("row_key", "id").agg(F.collect_set(F.struct("low", "high")).alias("spans")))
 
 
