@@ -488,3 +488,7 @@ counted AS (SELECT a.shift_start, a.unit_id,
 SELECT c.shift_start, c.unit_id, c.n_recovered, g.regime, g.gain, m.regime AS new_regime, m.gain AS new_gain
 FROM counted c LEFT JOIN gains g USING (shift_start, unit_id) LEFT JOIN gains_more m USING (shift_start, unit_id)
 WHERE c.n_recovered > 0""")
+
+DAILY_LEVELS_SQL = "WITH " + VALID_CTE + """
+SELECT unit_id, CAST(timestamp AS DATE) AS day, median(value) AS level
+FROM valid JOIN units USING (tag) GROUP BY ALL"""
