@@ -492,3 +492,22 @@ WHERE c.n_recovered > 0""")
 DAILY_LEVELS_SQL = "WITH " + VALID_CTE + """
 SELECT unit_id, CAST(timestamp AS DATE) AS day, median(value) AS level
 FROM valid JOIN units USING (tag) GROUP BY ALL"""
+
+UNIT_OF_MEASURE_AUDIT_SQL = "WITH " + scoring_ctes(60) + """,
+limit_tags AS (
+  SELECT tag, limit_tag, bool_or(high) AS is_high
+  FROM (SELECT tag, taghl AS limit_tag, true AS high FROM limits_tags UNION ALL SELECT tag, tagll, false FROM limits_tags)
+  WHERE limit_tag IS NOT NULL GROUP BY ALL),
+pairs AS (
+  SELECT u.unit_id, l.limit_tag, l.is_high, t.uom, h.uom AS limit_uom,
+    CASE WHEN t.quantity = h.quantity AND isfinite(t.to_base) AND isfinite(h.to_base) AND t.to_base > 0 AND h.to_base > 0
+         THEN h.to_base / t.to_base END AS factor
+  FROM units u JOIN limit_tags l USING (tag) LEFT JOIN tag_registry t ON t.tag = u.tag LEFT JOIN tag_registry h ON h.tag = l.limit_tag),
+scores AS (
+  SELECT g.unit_id, r.baseline, r.baseline_limit, r.regime FROM gains g JOIN regimes r USING (shift_start, unit_id))
+SELECT unit_id, limit_tag, is_high, uom, limit_uom, factor, coalesce(abs(factor - 1) <= 1e-9, false) AS comparable,
+  (SELECT count(*) FROM scores s WHERE s.unit_id = p.unit_id) AS n_scored,
+  CASE WHEN is_high AND factor IS NOT NULL THEN (
+    SELECT count(*) FROM scores s WHERE s.unit_id = p.unit_id
+      AND s.regime <> CASE WHEN s.baseline >= 0.9 * s.baseline_limit * p.factor THEN 1 ELSE 2 END) END AS n_regime_changed
+FROM pairs p"""

@@ -1,4 +1,4 @@
-"""Jobs that ask how far the reported gains can be trusted: controls, chance, and readings dropped for want of a limit.
+"""Jobs that ask how far the reported gains can be trusted: controls, chance, missing limits and units of measure.
 
 Like the other jobs, each takes ``(spark, tables_dir)``. Response blocks have
 60 minutes, and gains are in tonnes, not rounded.
@@ -21,6 +21,7 @@ from millgain.operators import windows as win
 from millgain.operators.windows import ANCHOR
 from millgain.plans.jobs import exact_median, plant_report
 from millgain.sources.store import materialize
+from millgain.sources.tables import read_table
 
 #: Resamples behind each interval, and how many of them one row of work makes.
 RESAMPLES = 10_000
@@ -164,3 +165,35 @@ def limit_asof_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
               .agg(*[F.sum(c).alias(c) for c in ("n", "sum_value", "sum_hl")]))
     return counts.join(gains(known, ""), ANCHOR, "left").join(gains(merged, "new_"), ANCHOR, "left").select(
         *ANCHOR, "n_recovered", "regime", "gain", "new_regime", "new_gain")
+
+
+def unit_of_measure_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each unit's limit tags share the unit of measure of its throughput, and the scores that hang on it.
+
+    The tag registry gives the quantity of each tag and its factor to the base
+    unit. ``factor`` turns limit values into the throughput's unit; it is null
+    unless both tags measure one quantity. ``n_regime_changed`` counts the
+    unit's scores whose regime differs with converted high limits.
+    """
+    report = plant_report(spark, tables_dir)
+    registry = read_table(spark, tables_dir, "tag_registry")
+    limit_tags = (report.tables.limits_tags.select("tag", F.inline(F.array(*[
+        F.struct(F.col(c).alias("limit_tag"), F.lit(c == "taghl").alias("high")) for c in ("taghl", "tagll")])))
+        .where(F.col("limit_tag").isNotNull()).groupBy("tag", "limit_tag").agg(F.bool_or("high").alias("is_high")))
+
+    def registered(tag: str, prefix: str) -> DataFrame:
+        usable = is_number(F.col("to_base")) & (F.col("to_base") > 0) & (F.col("to_base") < float("inf"))
+        return registry.select(F.col("tag").alias(tag), F.col("uom").alias(f"{prefix}uom"), F.col("quantity").alias(f"{prefix}quantity"),
+                               F.when(usable, F.col("to_base")).alias(f"{prefix}to_base"))
+
+    factor = F.when(F.col("quantity") == F.col("limit_quantity"), F.col("limit_to_base") / F.col("to_base"))
+    pairs = (report.tables.units.select("unit_id", "tag").join(limit_tags, "tag")
+             .join(registered("tag", ""), "tag", "left").join(registered("limit_tag", "limit_"), "limit_tag", "left")
+             .select("unit_id", "limit_tag", "is_high", "uom", "limit_uom", factor.alias("factor")))
+    scores = report.scored_actions().select("unit_id", "baseline", "baseline_limit", F.col("regime").alias("scored_regime"))
+    converted = pairs.join(scores, "unit_id", "left").withColumn("baseline_limit", F.col("baseline_limit") * F.col("factor"))
+    changed = F.count_if(win.regime_expr(report.settings) != F.col("scored_regime"))
+    return converted.groupBy(*pairs.columns).agg(F.count("scored_regime").alias("n_scored"), changed.alias("changed")).select(
+        "unit_id", "limit_tag", "is_high", "uom", "limit_uom", "factor",
+        F.coalesce(F.abs(F.col("factor") - 1) <= 1e-9, F.lit(False)).alias("comparable"), "n_scored",
+        F.when(F.col("is_high") & F.col("factor").isNotNull(), F.col("changed")).alias("n_regime_changed"))

@@ -51,6 +51,13 @@ ADVICE_LINKS = T.StructType([
     T.StructField("rec_id", T.LongType()),
 ])
 
+TAG_REGISTRY = T.StructType([
+    T.StructField("tag", T.StringType()),
+    T.StructField("uom", T.StringType()),
+    T.StructField("quantity", T.StringType()),
+    T.StructField("to_base", T.DoubleType()),
+])
+
 REPORT_CELLS: list[str] = [f"caso{r}{label}" for label in REPORT_LABELS for r in REGIMES]
 
 REPORT = T.StructType(
@@ -66,5 +73,6 @@ TABLES: dict[str, T.StructType] = {
     "issued": ISSUED,
     "recom_implemented": RECOM_IMPLEMENTED,
     "advice_links": ADVICE_LINKS,
+    "tag_registry": TAG_REGISTRY,
     "gain_history": REPORT,
 }

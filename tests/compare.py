@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 import duckdb
 
-PLANT_TABLES = ("input_tags", "limits_tags", "units", "issued", "recom_implemented", "advice_links", "gain_history")
+PLANT_TABLES = ("input_tags", "limits_tags", "units", "issued", "recom_implemented", "advice_links", "gain_history", "tag_registry")
 
 
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

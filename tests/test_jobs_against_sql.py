@@ -25,6 +25,7 @@ JOBS = {
         "recommendation_outcomes", "gain_by_action_mix", "unit_stoppages", "fault_distorted_gains")},
     "control_adjusted_gain": evidence.control_adjusted_gain,
     "limit_asof_recovery": evidence.limit_asof_recovery,
+    "unit_of_measure_audit": evidence.unit_of_measure_audit,
     "sensor_readings_load": refresh.sensor_readings_load,
     "append_sink": refresh.append_sink,
     "incremental_refresh": refresh.incremental_refresh,
@@ -42,7 +43,7 @@ ODD = ["complete_readings", "high_limit_alignment", "low_limit_alignment", "thro
        "shift_gain_report", "custom_block_report", "report_since_cutoff", "duplicate_stored_shifts",
        "stored_vs_recomputed", "incremental_refresh", "scheduled_refresh_run", "unit_uptake_by_variable",
        "recommendation_outcomes", "gain_by_action_mix", "unit_stoppages", "fault_distorted_gains",
-       "control_adjusted_gain", "limit_asof_recovery"]
+       "control_adjusted_gain", "limit_asof_recovery", "unit_of_measure_audit"]
 
 
 def _check(spark, name, fn, sql, tables):
