@@ -1,8 +1,9 @@
 """Counts against plain Python, the binomial test against exact sums, and the bound on held-out documents."""
 
+import random
 import re
 from collections import Counter
-from math import comb
+from math import ceil, comb, log2
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,38 @@ def test_binomial_tail(spark):
     assert found == pytest.approx(exact)
 
 
+def test_cutoffs_same_as_trying_each(spark):
+    """Every cutoff of every stratum and measure is tried on made-up counts, with its exact binomial tail."""
+    rnd = random.Random(12)
+    rows = []
+    for stratum, n in (("a", 700), ("b", 400), ("few", 60)):
+        for _ in range(n):
+            good, words = rnd.random() < 0.7, rnd.randint(20, 300)
+            high = 1 if good and rnd.random() < 0.98 else rnd.choice((1, 4, 12))
+            rows.append((stratum, good, words, words * rnd.randint(3, 7), *(rnd.randint(0, 5) * high for _ in range(3))))
+    names = {"symbols": 4, "repeated_lines": 5, "repeated_words": 6, "long_words": 3}
+    labelled = spark.createDataFrame(
+        rows, "stratum string, good boolean, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+
+    rate, confidence, cost = 0.2 / 4, 0.9, 2.0
+    expected = {}
+    for stratum in ("a", "b", "few"):
+        for name, column in names.items():
+            own = [(r[1], ceil(4 * log2(r[column] / r[2])) if r[column] else -1000) for r in rows if r[0] == stratum]
+            n, best = sum(good for good, _ in own), None
+            for cutoff in {level for _, level in own} - {-1000}:
+                lost = sum(good and level > cutoff for good, level in own)
+                caught = sum(not good and level > cutoff for good, level in own)
+                tail = sum(comb(n, j) * rate**j * (1 - rate) ** (n - j) for j in range(lost + 1)) if lost < n * rate else 1
+                if tail <= (1 - confidence) / (4 * 3) and caught - cost * lost > 0:
+                    best = max(best or (0, 0), (caught - cost * lost, cutoff))
+            if best:
+                expected.setdefault(stratum, {})[name] = best[1]
+    found = quality.certified_cutoffs(labelled, 0.2, confidence, cost).collect()
+    assert {r["stratum"]: r["limits"] for r in found} == expected
+    assert len(expected) >= 2 and "few" not in expected
+
+
 def test_fitted_cutoffs_reject_symbols_and_keep_good_documents(spark):
     """Invented documents: bad ones are full of symbols; every tenth document has no label and tests the cutoffs."""
     docs = spark.range(12_000).select(
