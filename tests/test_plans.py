@@ -80,3 +80,22 @@ def test_date_partitioned_readings_prune_folders(spark, small_tables):
     # Rows without a timestamp never take part in scoring, so the results agree.
     assert not diff_rows([tuple(r) for r in df.collect()],
                          [tuple(r) for r in jobs.report_since_cutoff(spark, small_tables).collect()])
+
+
+def test_readings_near_many_windows_are_found_without_a_shuffle(spark, small_tables):
+    """The windows may be too many to broadcast; the filter of the readings is not, and takes no sorted join."""
+    from millgain.operators import readings as rd
+    from millgain.plans.shift_report import ShiftReport
+    from millgain.sources.tables import StoredPlant
+
+    t = StoredPlant(spark, small_tables)
+    keys = ShiftReport(t).scoring.windows.keys()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near = rd.within_keys(t.input_tags, rd.config_roles(t.limits_tags), keys)
+        plan = _plan(near)
+        assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin LeftSemi" not in plan
+        assert 0 < near.count() < t.input_tags.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
