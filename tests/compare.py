@@ -8,12 +8,13 @@ from datetime import date, datetime
 
 import duckdb
 
-PLANT_TABLES = ("input_tags", "limits_tags", "units", "issued", "recom_implemented", "advice_links", "gain_history", "tag_registry")
+TABLES = ("input_tags", "limits_tags", "units", "issued", "recom_implemented", "advice_links", "gain_history", "tag_registry",
+          "documents", "labels")
 
 
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in PLANT_TABLES:
+    for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
