@@ -43,7 +43,7 @@ def _groups(sets, percent=80):
     return group
 
 
-@pytest.mark.parametrize("change", [{}, {"few": 5}, {"MEETING": 2, "GROUP_TOKENS": 100}])
+@pytest.mark.parametrize("change", [{}, {"few": 5}, {"MEETING": 2, "GROUP_TOKENS": 100}, {"MARKS": 1, "UNPACKED": 3}])
 def test_same_groups_as_all_pairs(spark, monkeypatch, change):
     """The groups decide how much is compared, not what is found."""
     similar = setjoin._similar
@@ -60,6 +60,23 @@ def test_same_groups_as_all_pairs(spark, monkeypatch, change):
     assert [r["component_id"] for r in found] == _groups(sets)
 
 
+def test_tokens_of_unlike_texts_are_not_stored(spark, monkeypatch):
+    """What is stored grows with the documents and with the tokens that different ones share."""
+    stored, materialize = {}, setjoin.materialize
+
+    def counted(df, purpose):
+        table = materialize(df, purpose)
+        stored[purpose] = table.count()
+        return table
+
+    monkeypatch.setattr(setjoin, "materialize", counted)
+    texts = [" ".join(f"w{i}x{j}" for j in range(200)) for i in range(100)]
+    docs = spark.createDataFrame([*enumerate(texts), (100, texts[7] + " more")], "doc_id long, text string").coalesce(1)
+    found = {r["id"]: r["component_id"] for r in setjoin.similar_documents(docs).collect()}
+    assert found == {i: i for i in range(100)} | {100: 7}
+    assert max(stored.values()) < 300, stored
+
+
 def test_tokens_of_long_texts_do_not_depend_on_blocks(monkeypatch):
     texts = pa.array(_texts())
     whole = [set(s.tolist()) for s in setjoin.token_sets(texts, 5)]
